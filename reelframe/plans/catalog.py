@@ -30,7 +30,7 @@ from reelframe.settings import (
     SCORE_COUNT_WEIGHT,
     SCORE_MEAN_WEIGHT,
 )
-from reelframe.sources.lake import lake_for
+from reelframe.sources.lake import ensure_checkpoint_dir, lake_for
 
 PICK_COLUMNS = [
     "movieId",
@@ -90,17 +90,17 @@ def _labelled(df: DataFrame, reason: str) -> DataFrame:
 
 def recent_picks(
     scored: DataFrame,
-    movies_with_year: DataFrame,
     cutoff: DataFrame,
     k: int = RECENT_PICKS,
     min_ratings: int = RECENT_MIN_RATINGS,
 ) -> DataFrame:
-    """The ``k`` best-scored recent releases with at least ``min_ratings`` ratings."""
-    years = movies_with_year.select("movieId", "release_year").where(
+    """The ``k`` best-scored recent releases with at least ``min_ratings`` ratings.
+
+    ``scored`` carries each movie's ``release_year``.
+    """
+    candidates = attach_row(scored, cutoff.select("cutoff_year")).where(
         F.col("release_year").isNotNull()
-    )
-    candidates = attach_row(scored.join(years, "movieId"), cutoff.select("cutoff_year")).where(
-        (F.col("release_year") >= F.col("cutoff_year"))
+        & (F.col("release_year") >= F.col("cutoff_year"))
         & (F.col("rating_count") >= min_ratings)
     )
     return _labelled(top_k(candidates, k, _by_score()), "recent_blockbuster")
@@ -157,22 +157,47 @@ def backfill_picks(
 
 
 class CatalogPlan:
-    """The four catalog sections over one set of layers, built once and shared."""
+    """The four catalog sections over one set of layers, built once and shared.
+
+    The sections exclude each other's picks, so the scored movies are read by
+    every section. They are computed once: silver ratings are reduced to one
+    row per movie (mean, count, latest time), scored, and checkpointed to the
+    shared checkpoint folder; the recency cutoff and the gems come from the
+    same per-movie rows. Each section then works on a movie-grain table.
+    """
 
     def __init__(self, layers: Layers, size: int = GENRE_SECTION_SIZE):
-        silver = layers.silver_ratings_epoch
-        self.metrics = movie_metrics(silver)
-        self.scored = composite_scores(self.metrics, layers.movies)
-        self.cutoff = recency_cutoff(silver)
-        self.gems = hidden_gems(self.metrics, layers.movies)
+        ensure_checkpoint_dir(layers.spark)
+        per_movie = (
+            layers.silver_ratings_epoch.groupBy("movieId")
+            .agg(
+                F.avg("rating").alias("avg_rating"),
+                F.count("rating").alias("rating_count"),
+                F.max("timestamp").alias("_latest"),
+            )
+            .checkpoint()
+        )
+        self.metrics = per_movie.select("movieId", "avg_rating", "rating_count")
+        self.cutoff = recency_cutoff(per_movie.select(F.col("_latest").alias("timestamp")))
+        movies = layers.movies_with_year
+        self.scored = composite_scores(self.metrics, movies).join(
+            movies.select("movieId", "release_year"), "movieId"
+        ).checkpoint()
+        # gems are scored movies (rated and in the catalog) inside the gem window
+        self.gems = hidden_gems(self.scored.select(*self.metrics.columns), movies)
         quotas = layers.raw.genre_quotas
-        self.recent = recent_picks(self.scored, layers.movies_with_year, self.cutoff)
-        self.gem = gem_picks(self.gems, self.recent, self.scored)
+        # Each section is at most its size in rows and is read by every later
+        # section, so it is kept in memory once computed (recomputed from the
+        # checkpointed scores if an executor is lost).
+        self.recent = recent_picks(self.scored, self.cutoff).persist()
+        self.gem = gem_picks(self.gems, self.recent, self.scored).persist()
         max_slots = quotas.agg(F.max("slots")).first()[0] or 0
         self.quota = quota_picks(
             self.scored, layers.bridge, quotas, [self.recent, self.gem], int(max_slots)
-        )
-        self.backfill = backfill_picks(self.scored, [self.recent, self.gem], self.quota, size)
+        ).persist()
+        self.backfill = backfill_picks(
+            self.scored, [self.recent, self.gem], self.quota, size
+        ).persist()
 
     @property
     def catalog(self) -> DataFrame:

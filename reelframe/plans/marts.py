@@ -198,7 +198,7 @@ tagged AS (SELECT movieId, count(*) AS tag_count FROM silver_tags
            WHERE tag IS NOT NULL GROUP BY movieId)
 SELECT m.movieId, m.title, m.release_year,
        coalesce(list_filter(string_split(m.genres, '|'),
-                            x -> x <> '(no genres listed)'), []) AS genre_list,
+                            lambda x: x <> '(no genres listed)'), []) AS genre_list,
        l.imdbId, l.tmdbId, r.avg_rating,
        CAST(coalesce(r.rating_count, 0) AS BIGINT) AS rating_count,
        CAST(coalesce(t.tag_count, 0) AS BIGINT) AS tag_count
