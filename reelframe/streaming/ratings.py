@@ -90,10 +90,12 @@ def _latest_per_key(log: DataFrame, keys: list[str], value: str) -> DataFrame:
 
 
 # ------------------------------------------------------------------ ingest
-def stream_ratings_ingest(spark: SparkSession, source_dir: str, lake: Lake) -> DataFrame:
+def stream_ratings_ingest(
+    spark: SparkSession, source_dir: str, lake: Lake, files_per_batch: int | None = None
+) -> DataFrame:
     """Validate streamed rating rows into bronze (valid) and quarantine parts."""
     table = "stream/bronze_ratings"
-    stream = checked_ratings(read_ratings_stream(spark, source_dir)).select(
+    stream = checked_ratings(read_ratings_stream(spark, source_dir, files_per_batch)).select(
         *RATING_COLUMNS, "reason", "status"
     )
     _drain(stream, lake, "ratings_ingest", _batch_writer(lake, table, ["status"]))
@@ -109,7 +111,9 @@ def read_stream_quarantine(lake: Lake) -> DataFrame:
 
 
 # ------------------------------------------------------- latest per pair
-def stream_latest_ratings(spark: SparkSession, source_dir: str, lake: Lake) -> DataFrame:
+def stream_latest_ratings(
+    spark: SparkSession, source_dir: str, lake: Lake, files_per_batch: int | None = None
+) -> DataFrame:
     """Keep the latest valid rating per (user, movie) as events stream in.
 
     The stateful aggregate holds each pair's latest (time, rating); each batch
@@ -118,7 +122,7 @@ def stream_latest_ratings(spark: SparkSession, source_dir: str, lake: Lake) -> D
     one whatever order the batches arrive in.
     """
     table = "stream/silver_ratings"
-    valid = read_ratings_stream(spark, source_dir).where(is_valid_rating_row())
+    valid = read_ratings_stream(spark, source_dir, files_per_batch).where(is_valid_rating_row())
     latest = latest_rating_per_pair(valid)
     _drain(latest, lake, "latest_ratings", _batch_writer(lake, table), "update")
     log = _read_log(lake, table)
@@ -129,7 +133,11 @@ def stream_latest_ratings(spark: SparkSession, source_dir: str, lake: Lake) -> D
 
 # ---------------------------------------------------------------- day counts
 def stream_daily_volume(
-    spark: SparkSession, source_dir: str, lake: Lake, lateness: str = LATE_ROWS_ACCEPTED
+    spark: SparkSession,
+    source_dir: str,
+    lake: Lake,
+    lateness: str = LATE_ROWS_ACCEPTED,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Valid rating events per UTC day; rows up to ``lateness`` late still count.
 
@@ -138,7 +146,7 @@ def stream_daily_volume(
     """
     table = "stream/daily_volume"
     valid = (
-        read_ratings_stream(spark, source_dir)
+        read_ratings_stream(spark, source_dir, files_per_batch)
         .where(is_valid_rating_row())
         .withColumn("_event_time", F.timestamp_seconds("timestamp"))
         .withWatermark("_event_time", lateness)
@@ -155,7 +163,11 @@ def stream_daily_volume(
 
 # -------------------------------------------------------------- genre counts
 def stream_genre_counts(
-    spark: SparkSession, source_dir: str, lake: Lake, bridge: DataFrame
+    spark: SparkSession,
+    source_dir: str,
+    lake: Lake,
+    bridge: DataFrame,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Running valid-rating counts per (genre token, UTC year).
 
@@ -164,7 +176,7 @@ def stream_genre_counts(
     year), a bounded key space.
     """
     table = "stream/genre_counts"
-    valid = read_ratings_stream(spark, source_dir).where(is_valid_rating_row())
+    valid = read_ratings_stream(spark, source_dir, files_per_batch).where(is_valid_rating_row())
     counts = (
         valid.select("movieId", utc_year("timestamp").alias("year"))
         .join(bridge.select("movieId", "genre"), "movieId")
