@@ -69,14 +69,16 @@ def with_global_position(df: DataFrame, order: list[Column], out: str = "_pos")
 
     The rows are range-partitioned and sorted once; each row's position is the
     number of rows in earlier partitions (a prefix sum over one row per
-    partition) plus its rank inside its partition. The sorted rows are
-    checkpointed to the shared checkpoint folder first, so both uses of the
-    partition numbers see the same split. ``order`` must be a total order.
+    partition) plus its rank inside its partition. The sorted rows, with their
+    partition number, are written to the shared checkpoint folder first, so
+    both uses of the partition numbers see the same split. ``order`` must be a
+    total order.
     """
-    from reelframe.sources.lake import ensure_checkpoint_dir
+    from reelframe.operators.materialize import materialize
 
-    ensure_checkpoint_dir(df.sparkSession)
-    sorted_rows = df.orderBy(*order).withColumn("_part", F.spark_partition_id()).checkpoint()
+    sorted_rows = materialize(
+        df.orderBy(*order).withColumn("_part", F.spark_partition_id()), "positions"
+    )
     sizes = sorted_rows.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     # one row per partition: a bounded table, broadcast to every task

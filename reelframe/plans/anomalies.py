@@ -110,45 +110,45 @@ def robust_user_outliers(
     dist = (
         counts.groupBy("rating_count")
         .agg(F.count(F.lit(1)).alias("_users"))
-        .withColumn("_x", F.col("rating_count").cast("double"))
         .persist()
     )
     rounds: list[tuple[float, float]] = []
-    final_mean = final_sd = None
+    x = F.col("rating_count")
 
-    def unflagged(col: F.Column):
+    def live_condition() -> F.Column:
         cond = F.lit(True)
         for mean, sd in rounds:
-            cond = cond & (F.abs(col - F.lit(mean)) <= F.lit(threshold * sd))
+            cond = cond & (F.abs(x - F.lit(mean)) <= F.lit(threshold * sd))
         return cond
 
+    def moments() -> tuple[int, int, int]:
+        # exact integer sums: n, sum of counts, sum of squared counts
+        row = dist.where(live_condition()).agg(
+            F.sum("_users"),
+            F.sum(F.col("_users") * x),
+            F.sum(F.col("_users") * x * x),
+        ).first()
+        return int(row[0] or 0), int(row[1] or 0), int(row[2] or 0)
+
+    final_mean = final_sd = None
     try:
+        n, s1, s2 = moments()
         for _ in range(max_rounds):
-            live = dist.where(unflagged(F.col("_x")))
-            n, s1, s2 = live.agg(
-                F.sum("_users"), F.sum(F.col("_users") * F.col("_x")),
-                F.sum(F.col("_users") * F.col("_x") * F.col("_x")),
-            ).first()
-            n = int(n or 0)
             if n < 2:
-                final_mean = (s1 / n) if n else None
-                final_sd = None
+                final_mean, final_sd = (s1 / n if n else None), None
                 break
             mean = s1 / n
-            # deviations from the mean, summed exactly per distinct count
-            (ss,) = live.agg(
-                F.sum(F.col("_users") * (F.col("_x") - F.lit(mean)) ** 2)
-            ).first()
-            sd = (ss / (n - 1)) ** 0.5
+            # (n * s2 - s1^2) is exact in Python integers
+            sd = ((n * s2 - s1 * s1) / (n * (n - 1))) ** 0.5
             final_mean, final_sd = mean, sd
             if sd == 0:
                 break
-            newly = live.where(
-                F.abs(F.col("_x") - F.lit(mean)) > F.lit(threshold * sd)
-            ).limit(1).count()
-            if newly == 0:
-                break
             rounds.append((mean, sd))
+            n_next, s1_next, s2_next = moments()
+            if n_next == n:  # this round flagged nobody
+                rounds.pop()
+                break
+            n, s1, s2 = n_next, s1_next, s2_next
     finally:
         dist.unpersist()
 
@@ -198,11 +198,15 @@ def run_daily_volume_outliers(spark: SparkSession, source_dir: str) -> DataFrame
 
 def run_outlier_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the three detector tables; report flagged count, total and share."""
-    silver = Layers.of(spark, source_dir).silver_ratings_epoch
+    # the three detectors read the same silver ratings: keep them for the writes
+    silver = Layers.of(spark, source_dir).silver_ratings_epoch.persist()
     lake = lake_for(spark, source_dir)
-    users = lake.write(user_volume_outliers(silver), "anomalies/user_volume")
-    movies = lake.write(uniform_rating_outliers(silver), "anomalies/uniform_rating")
-    days = lake.write(daily_volume_outliers(silver), "anomalies/daily_volume")
+    try:
+        users = lake.write(user_volume_outliers(silver), "anomalies/user_volume")
+        movies = lake.write(uniform_rating_outliers(silver), "anomalies/uniform_rating")
+        days = lake.write(daily_volume_outliers(silver), "anomalies/daily_volume")
+    finally:
+        silver.unpersist()
     return (
         flag_rate("user_volume", users, "is_anomaly")
         .unionByName(flag_rate("uniform_rating", movies, "is_suspicious"))

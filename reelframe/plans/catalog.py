@@ -30,7 +30,8 @@ from reelframe.settings import (
     SCORE_COUNT_WEIGHT,
     SCORE_MEAN_WEIGHT,
 )
-from reelframe.sources.lake import ensure_checkpoint_dir, lake_for
+from reelframe.operators.materialize import materialize
+from reelframe.sources.lake import lake_for
 
 PICK_COLUMNS = [
     "movieId",
@@ -160,29 +161,32 @@ class CatalogPlan:
     """The four catalog sections over one set of layers, built once and shared.
 
     The sections exclude each other's picks, so the scored movies are read by
-    every section. They are computed once: silver ratings are reduced to one
-    row per movie (mean, count, latest time), scored, and checkpointed to the
-    shared checkpoint folder; the recency cutoff and the gems come from the
-    same per-movie rows. Each section then works on a movie-grain table.
+    every section. Silver ratings are reduced once to one row per movie (mean,
+    count, latest time) and written to the shared checkpoint folder; the
+    scores are written next to them, and the recency cutoff and the gems
+    derive from the same rows, so each section works on small movie-grain
+    tables only.
     """
 
     def __init__(self, layers: Layers, size: int = GENRE_SECTION_SIZE):
-        ensure_checkpoint_dir(layers.spark)
-        per_movie = (
-            layers.silver_ratings_epoch.groupBy("movieId")
-            .agg(
+        per_movie = materialize(
+            layers.silver_ratings_epoch.groupBy("movieId").agg(
                 F.avg("rating").alias("avg_rating"),
                 F.count("rating").alias("rating_count"),
                 F.max("timestamp").alias("_latest"),
-            )
-            .checkpoint()
+            ),
+            "movie-stats",
         )
         self.metrics = per_movie.select("movieId", "avg_rating", "rating_count")
         self.cutoff = recency_cutoff(per_movie.select(F.col("_latest").alias("timestamp")))
         movies = layers.movies_with_year
-        self.scored = composite_scores(self.metrics, movies).join(
-            movies.select("movieId", "release_year"), "movieId"
-        ).checkpoint()
+        # every section reads the scores: write them once as well
+        self.scored = materialize(
+            composite_scores(self.metrics, movies).join(
+                movies.select("movieId", "release_year"), "movieId"
+            ),
+            "scored-movies",
+        )
         # gems are scored movies (rated and in the catalog) inside the gem window
         self.gems = hidden_gems(self.scored.select(*self.metrics.columns), movies)
         quotas = layers.raw.genre_quotas

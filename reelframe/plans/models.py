@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from reelframe.operators.selection import with_global_position
 from reelframe.operators.stats import attach_row
 from reelframe.plans.layers import Layers
+from reelframe.operators.materialize import materialize
 
 # 2023-01-01 00:00:00 UTC in epoch seconds: ratings before it train the model.
 DEFAULT_SPLIT_EPOCH = 1672531200
@@ -47,36 +48,38 @@ def fit_bias_model(
     ratings: DataFrame,
     movie_damping: float = 10.0,
     user_damping: float = 5.0,
-    sweeps: int = 3,
+    sweeps: int = 1,
 ) -> BiasModel:
-    """Fit damped user and movie biases by alternating least squares sweeps.
+    """Fit damped movie and user biases.
 
-    Each sweep re-estimates movie biases from residuals after user biases and
-    then user biases from residuals after movie biases. ``ratings`` needs
-    userId, movieId, rating.
+    Movie biases are damped means of the residuals after the global mean; user
+    biases are damped means of the residuals after the movie bias. Further
+    ``sweeps`` re-estimate both in turn (alternating least squares); one sweep
+    is the classic baseline predictor. ``ratings`` needs userId, movieId, rating.
     """
     facts = ratings.select("userId", "movieId", F.col("rating").cast("double").alias("r"))
     mean = facts.agg(F.avg("r").alias("_mu"))
     centred = attach_row(facts, mean).select(
         "userId", "movieId", (F.col("r") - F.col("_mu")).alias("_res")
     )
-    user_bias = centred.select("userId").distinct().withColumn("b_u", F.lit(0.0))
-    movie_bias = None
-    for _ in range(sweeps):
-        movie_bias = (
-            centred.join(user_bias, "userId")
-            .groupBy("movieId")
-            .agg(
-                (F.sum(F.col("_res") - F.col("b_u")) / (F.count(F.lit(1)) + movie_damping)).alias("b_i")
-            )
+
+    def movie_pass(residual: F.Column, source: DataFrame) -> DataFrame:
+        return source.groupBy("movieId").agg(
+            (F.sum(residual) / (F.count(F.lit(1)) + movie_damping)).alias("b_i")
         )
-        user_bias = (
+
+    def user_pass(movie_bias: DataFrame) -> DataFrame:
+        return (
             centred.join(movie_bias, "movieId")
             .groupBy("userId")
-            .agg(
-                (F.sum(F.col("_res") - F.col("b_i")) / (F.count(F.lit(1)) + user_damping)).alias("b_u")
-            )
+            .agg((F.sum(F.col("_res") - F.col("b_i")) / (F.count(F.lit(1)) + user_damping)).alias("b_u"))
         )
+
+    movie_bias = movie_pass(F.col("_res"), centred)
+    user_bias = user_pass(movie_bias)
+    for _ in range(sweeps - 1):
+        movie_bias = movie_pass(F.col("_res") - F.col("b_u"), centred.join(user_bias, "userId"))
+        user_bias = user_pass(movie_bias)
     return BiasModel(mean=mean, user_bias=user_bias, movie_bias=movie_bias)
 
 
@@ -183,19 +186,25 @@ def taste_clusters(
         .collect()
     ]
     columns = [f"g{i}" for i in range(len(top))]
+    # one row per rating user; genres outside the top list contribute nothing
     wide = (
-        profile.where(F.col("genre").isin(top))
+        profile.withColumn("_share", F.when(F.col("genre").isin(top), F.col("share")))
         .groupBy("userId")
         .pivot("genre", top)
-        .agg(F.first("share"))
+        .agg(F.first("_share"))
         .toDF("userId", *columns)
         .na.fill(0.0, columns)
     )
-    users = profile.select("userId").distinct()
-    vectors = VectorAssembler(inputCols=columns, outputCol="features").transform(
-        users.join(wide, "userId", "left").na.fill(0.0, columns)
+    # k-means reads the vectors once per iteration: materialise them once
+    vectors = materialize(
+        VectorAssembler(inputCols=columns, outputCol="features")
+        .transform(wide)
+        .select("userId", "features"),
+        "taste-vectors",
     )
-    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(vectors)
+    model = KMeans(
+        k=k, seed=seed, maxIter=20, featuresCol="features", predictionCol="cluster"
+    ).fit(vectors)
     return model.transform(vectors).select("userId", F.col("cluster").cast("int"))
 
 
