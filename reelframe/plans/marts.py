@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelframe.functions.columns import genre_tokens, normalised_tag
+from reelframe.operators.joins import salted_join
 from reelframe.operators.stats import describe_numeric
 from reelframe.plans.layers import (
     COMMON_CTES_SQL,
@@ -83,11 +84,14 @@ def user_genre_profile(silver_ratings: DataFrame, bridge: DataFrame) -> DataFram
     """Per (user, genre): rating count, mean rating and share of the user's ratings.
 
     The share's denominator counts the user's ratings of movies that have at
-    least one genre token. The rating-to-bridge join is the one join here on
-    the skewed movie key; adaptive execution splits an oversized partition.
+    least one genre token. Ratings meet the bridge on the skewed movie key,
+    so the join is salted by user: a movie with a tenth of all ratings is
+    spread over many tasks.
     """
     tokens = bridge.select("movieId", "genre")
-    facts = silver_ratings.select("userId", "movieId", "rating").join(tokens, "movieId")
+    facts = salted_join(
+        silver_ratings.select("userId", "movieId", "rating"), tokens, "movieId", ["userId"]
+    )
     per_genre = facts.groupBy("userId", "genre").agg(
         F.count(F.lit(1)).alias("rating_count"), F.avg("rating").alias("avg_rating")
     )

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelframe.operators.joins import salted_join
 from reelframe.operators.selection import with_global_position
 from reelframe.operators.stats import attach_row
 from reelframe.plans.layers import Layers
@@ -35,8 +36,11 @@ class BiasModel:
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add ``prediction`` for (userId, movieId) pairs known to the model."""
         raw = F.col("_mu") + F.col("b_u") + F.col("b_i")
+        # both keys are skewed (bulk accounts, blockbusters): salt each join
+        with_user = salted_join(pairs, self.user_bias, "userId", ["movieId"])
+        with_both = salted_join(with_user, self.movie_bias, "movieId", ["userId"])
         return (
-            attach_row(pairs.join(self.user_bias, "userId").join(self.movie_bias, "movieId"), self.mean)
+            attach_row(with_both, self.mean)
             .withColumn(
                 "prediction", F.least(F.greatest(raw, F.lit(MIN_RATING)), F.lit(MAX_RATING))
             )
@@ -70,7 +74,7 @@ def fit_bias_model(
 
     def user_pass(movie_bias: DataFrame) -> DataFrame:
         return (
-            centred.join(movie_bias, "movieId")
+            salted_join(centred, movie_bias, "movieId", ["userId"])
             .groupBy("userId")
             .agg((F.sum(F.col("_res") - F.col("b_i")) / (F.count(F.lit(1)) + user_damping)).alias("b_u"))
         )
@@ -78,7 +82,9 @@ def fit_bias_model(
     movie_bias = movie_pass(F.col("_res"), centred)
     user_bias = user_pass(movie_bias)
     for _ in range(sweeps - 1):
-        movie_bias = movie_pass(F.col("_res") - F.col("b_u"), centred.join(user_bias, "userId"))
+        movie_bias = movie_pass(
+            F.col("_res") - F.col("b_u"), salted_join(centred, user_bias, "userId", ["movieId"])
+        )
         user_bias = user_pass(movie_bias)
     return BiasModel(mean=mean, user_bias=user_bias, movie_bias=movie_bias)
 
@@ -130,8 +136,9 @@ def recommend_top_n(
         "_len", F.col("_k") + F.lit(n)
     )
     pairs = _chunked_positions(per_user.select("userId", "_len"), "_len", chunk)
+    # every user asks for the first positions: salt the join by user
     picked = (
-        pairs.join(positions, "_pos")
+        salted_join(pairs, positions, "_pos", ["userId"])
         .join(rated.select("userId", "movieId"), ["userId", "movieId"], "left_anti")
     )
     order = Window.partitionBy("userId").orderBy("_pos")

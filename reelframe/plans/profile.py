@@ -92,13 +92,16 @@ def data_quality_report(layers: Layers) -> DataFrame:
         .agg(F.countDistinct("rating").alias("_r"))
         .agg(F.count_if(F.col("_r") >= 2).alias("failing_rows"))
     )
-    # orphans: anti-join against the distinct catalog ids (movie-grain)
-    rating_orphans = valid.join(movie_ids, "movieId", "left_anti").agg(
-        F.count(F.lit(1)).alias("failing_rows")
-    )
-    tag_orphans = tags.join(movie_ids, "movieId", "left_anti").agg(
-        F.count(F.lit(1)).alias("failing_rows")
-    )
+    # orphans: rows are counted per movie first, so the anti-join against the
+    # catalog ids is movie-grain whatever the skew of the event tables
+    def orphans(events: DataFrame) -> DataFrame:
+        per_movie = events.groupBy("movieId").agg(F.count(F.lit(1)).alias("_n"))
+        return per_movie.join(movie_ids, "movieId", "left_anti").agg(
+            F.coalesce(F.sum("_n"), F.lit(0)).alias("failing_rows")
+        )
+
+    rating_orphans = orphans(valid)
+    tag_orphans = orphans(tags)
     shared_imdb = (
         links.where(F.col("imdbId").isNotNull())
         .groupBy("imdbId")

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from reelframe.functions.columns import is_valid_rating_row, utc_date, utc_year
 from reelframe.operators.dedup import latest_rating_per_pair
+from reelframe.operators.joins import salted_join
 from reelframe.plans.layers import (
     STATUS_VALID,
     Layers,
@@ -177,9 +178,14 @@ def stream_genre_counts(
     """
     table = "stream/genre_counts"
     valid = read_ratings_stream(spark, source_dir, files_per_batch).where(is_valid_rating_row())
+    # salted by user, so a blockbuster's events spread over many tasks
     counts = (
-        valid.select("movieId", utc_year("timestamp").alias("year"))
-        .join(bridge.select("movieId", "genre"), "movieId")
+        salted_join(
+            valid.select("userId", "movieId", utc_year("timestamp").alias("year")),
+            bridge.select("movieId", "genre"),
+            "movieId",
+            ["userId"],
+        )
         .groupBy("genre", "year")
         .agg(F.count(F.lit(1)).alias("rating_count"))
     )
