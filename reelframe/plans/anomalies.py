@@ -12,6 +12,11 @@ from pyspark.sql import functions as F
 
 from reelframe.functions.columns import utc_date
 from reelframe.operators.stats import equal_width_histogram, with_zscore
+from reelframe.plans.catalog import (
+    CATALOG_SCORE_HISTOGRAM_SQL,
+    CatalogPlan,
+    catalog_score_histogram,
+)
 from reelframe.plans.layers import COMMON_CTES_SQL, Layers
 from reelframe.settings import UNIFORM_MIN_RATINGS, Z_THRESHOLD
 from reelframe.sources.lake import lake_for
@@ -297,3 +302,19 @@ SELECT 'ratings_per_user' AS series, grid.bin, lo + grid.bin * w AS bin_start,
        CAST((SELECT count(*) FROM binned WHERE binned.bin = grid.bin) AS BIGINT) AS row_count
 FROM grid
 """
+
+
+def run_histograms(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Both chart histograms as one table: ratings per user (50 bins) and
+    catalog composite scores (20 bins), told apart by ``series``."""
+    layers = Layers.of(spark, source_dir)
+    users = user_activity_histogram(layers.silver_ratings_epoch)
+    scores = catalog_score_histogram(CatalogPlan(layers).catalog)
+    return users.unionByName(scores)
+
+
+HISTOGRAMS_SQL = f"""
+SELECT * FROM ({USER_ACTIVITY_HISTOGRAM_SQL}) AS users
+UNION ALL
+SELECT * FROM ({CATALOG_SCORE_HISTOGRAM_SQL}) AS scores
+"""

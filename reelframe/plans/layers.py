@@ -408,3 +408,45 @@ SELECT tokens.movieId, tokens.genre, per_movie.avg_rating,
        CAST(coalesce(tagged.t, 0) * tokens.k AS BIGINT) AS tag_count
 FROM tokens JOIN per_movie USING (movieId) LEFT JOIN tagged USING (movieId)
 """
+
+
+# ------------------------------------------------------------ typed scans
+def run_scan_movies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed scan of the movie table (declared schema, every row kept)."""
+    return RawTables(spark, source_dir).movies
+
+
+def run_scan_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed scan of the rating events (declared schema, every row kept)."""
+    return RawTables(spark, source_dir).ratings
+
+
+def run_scan_tags(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed scan of the tag applications (declared schema, every row kept)."""
+    return RawTables(spark, source_dir).tags
+
+
+def run_scan_links(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed scan of the external-id links (declared schema, every row kept)."""
+    return RawTables(spark, source_dir).links
+
+
+def run_latest_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Latest valid rating per (user, movie), times still in epoch seconds."""
+    return Layers.of(spark, source_dir).silver_ratings_epoch
+
+
+def run_event_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Valid rating events (repeats kept) with their times as timestamps."""
+    return as_timestamps(Layers.of(spark, source_dir).valid_ratings)
+
+
+SCAN_MOVIES_SQL = "SELECT movieId, title, genres FROM movies"
+SCAN_RATINGS_SQL = "SELECT userId, movieId, rating, timestamp FROM ratings"
+SCAN_TAGS_SQL = "SELECT userId, movieId, tag, timestamp FROM tags"
+SCAN_LINKS_SQL = "SELECT movieId, imdbId, tmdbId FROM links"
+LATEST_RATINGS_SQL = SILVER_RATINGS_EPOCH_SQL
+EVENT_TIMES_SQL = f"""
+SELECT userId, movieId, rating, make_timestamp(timestamp * 1000000) AS timestamp
+FROM ({VALID_RATINGS_SQL}) AS v
+"""

@@ -427,3 +427,24 @@ SELECT userId, make_timestamp(min(timestamp) * 1000000) AS session_start,
        count(*) AS events, count(DISTINCT movieId) AS movies
 FROM numbered GROUP BY userId, sid
 """
+
+
+def semi_anti_joins(movies: DataFrame, valid_ratings: DataFrame) -> DataFrame:
+    """Every catalog movie once, split by a semi join (rated) and an anti join
+    (unrated) against the rated ids, labelled by ``is_rated``."""
+    rated = movies_with_ratings(movies, valid_ratings).withColumn("is_rated", F.lit(True))
+    unrated = movies_without_ratings(movies, valid_ratings).withColumn("is_rated", F.lit(False))
+    return rated.unionByName(unrated)
+
+
+def run_semi_anti_joins(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Catalog movies labelled rated or unrated via semi and anti joins."""
+    layers = Layers.of(spark, source_dir)
+    return semi_anti_joins(layers.movies, layers.valid_ratings)
+
+
+SEMI_ANTI_JOINS_SQL = f"""
+SELECT movieId, title, genres,
+       movieId IN (SELECT movieId FROM ({VALID_RATINGS_SQL}) AS v) AS is_rated
+FROM movies
+"""
