@@ -6,9 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelframe.functions.columns import utc_year
+from reelframe.functions.columns import normalised_tag, utc_year
 from reelframe.operators.stats import attach_row
-from reelframe.plans.layers import COMMON_CTES_SQL, Layers
+from reelframe.plans.layers import COMMON_CTES_SQL, SILVER_TAGS_SQL, Layers
 from reelframe.plans.marts import movie_metrics
 from reelframe.settings import GEM_MAX_RATINGS, GEM_MIN_MEAN, GEM_MIN_RATINGS
 
@@ -163,6 +163,76 @@ def genre_lift(gems: DataFrame, metrics: DataFrame, bridge: DataFrame) -> DataFr
     )
 
 
+def genre_tag_affinity(
+    silver_tags: DataFrame, bridge: DataFrame, top: int = 5, min_support: int = 3
+) -> DataFrame:
+    """Tags most over-represented in each genre: a genre's vocabulary.
+
+    Tags are normalised (trimmed, lower-cased; blank ones dropped). For a genre
+    g and tag t, ``tag_count`` counts applications of t to movies of g (once per
+    bridge row), ``lift`` is t's share of g's applications divided by t's share
+    of all applications to movies with a genre. Pairs with fewer than
+    ``min_support`` applications are left out; the ``top`` pairs per genre by
+    lift (then count, then tag) are kept, with their ``rank``. Applications are
+    counted per (movie, tag) before the bridge join, so a heavily tagged movie
+    is one row per distinct tag.
+    """
+    per_movie = (
+        silver_tags.select("movieId", normalised_tag("tag").alias("tag"))
+        .where(F.col("tag").isNotNull() & (F.col("tag") != ""))
+        .groupBy("movieId", "tag")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    facts = per_movie.join(bridge.select("movieId", "genre"), "movieId")
+    pairs = facts.groupBy("genre", "tag").agg(F.sum("_n").alias("tag_count"))
+    genre_totals = pairs.groupBy("genre").agg(F.sum("tag_count").alias("_genre_total"))
+    # each application counted once overall, for movies with at least one genre
+    with_genre = bridge.select("movieId").distinct()
+    overall = per_movie.join(with_genre, "movieId", "left_semi")
+    tag_totals = overall.groupBy("tag").agg(F.sum("_n").alias("_tag_total"))
+    grand = overall.agg(F.sum("_n").alias("_all"))
+    scored = attach_row(
+        pairs.where(F.col("tag_count") >= min_support)
+        .join(genre_totals, "genre")
+        .join(tag_totals, "tag"),
+        grand,
+    ).withColumn(
+        "lift",
+        (F.col("tag_count") / F.col("_genre_total")) / (F.col("_tag_total") / F.col("_all")),
+    )
+    order = Window.partitionBy("genre").orderBy(
+        F.desc("lift"), F.desc("tag_count"), F.asc("tag")
+    )
+    return (
+        scored.withColumn("rank", F.row_number().over(order))
+        .where(F.col("rank") <= F.lit(top))
+        .select("genre", "tag", F.col("tag_count").cast("long"), "lift", F.col("rank").cast("int"))
+    )
+
+
+def rating_drift(silver_epoch: DataFrame, movies: DataFrame) -> DataFrame:
+    """How a movie's reception moved: mean rating in its first and in its last
+    UTC rating year, for catalog movies rated in at least two years."""
+    yearly = silver_epoch.groupBy("movieId", utc_year("timestamp").alias("year")).agg(
+        F.avg("rating").alias("_mean"), F.count(F.lit(1)).alias("_n")
+    )
+    ends = yearly.groupBy("movieId").agg(
+        F.min_by(F.struct("year", "_mean", "_n"), "year").alias("_first"),
+        F.max_by(F.struct("year", "_mean", "_n"), "year").alias("_last"),
+    ).where(F.col("_first.year") < F.col("_last.year"))
+    return ends.join(movies.select("movieId", "title"), "movieId").select(
+        "movieId",
+        "title",
+        F.col("_first.year").cast("int").alias("first_year"),
+        F.col("_last.year").cast("int").alias("last_year"),
+        F.col("_first._mean").alias("first_mean"),
+        F.col("_last._mean").alias("last_mean"),
+        (F.col("_last._mean") - F.col("_first._mean")).alias("drift"),
+        F.col("_first._n").alias("first_count"),
+        F.col("_last._n").alias("last_count"),
+    )
+
+
 # --------------------------------------------------------------------- jobs
 def run_genre_trends(spark: SparkSession, source_dir: str) -> DataFrame:
     """Yearly rating counts of the ten most-rated genres, with their rank."""
@@ -209,6 +279,18 @@ def run_genre_lift(spark: SparkSession, source_dir: str) -> DataFrame:
     return genre_lift(hidden_gems(metrics, layers.movies), metrics, layers.bridge)
 
 
+def run_genre_tag_affinity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five tags most over-represented in each genre."""
+    layers = Layers.of(spark, source_dir)
+    return genre_tag_affinity(layers.valid_tags, layers.bridge)
+
+
+def run_rating_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Change of mean rating between each movie's first and last rating year."""
+    layers = Layers.of(spark, source_dir)
+    return rating_drift(layers.silver_ratings_epoch, layers.movies)
+
+
 # ------------------------------------------------------- reference SQL (DuckDB)
 _FACTS_CTE = f"""
 {COMMON_CTES_SQL},
@@ -288,3 +370,42 @@ SELECT genre, hidden_count, overall_count,
          / (overall_count / sum(overall_count) OVER ()) AS over_representation
 FROM kept ORDER BY over_representation DESC, genre
 """
+
+GENRE_TAG_AFFINITY_SQL = f"""
+WITH {COMMON_CTES_SQL},
+silver_tags AS ({SILVER_TAGS_SQL}),
+norm AS (
+  SELECT movieId,
+         lower(regexp_replace(tag,
+           '^[\\s\\x{{0b}}\\x{{1c}}-\\x{{1f}}\\x{{85}}\\p{{Z}}]+|[\\s\\x{{0b}}\\x{{1c}}-\\x{{1f}}\\x{{85}}\\p{{Z}}]+$',
+           '', 'g')) AS tag
+  FROM silver_tags WHERE tag IS NOT NULL),
+apps AS (SELECT * FROM norm WHERE tag <> ''),
+pairs AS (SELECT b.genre, a.tag, count(*) AS tag_count
+          FROM apps a JOIN bridge b USING (movieId) GROUP BY b.genre, a.tag),
+genre_totals AS (SELECT genre, sum(tag_count) AS gt FROM pairs GROUP BY genre),
+overall AS (SELECT * FROM apps WHERE movieId IN (SELECT movieId FROM bridge)),
+tag_totals AS (SELECT tag, count(*) AS tt FROM overall GROUP BY tag),
+scored AS (
+  SELECT p.genre, p.tag, p.tag_count,
+         (p.tag_count / g.gt) / (t.tt / (SELECT count(*) FROM overall)) AS lift
+  FROM pairs p JOIN genre_totals g USING (genre) JOIN tag_totals t USING (tag)
+  WHERE p.tag_count >= 3),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY genre
+                     ORDER BY lift DESC, tag_count DESC, tag) AS rank FROM scored)
+SELECT genre, tag, tag_count, lift, CAST(rank AS INTEGER) AS rank FROM ranked WHERE rank <= 5
+"""
+
+RATING_DRIFT_SQL = f"""
+WITH {COMMON_CTES_SQL},
+yearly AS (SELECT movieId, CAST(year(make_timestamp(timestamp * 1000000)) AS INTEGER) AS year,
+                  avg(rating) AS m, count(*) AS n FROM silver GROUP BY 1, 2),
+ends AS (SELECT movieId, min(year) AS fy, max(year) AS ly FROM yearly GROUP BY movieId
+         HAVING min(year) < max(year))
+SELECT e.movieId, mv.title, e.fy AS first_year, e.ly AS last_year,
+       f.m AS first_mean, l.m AS last_mean, l.m - f.m AS drift,
+       f.n AS first_count, l.n AS last_count
+FROM ends e JOIN movies mv USING (movieId)
+JOIN yearly f ON f.movieId = e.movieId AND f.year = e.fy
+JOIN yearly l ON l.movieId = e.movieId AND l.year = e.ly
+"""
