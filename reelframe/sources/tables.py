@@ -18,15 +18,25 @@ class RawTables:
 
     ``fmt`` is ``"parquet"`` or ``"csv"``. CSV is read with ``"`` as both
     quote and escape character, so doubled quotes inside a quoted title
-    survive, and without trimming, so trailing spaces are kept.
+    survive, and without trimming, so trailing spaces are kept. ``mode`` is
+    the CSV reader's handling of malformed rows: ``PERMISSIVE`` (default; a
+    malformed cell becomes null and the row is kept for validation to
+    quarantine), ``DROPMALFORMED`` or ``FAILFAST``.
     """
 
-    def __init__(self, spark: SparkSession, source_dir: str, fmt: str = "parquet"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        source_dir: str,
+        fmt: str = "parquet",
+        mode: str = "PERMISSIVE",
+    ):
         if fmt not in ("parquet", "csv"):
             raise ValueError(f"unsupported format {fmt!r}")
         self.spark = spark
         self.source_dir = source_dir.rstrip("/")
         self.fmt = fmt
+        self.mode = mode
 
     def path(self, name: str) -> str:
         return f"{self.source_dir}/{name}.{self.fmt}"
@@ -41,6 +51,7 @@ class RawTables:
                 ignoreLeadingWhiteSpace=False,
                 ignoreTrailingWhiteSpace=False,
                 multiLine=True,
+                mode=self.mode,
             )
         return reader
 
