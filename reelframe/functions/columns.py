@@ -71,12 +71,19 @@ def is_valid_rating_row(
     rating: str = "rating",
     ts: str = "timestamp",
 ) -> Column:
-    """Row-level validity of a rating event (all fields set, rating on scale)."""
+    """Row-level validity of a rating event (all fields set, rating on scale).
+
+    Written as plain null checks and an ``IN`` list so that a filter on it
+    reaches the Parquet reader as pushed predicates (row groups whose
+    statistics cannot match are skipped). A null rating makes ``IN`` null,
+    which a filter treats as false.
+    """
     return (
         F.col(user).isNotNull()
         & F.col(movie).isNotNull()
         & F.col(ts).isNotNull()
-        & is_half_star(rating)
+        & F.col(rating).isNotNull()
+        & F.col(rating).isin(*VALID_RATINGS)
     )
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelframe.functions.columns import (
-    genre_tokens,
+    is_valid_rating_row,
     rating_reject_reason,
     release_year,
 )
@@ -168,7 +168,9 @@ class Layers:
     # bronze
     @cached_property
     def valid_ratings(self) -> DataFrame:
-        return valid_part(checked_ratings(self.raw.ratings), self.RATING_COLUMNS)
+        # the same rows as the valid part of ``checked_ratings``, written as a
+        # filter the Parquet reader can push down
+        return self.raw.ratings.where(is_valid_rating_row())
 
     @cached_property
     def valid_tags(self) -> DataFrame:
