@@ -63,10 +63,12 @@ def merge_ratings_batch(lake: Lake, table: str, batch: DataFrame, batch_id: int)
 
 
 def file_order_batches(ratings: DataFrame, batches: int) -> list[DataFrame]:
-    """Cut a table into ``batches`` consecutive slices in file order.
+    """Cut one table into ``batches`` consecutive slices in scan order.
 
-    Rows are numbered in scan order; the cut points are approximate quantiles
-    of that number (``batches - 1`` values come back to the driver).
+    Rows are numbered in scan order and cut at approximate quantiles of that
+    number (``batches - 1`` values come back to the driver). Each slice
+    re-reads the table, so this is for splitting a single file; a table of
+    many files is cut by file instead (``file_batches``).
     """
     numbered = ratings.withColumn("_row", F.monotonically_increasing_id())
     probs = [i / batches for i in range(1, batches)]
@@ -83,17 +85,32 @@ def file_order_batches(ratings: DataFrame, batches: int) -> list[DataFrame]:
     return slices
 
 
+def file_batches(raw: RawTables, name: str, batches: int) -> list[DataFrame]:
+    """Cut table ``name`` into at most ``batches`` groups of consecutive files.
+
+    Each batch reads only its own files, as batches that arrive as files
+    would be read. A table stored as a single file is cut by rows instead.
+    """
+    files = Lake(raw.spark, raw.source_dir).data_files(raw.path(name))
+    if len(files) <= 1:
+        return file_order_batches(raw.read(name), batches)
+    groups = min(batches, len(files))
+    size = -(-len(files) // groups)
+    reader = raw.spark.read.schema(raw.read(name).schema).format(raw.fmt)
+    return [reader.load(files[i : i + size]) for i in range(0, len(files), size)]
+
+
 def incremental_ratings_merge(
     spark: SparkSession, source_dir: str, lake: Lake, batches: int = 4
 ) -> DataFrame:
-    """Apply the raw ratings as ``batches`` successive upserts; return the target.
+    """Apply the raw ratings as successive upserts; return the target.
 
     Batch ids run from 1; batches whose version is already committed are
     skipped, so a rerun after a stop resumes where it left off.
     """
     table = "silver/ratings_merged"
-    raw = RawTables(spark, source_dir).ratings
-    for batch_id, batch in enumerate(file_order_batches(raw, batches), start=1):
+    raw = RawTables(spark, source_dir)
+    for batch_id, batch in enumerate(file_batches(raw, "ratings", batches), start=1):
         merge_ratings_batch(lake, table, batch, batch_id)
     current = read_current(lake, table)
     if current is None:
@@ -102,5 +119,5 @@ def incremental_ratings_merge(
 
 
 def run_incremental_ratings_merge(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Upsert the ratings in four file-order batches into silver; return it."""
+    """Upsert the ratings in up to four file-order batches into silver; return it."""
     return incremental_ratings_merge(spark, source_dir, lake_for(spark, source_dir))

@@ -112,6 +112,23 @@ class Lake:
         fs, hpath = self._fs(path)
         return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
 
+    def data_files(self, path: str) -> list[str]:
+        """Data files under ``path`` (a file or a folder), in name order;
+        hidden and marker files (``_SUCCESS``, ``.crc``) are skipped."""
+        fs, hpath = self._fs(path)
+        if not fs.exists(hpath):
+            return []
+        if not fs.getFileStatus(hpath).isDirectory():
+            return [path]
+        files = []
+        iterator = fs.listFiles(hpath, True)
+        while iterator.hasNext():
+            status = iterator.next()
+            name = status.getPath().getName()
+            if not name.startswith(("_", ".")):
+                files.append(status.getPath().toString())
+        return sorted(files)
+
     def _fs_list(self, path: str) -> list[str]:
         fs, hpath = self._fs(path)
         if not fs.exists(hpath):

@@ -192,3 +192,30 @@ def test_sessions_brute_force(spark, make_source):
     # 86399 and 87400 are 1001 s apart, across a day boundary: one session
     assert got == [(1, 0, 1800, 2, 2), (1, 3601, 3601, 2, 1), (1, 86399, 87400, 2, 2),
                    (2, 5, 5, 1, 1), (2, 9000, 9000, 1, 1)]
+
+
+def test_incremental_merge_by_files(spark, tmp_path):
+    from reelframe.sources.tables import RawTables
+
+    source = data_dir("odd")
+    folder = tmp_path / "src"
+    raw = RawTables(spark, source)
+    ordered = raw.ratings.toPandas()
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    (folder / "ratings.parquet").mkdir(parents=True)
+    schema = pa.schema([("userId", pa.int64()), ("movieId", pa.int64()), ("rating", pa.float32()), ("timestamp", pa.int64())])
+    for i, part in enumerate(np.array_split(ordered, 5)):
+        pq.write_table(pa.Table.from_pandas(part, schema=schema, preserve_index=False),
+                       str(folder / "ratings.parquet" / f"part-{i}.parquet"))
+    batches = incremental.file_batches(RawTables(spark, str(folder)), "ratings", 3)
+    assert len(batches) == 3 and sum(b.count() for b in batches) == len(ordered)
+    lake = Lake(spark, str(tmp_path / "lake"))
+    got = incremental.incremental_ratings_merge(spark, str(folder), lake).toPandas()
+    expected = silver_pdf(source)
+    assert len(got) == len(expected)
+    # a rerun finds every batch committed and returns the same table
+    again = incremental.incremental_ratings_merge(spark, str(folder), lake).toPandas()
+    assert len(again) == len(expected)
+    assert incremental.committed_versions(lake, "silver/ratings_merged") == [1, 2, 3]
