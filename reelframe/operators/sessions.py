@@ -18,60 +18,73 @@ def sessionize(
     the previous one. Adds column ``session_start`` (epoch seconds).
 
     A very active key must not land in one task, so the work is split by
-    (key, time bucket) and only small per-bucket summaries cross buckets:
+    (key, time bucket) and only one summary row per bucket crosses buckets:
 
     1. distinct (key, ts) points; a bucket holds at most ``bucket`` of them;
-    2. each point's predecessor is the previous point in its bucket, or the
-       last point of the key's previous non-empty bucket;
-    3. a point starts a session when it has no predecessor within ``gap``;
-    4. its session start is the latest start at or before it: within the
-       bucket a running max, otherwise carried from earlier buckets.
+    2. inside a bucket, a point after the first starts a session when it is
+       more than ``gap`` after its predecessor; a running max gives each
+       point the latest such start at or before it;
+    3. each bucket's first point carries a summary of the bucket (first and
+       last point, latest inner start); over one key's summaries, ordered by
+       bucket, the first point starts a session when the previous bucket's
+       last point is more than ``gap`` earlier, and a running max carries the
+       latest start into the next buckets;
+    4. a point's session start is its inner start if any, else the start its
+       bucket was entered with.
 
-    The windows partition by (key, bucket) or run over one summary row per
-    (key, bucket), never over all events of a key.
+    Windows partition by (key, bucket) or run over one summary row per
+    (key, bucket); no window or task ever holds all events of a key.
     """
     points = (
         events.select(key, ts)
         .distinct()
         .withColumn("_b", F.floor(F.col(ts) / F.lit(bucket)))
     )
-    per_bucket = points.groupBy(key, "_b").agg(F.max(ts).alias("_last"))
-    key_order = Window.partitionBy(key).orderBy("_b")
-    carried_last = per_bucket.select(
-        key, "_b", F.lag("_last").over(key_order).alias("_prev_bucket_last")
-    )
     in_bucket = Window.partitionBy(key, "_b").orderBy(ts)
-    starts = (
-        points.join(carried_last, [key, "_b"])
-        .withColumn(
-            "_prev", F.coalesce(F.lag(ts).over(in_bucket), F.col("_prev_bucket_last"))
-        )
-        .withColumn(
-            "_is_start",
-            F.col("_prev").isNull() | ((F.col(ts) - F.col("_prev")) > F.lit(gap)),
-        )
+    whole_bucket = Window.partitionBy(key, "_b")
+    inner_start = F.when(
+        (F.col(ts) - F.lag(ts).over(in_bucket)) > F.lit(gap), F.col(ts)
+    )
+    marked = (
+        points.withColumn("_inner", inner_start)
         .withColumn(
             "_local_start",
-            F.max(F.when(F.col("_is_start"), F.col(ts))).over(
+            F.max("_inner").over(
                 in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
             ),
         )
+        .withColumn("_first", F.min(ts).over(whole_bucket))
+        .withColumn("_last", F.max(ts).over(whole_bucket))
+        .withColumn("_last_inner", F.max("_inner").over(whole_bucket))
     )
-    bucket_start = starts.groupBy(key, "_b").agg(
-        F.max(F.when(F.col("_is_start"), F.col(ts))).alias("_bucket_last_start")
+    # one row per (key, bucket): its first point
+    summary = marked.where(F.col(ts) == F.col("_first")).select(
+        key, "_b", "_first", "_last", "_last_inner"
     )
-    carried_start = bucket_start.select(
+    key_order = Window.partitionBy(key).orderBy("_b")
+    entry = summary.withColumn(
+        "_first_starts",
+        F.coalesce(
+            (F.col("_first") - F.lag("_last").over(key_order)) > F.lit(gap), F.lit(True)
+        ),
+    ).withColumn(
+        "_bucket_last_start",
+        F.coalesce(
+            F.col("_last_inner"), F.when(F.col("_first_starts"), F.col("_first"))
+        ),
+    ).withColumn(
+        "_carried",
+        F.max("_bucket_last_start").over(
+            key_order.rowsBetween(Window.unboundedPreceding, -1)
+        ),
+    ).select(
         key,
         "_b",
-        F.max("_bucket_last_start")
-        .over(key_order.rowsBetween(Window.unboundedPreceding, -1))
-        .alias("_carried_start"),
+        F.when(F.col("_first_starts"), F.col("_first"))
+        .otherwise(F.col("_carried"))
+        .alias("_entry_start"),
     )
-    point_sessions = starts.join(carried_start, [key, "_b"]).select(
-        key,
-        ts,
-        F.coalesce(F.col("_local_start"), F.col("_carried_start")).alias(
-            "session_start"
-        ),
+    point_sessions = marked.join(entry, [key, "_b"]).select(
+        key, ts, F.coalesce("_local_start", "_entry_start").alias("session_start")
     )
     return events.join(point_sessions, [key, ts])
