@@ -192,6 +192,8 @@ def taste_clusters(
         .limit(features)
         .collect()
     ]
+    if not top:
+        return silver_epoch.select("userId", F.lit(0).alias("cluster")).limit(0)
     columns = [f"g{i}" for i in range(len(top))]
     # one row per rating user; genres outside the top list contribute nothing
     wide = (
@@ -209,8 +211,12 @@ def taste_clusters(
         .select("userId", "features"),
         "taste-vectors",
     )
+    # k-means needs at least as many distinct profiles as clusters
+    distinct = vectors.select("features").distinct().count()
+    if distinct == 0:
+        return vectors.select("userId", F.lit(0).alias("cluster")).limit(0)
     model = KMeans(
-        k=k, seed=seed, maxIter=20, featuresCol="features", predictionCol="cluster"
+        k=min(k, distinct), seed=seed, maxIter=20, featuresCol="features", predictionCol="cluster"
     ).fit(vectors)
     return model.transform(vectors).select("userId", F.col("cluster").cast("int"))
 

@@ -84,10 +84,17 @@ class Lake:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
-        return self.read(name)
-
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        # read back with the written schema: an empty table has no files (or
+        # no partition folders) to infer it from
+        columns = [c for c in df.columns if c not in (partition_by or [])]
+        schema = df.select(*columns, *(partition_by or [])).schema
+        return self.read(name, schema)
+
+    def read(self, name: str, schema=None) -> DataFrame:
+        reader = self.spark.read
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.parquet(self.path(name))
 
     def committed(self, name: str) -> bool:
         """True when table ``name`` was completely written."""

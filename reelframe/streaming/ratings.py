@@ -33,6 +33,7 @@ from reelframe.sources.lake import Lake, lake_for
 from reelframe.sources.schemas import RATINGS
 
 RATING_COLUMNS = ["userId", "movieId", "rating", "timestamp"]
+_RATING_DDL = "userId bigint, movieId bigint, rating float, timestamp bigint"
 LATE_ROWS_ACCEPTED = "60 days"
 
 
@@ -78,10 +79,15 @@ def _batch_writer(lake: Lake, table: str, partition_by: list[str] | None = None)
     return write
 
 
-def _read_log(lake: Lake, table: str) -> DataFrame | None:
+def _read_log(lake: Lake, table: str, schema: str) -> DataFrame | None:
+    """The update log of ``table`` (rows plus ``batch_id``), or None if empty.
+
+    Read with its declared schema: an empty batch leaves a folder with no
+    rows to infer a schema from.
+    """
     if not lake.children(table):
         return None
-    return lake.read(table)
+    return lake.read(table, f"{schema}, batch_id long")
 
 
 def _latest_per_key(log: DataFrame, keys: list[str], value: str) -> DataFrame:
@@ -100,14 +106,16 @@ def stream_ratings_ingest(
         *RATING_COLUMNS, "reason", "status"
     )
     _drain(stream, lake, "ratings_ingest", _batch_writer(lake, table, ["status"]))
-    log = _read_log(lake, table)
+    log = _read_log(lake, table, f"{_RATING_DDL}, reason string, status string")
     if log is None:
         return spark.createDataFrame([], RATINGS)
     return log.where(F.col("status") == STATUS_VALID).select(*RATING_COLUMNS)
 
 
 def read_stream_quarantine(lake: Lake) -> DataFrame:
-    log = lake.read("stream/bronze_ratings")
+    log = lake.read(
+        "stream/bronze_ratings", f"{_RATING_DDL}, reason string, status string, batch_id long"
+    )
     return log.where(F.col("status") != STATUS_VALID).select(*RATING_COLUMNS, "reason")
 
 
@@ -126,7 +134,7 @@ def stream_latest_ratings(
     valid = read_ratings_stream(spark, source_dir, files_per_batch).where(is_valid_rating_row())
     latest = latest_rating_per_pair(valid)
     _drain(latest, lake, "latest_ratings", _batch_writer(lake, table), "update")
-    log = _read_log(lake, table)
+    log = _read_log(lake, table, _RATING_DDL)
     if log is None:
         return as_timestamps(spark.createDataFrame([], RATINGS))
     return as_timestamps(latest_rating_per_pair(log.select(*RATING_COLUMNS)))
@@ -156,7 +164,7 @@ def stream_daily_volume(
         F.count(F.lit(1)).alias("rating_count")
     ).select(utc_date(F.unix_seconds(F.col("_day.start"))).alias("date"), "rating_count")
     _drain(counts, lake, "daily_volume", _batch_writer(lake, table), "update")
-    log = _read_log(lake, table)
+    log = _read_log(lake, table, "date date, rating_count bigint")
     if log is None:
         return spark.createDataFrame([], "date date, rating_count bigint")
     return _latest_per_key(log, ["date"], "rating_count")
@@ -190,7 +198,7 @@ def stream_genre_counts(
         .agg(F.count(F.lit(1)).alias("rating_count"))
     )
     _drain(counts, lake, "genre_counts", _batch_writer(lake, table), "update")
-    log = _read_log(lake, table)
+    log = _read_log(lake, table, "genre string, year int, rating_count bigint")
     if log is None:
         return spark.createDataFrame([], "genre string, year int, rating_count bigint")
     return _latest_per_key(log, ["genre", "year"], "rating_count").select(
