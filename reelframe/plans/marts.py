@@ -12,7 +12,6 @@ from reelframe.operators.stats import describe_numeric
 from reelframe.plans.layers import (
     COMMON_CTES_SQL,
     MOVIE_GENRE_METRICS_SQL,
-    RELEASE_YEARS_SQL,
     SILVER_TAGS_SQL,
     Layers,
 )

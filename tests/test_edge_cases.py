@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from reelframe.plans import anomalies, catalog, insights, layers, marts, profile, relational
 from reelframe.plans.layers import Layers, genre_bridge, with_release_year

@@ -4,7 +4,6 @@ joins equal to plain joins."""
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from reelframe.operators.joins import salted_join
 from reelframe.sources.tables import RawTables

@@ -10,7 +10,6 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from reelframe.plans.layers import Layers
 from reelframe.sources.lake import Lake
@@ -63,12 +62,13 @@ def test_streams_match_batch_results_over_many_batches(spark, split_source, tmp_
     src, folder = split_source
     expected_layers = Layers.of(spark, src)
     lake = Lake(spark, str(tmp_path / "lake"))
+
     def run_all():
-        bronze = streaming.stream_ratings_ingest(spark, source_dir_of(folder), lake, files_per_batch=1)
-        silver = streaming.stream_latest_ratings(spark, source_dir_of(folder), lake, files_per_batch=1)
-        days = streaming.stream_daily_volume(spark, source_dir_of(folder), lake, files_per_batch=1)
+        bronze = streaming.stream_ratings_ingest(spark, folder, lake, files_per_batch=1)
+        silver = streaming.stream_latest_ratings(spark, folder, lake, files_per_batch=1)
+        days = streaming.stream_daily_volume(spark, folder, lake, files_per_batch=1)
         genres = streaming.stream_genre_counts(
-            spark, source_dir_of(folder), lake, expected_layers.bridge, files_per_batch=1
+            spark, folder, lake, expected_layers.bridge, files_per_batch=1
         )
         return [x.toPandas() for x in (bronze, silver, days, genres)]
 
@@ -88,7 +88,7 @@ def test_streams_match_batch_results_over_many_batches(spark, split_source, tmp_
         assert_same_rows(a, b)
     batches = Lake(spark, lake.root).children("stream/bronze_ratings")
     assert len(batches) == 3
+    # every invalid row is quarantined exactly once
+    raw_rows = expected_layers.raw.ratings.count()
+    assert streaming.read_stream_quarantine(lake).count() == raw_rows - len(valid)
 
-
-def source_dir_of(folder: str) -> str:
-    return folder
