@@ -239,3 +239,14 @@ def test_data_quality_report_has_all_checks(make_source, spark):
         ("tags", "orphan_movie"): 1, ("movies", "null_title"): 1, ("movies", "no_year"): 1,
         ("movies", "no_genres"): 2, ("links", "shared_imdb"): 2,
     }
+
+
+def test_latest_per_key_keeps_whole_newest_row(spark):
+    from reelframe.operators.dedup import latest_per_key
+
+    df = spark.createDataFrame(
+        [(1, 10, "old", 1.0), (1, 20, "new", 2.0), (1, 20, "newer-tie", 3.0), (2, 5, "only", None)],
+        "k long, t long, label string, x double",
+    )
+    got = sorted(tuple(r) for r in latest_per_key(df, ["k"], ["t", "x"]).collect())
+    assert got == [(1, 20, "newer-tie", 3.0), (2, 5, "only", None)]
