@@ -184,10 +184,13 @@ def taste_clusters(
     from reelframe.plans.marts import user_genre_profile
 
     profile = user_genre_profile(silver_epoch, bridge)
+    # the feature genres, from per-movie counts (a movie-grain join)
+    per_movie = silver_epoch.groupBy("movieId").agg(F.count(F.lit(1)).alias("_n"))
     top = [
         row["genre"]
-        for row in profile.groupBy("genre")
-        .agg(F.sum("rating_count").alias("_n"))
+        for row in per_movie.join(bridge.select("movieId", "genre"), "movieId")
+        .groupBy("genre")
+        .agg(F.sum("_n").alias("_n"))
         .orderBy(F.desc("_n"), F.asc("genre"))
         .limit(features)
         .collect()
