@@ -235,7 +235,7 @@ def run_user_activity_histogram(spark: SparkSession, source_dir: str) -> DataFra
     return user_activity_histogram(Layers.of(spark, source_dir).silver_ratings_epoch)
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------- the same results in plain SQL
 USER_VOLUME_OUTLIERS_SQL = f"""
 WITH {COMMON_CTES_SQL},
 c AS (SELECT userId, count(*) AS rating_count FROM silver GROUP BY userId),

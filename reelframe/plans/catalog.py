@@ -284,7 +284,7 @@ def run_catalog_score_histogram(spark: SparkSession, source_dir: str) -> DataFra
     return catalog_score_histogram(CatalogPlan(Layers.of(spark, source_dir)).catalog)
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------- the same results in plain SQL
 _SCORED_CTE = f"""
 {_METRICS_CTE},
 bounds AS (SELECT min(avg_rating) AS lo_a, max(avg_rating) AS hi_a,

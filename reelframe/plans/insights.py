@@ -291,7 +291,7 @@ def run_rating_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     return rating_drift(layers.silver_ratings_epoch, layers.movies)
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------- the same results in plain SQL
 _FACTS_CTE = f"""
 {COMMON_CTES_SQL},
 facts AS (SELECT b.genre, CAST(year(make_timestamp(s.timestamp * 1000000)) AS INTEGER) AS year,

@@ -324,7 +324,7 @@ def run_medallion_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return medallion_refresh(Layers.of(spark, source_dir), lake_for(spark, source_dir))
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------- the same results in plain SQL
 # Independent statements of the layers in plain SQL over the raw tables
 # (views named movies, ratings, tags, links, genre_quotas). Tests run them in
 # DuckDB and compare with the Spark jobs; other modules compose them as CTEs.

@@ -167,7 +167,7 @@ def run_top_tags_per_movie(spark: SparkSession, source_dir: str) -> DataFrame:
     return top_tags_per_movie(Layers.of(spark, source_dir).valid_tags)
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------- the same results in plain SQL
 MOVIE_METRICS_SQL = f"""
 WITH {COMMON_CTES_SQL}
 SELECT movieId, avg(rating) AS avg_rating, count(rating) AS rating_count

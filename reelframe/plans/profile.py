@@ -166,7 +166,7 @@ def run_data_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return data_quality_report(Layers.of(spark, source_dir))
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------- the same results in plain SQL
 ROW_COUNTS_SQL = f"""
 WITH {COMMON_CTES_SQL}
 SELECT 'movies' AS table_name, count(*) AS row_count FROM movies

@@ -314,7 +314,7 @@ def run_rating_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
     return rating_sessions(Layers.of(spark, source_dir).valid_ratings)
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------- the same results in plain SQL
 EXPRESSION_SELECT_SQL = f"""
 SELECT userId, movieId, CAST(rating * 2 AS INTEGER) AS half_stars,
        DATE '1970-01-01' + CAST(floor(timestamp / 86400) AS INTEGER) AS rated_date,

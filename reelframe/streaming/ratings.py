@@ -228,7 +228,7 @@ def run_streaming_genre_counts(spark: SparkSession, source_dir: str) -> DataFram
     return stream_genre_counts(spark, source_dir, lake_for(spark, source_dir), layers.bridge)
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------- the same results in plain SQL
 # The final contents of the streaming sinks, stated as batch SQL.
 _VALID_EVENTS_SQL = """
 SELECT * FROM ratings
