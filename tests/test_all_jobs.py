@@ -2,33 +2,12 @@
 
 from __future__ import annotations
 
-import inspect
-
 import pytest
 
-from reelframe.plans import (
-    anomalies,
-    catalog,
-    incremental,
-    insights,
-    layers,
-    marts,
-    models,
-    profile,
-    relational,
-)
-from reelframe.streaming import ratings as streaming
-
-MODULES = [anomalies, catalog, incremental, insights, layers, marts, models, profile, relational, streaming]
-JOBS = sorted(
-    (
-        (name, fn)
-        for module in MODULES
-        for name, fn in inspect.getmembers(module, inspect.isfunction)
-        if name.startswith("run_") and fn.__module__ == module.__name__
-    ),
-    key=lambda item: item[0],
-)
+from reelframe.__main__ import main
+from reelframe.jobs import all_jobs
+
+JOBS = list(all_jobs().items())
 
 # made-up rows for the test: nulls, repeats, off-scale values, odd titles
 TINY = dict(
@@ -55,3 +34,13 @@ def test_job_runs_on_tiny_odd_tables(spark, make_source, name, job):
 
 def test_every_job_is_covered():
     assert len(JOBS) >= 80
+
+
+def test_command_line_lists_and_runs(spark, make_source, tmp_path, capsys):
+    assert main(["list"]) == 0
+    assert "genre_trends" in capsys.readouterr().out
+    src = make_source(**TINY)
+    out = tmp_path / "trends"
+    assert main(["run", "genre_trends", src, "--output", str(out)]) == 0
+    assert spark.read.parquet(str(out)).count() > 0
+    assert main(["run", "no_such_job", src]) == 2
