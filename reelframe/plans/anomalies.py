@@ -31,22 +31,32 @@ def user_rating_counts(silver_epoch: DataFrame) -> DataFrame:
     return silver_epoch.groupBy("userId").agg(F.count(F.lit(1)).alias("rating_count"))
 
 
-def user_volume_outliers(silver_epoch: DataFrame, threshold: float = Z_THRESHOLD) -> DataFrame:
-    """Users whose rating count is more than ``threshold`` deviations from the mean."""
-    return (
-        with_zscore(user_rating_counts(silver_epoch), "rating_count")
-        .withColumn("is_anomaly", _flag_two_sided("z_score", threshold))
-        .orderBy(F.desc("z_score"), F.asc("userId"))
+def _scored_users(silver_epoch: DataFrame, threshold: float) -> DataFrame:
+    return with_zscore(user_rating_counts(silver_epoch), "rating_count").withColumn(
+        "is_anomaly", _flag_two_sided("z_score", threshold)
     )
 
 
+def user_volume_outliers(silver_epoch: DataFrame, threshold: float = Z_THRESHOLD) -> DataFrame:
+    """Users whose rating count is more than ``threshold`` deviations from the mean,
+    highest score first."""
+    return _scored_users(silver_epoch, threshold).orderBy(F.desc("z_score"), F.asc("userId"))
+
+
 def uniform_rating_outliers(
     silver_epoch: DataFrame,
     threshold: float = Z_THRESHOLD,
     min_ratings: int = UNIFORM_MIN_RATINGS,
 ) -> DataFrame:
     """Movies whose rating spread is more than ``threshold`` deviations below
-    the mean spread, among movies with at least ``min_ratings`` ratings."""
+    the mean spread, among movies with at least ``min_ratings`` ratings,
+    lowest score first."""
+    return _scored_movies(silver_epoch, threshold, min_ratings).orderBy(
+        F.asc("variance_z_score"), F.asc("movieId")
+    )
+
+
+def _scored_movies(silver_epoch: DataFrame, threshold: float, min_ratings: int) -> DataFrame:
     eligible = (
         silver_epoch.groupBy("movieId")
         .agg(
@@ -56,25 +66,23 @@ def uniform_rating_outliers(
         )
         .where(F.col("rating_count") >= min_ratings)
     )
-    return (
-        with_zscore(eligible, "rating_stddev", "variance_z_score")
-        .withColumn(
-            "is_suspicious",
-            F.coalesce(F.col("variance_z_score") < F.lit(-threshold), F.lit(False)),
-        )
-        .orderBy(F.asc("variance_z_score"), F.asc("movieId"))
+    return with_zscore(eligible, "rating_stddev", "variance_z_score").withColumn(
+        "is_suspicious",
+        F.coalesce(F.col("variance_z_score") < F.lit(-threshold), F.lit(False)),
     )
 
 
 def daily_volume_outliers(silver_epoch: DataFrame, threshold: float = Z_THRESHOLD) -> DataFrame:
     """UTC days whose rating volume is more than ``threshold`` deviations from the mean."""
+    return _scored_days(silver_epoch, threshold).orderBy(F.desc("z_score"), F.asc("date"))
+
+
+def _scored_days(silver_epoch: DataFrame, threshold: float) -> DataFrame:
     daily = silver_epoch.groupBy(utc_date("timestamp").alias("date")).agg(
         F.count(F.lit(1)).alias("rating_count")
     )
-    return (
-        with_zscore(daily, "rating_count")
-        .withColumn("is_anomaly", _flag_two_sided("z_score", threshold))
-        .orderBy(F.desc("z_score"), F.asc("date"))
+    return with_zscore(daily, "rating_count").withColumn(
+        "is_anomaly", _flag_two_sided("z_score", threshold)
     )
 
 
@@ -207,9 +215,12 @@ def run_outlier_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     silver = Layers.of(spark, source_dir).silver_ratings_epoch.persist()
     lake = lake_for(spark, source_dir)
     try:
-        users = lake.write(user_volume_outliers(silver), "anomalies/user_volume")
-        movies = lake.write(uniform_rating_outliers(silver), "anomalies/uniform_rating")
-        days = lake.write(daily_volume_outliers(silver), "anomalies/daily_volume")
+        # stored tables carry no row order, so they are written unsorted
+        users = lake.write(_scored_users(silver, Z_THRESHOLD), "anomalies/user_volume")
+        movies = lake.write(
+            _scored_movies(silver, Z_THRESHOLD, UNIFORM_MIN_RATINGS), "anomalies/uniform_rating"
+        )
+        days = lake.write(_scored_days(silver, Z_THRESHOLD), "anomalies/daily_volume")
     finally:
         silver.unpersist()
     return (
