@@ -3,7 +3,7 @@
 Tables are Parquet directories under one root. The root is, in order of
 preference: an explicit argument, the session setting ``spark.reelframe.lake``,
 or a folder inside the cluster's shared checkpoint folder
-(``spark.checkpoint.dir``), one per source dataset. A machine-local folder is
+(``spark.checkpoint.dir``), one per source dataset and layout version. A machine-local folder is
 never chosen implicitly: on a cluster every executor must see the same files.
 
 Writes replace the whole table (``mode("overwrite")``), so a rerun never
@@ -21,6 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 LAKE_SETTING = "spark.reelframe.lake"
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Version of the table and checkpoint layout under the shared folder. A new
+# layout starts from fresh folders instead of resuming state written by an
+# incompatible one; restarts within a layout resume as usual.
+LAKE_LAYOUT = "v1"
+
 
 def shared_dir(spark: SparkSession) -> str | None:
     """The cluster's shared checkpoint folder, if the session names one."""
@@ -58,7 +63,7 @@ def lake_for(spark: SparkSession, source_dir: str, root: str | None = None) -> "
             )
         source = source_dir.rstrip("/")
         digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
-        root = f"{base}/reelframe-lake/{os.path.basename(source)}-{digest}"
+        root = f"{base}/reelframe-lake/{LAKE_LAYOUT}/{os.path.basename(source)}-{digest}"
     return Lake(spark, root)
 
 
