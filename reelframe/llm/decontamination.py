@@ -1,7 +1,7 @@
 """Benchmark decontamination by winnowing.
 
 Documents and benchmark items are compared by fingerprints: in every window of
-thirteen words, the five-word gram with the lowest hash is kept. Two texts that
+thirteen words, the seven-word gram with the lowest hash is kept. Two texts that
 share thirteen words in a row keep the same gram there, so joining the kept
 grams finds every such passage. Each hit is then extended word by word, and
 counts only if it reaches a whole window. An item of fewer words is one window,
@@ -10,8 +10,6 @@ searched in the same way with windows of its own length.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +18,7 @@ from reelframe.operators.materialize import materialize
 
 # Words of a window that counts as shared, and words of a fingerprinted gram.
 WINDOW_WORDS = 13
-GRAM_WORDS = 5
+GRAM_WORDS = 7
 # Words handled as one row, so that rows stay small however long a document is.
 PIECE_WORDS = 512
 # A document is contaminated when at least one word in this many is hit.
@@ -29,75 +27,82 @@ CLEAN_WORDS_PER_HIT = 20
 BROADCAST_PRINTS = 200_000
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-_BETWEEN_LOWERED = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+_BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
-def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once and hand it to ``use``, whose lambdas may read it many times."""
-    return F.element_at(F.transform(F.array(value), use), 1)
+def _lowered(text: str) -> Column:
+    """The text with a-z for A-Z and all other letters as they are; null is empty."""
+    plain = F.octet_length(text) == F.length(text)
+    lowered = F.when(plain, F.lower(text)).otherwise(F.translate(text, _UPPER, _UPPER.lower()))
+    return F.coalesce(lowered, F.lit(""))
 
 
 def word_hashes(text: str) -> Column:
     """Hashes of a text's words in order. A-Z count as a-z, other letters keep
     their case; null has no words."""
-    lowered = F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(
-        F.translate(text, _UPPER, _UPPER.lower())
-    )
-    words = F.filter(F.split(F.coalesce(lowered, F.lit("")), _BETWEEN_LOWERED), lambda w: w != "")
+    words = F.array_remove(F.split(_lowered(text), _BETWEEN), "")
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
-def fingerprints(texts: DataFrame, key: str, window: int) -> DataFrame:
-    """Winnowed grams of every text: (key, gram, at, around).
+def fingerprints(texts: DataFrame, window: int) -> DataFrame:
+    """Winnowed grams of every text: the columns of ``texts`` but ``words``
+    (hashes), with gram, at and around.
+
+    ``at`` is the gram's first word; ``around`` has the gram and the words that
+    a window holding it can reach on either side, null beyond the text's ends.
+    Every text also has one row without a gram, so that none is lost.
 
-    ``texts`` has ``key`` and ``words`` (hashes). ``at`` is the gram's first
-    word. ``around`` holds the gram with the words that a window around it can
-    reach on either side, null beyond the text's ends. A text shorter than
-    ``window`` has no fingerprints.
+    A gram's hash has the hash of its first word in the high bits, so windows
+    can be compared by single words, and only kept grams are hashed in full.
     """
     gram = min(GRAM_WORDS, window)
     reach = window - gram
+    block_windows = reach + 1
+    blocks = max(PIECE_WORDS // block_windows, 1)
+    piece_windows = blocks * block_windows
+    keys = [c for c in texts.columns if c != "words"]
     none = F.lit(None).cast("bigint")
-    piece_words = PIECE_WORDS + 2 * reach + window - 1
-    padded = F.concat(F.array_repeat(none, reach), "words", F.array_repeat(none, window + reach))
-    pieces = texts.where(F.size("words") >= window).select(
-        key,
-        F.posexplode(
-            _bind(
-                F.struct(padded.alias("all"), F.size("words").alias("n")),
-                lambda t: F.transform(
-                    F.sequence(F.lit(0), F.floor((t["n"] - window) / PIECE_WORDS).cast("int")),
-                    lambda i: F.slice(t["all"], i * PIECE_WORDS + 1, F.lit(piece_words)),
-                ),
-            )
-        ).alias("piece", "words"),
+    padded = texts.withColumn(
+        "words", F.concat(F.array_repeat(none, reach), "words", F.array_repeat(none, window + reach))
+    ).withColumn("_windows", F.size("words") - 4 * reach - 2 * gram + 1)
+    pieces = padded.withColumn("_piece", F.explode(F.expr(f"sequence(0, cast(greatest(_windows - 1, 0) div {piece_windows} as int))")))
+    pieces = pieces.select(
+        *keys, "_piece", "_windows",
+        F.slice("words", F.col("_piece") * piece_windows + 1, F.lit(piece_windows + 3 * reach + gram)).alias("_w"),
+    )
+    last_block = F.least(
+        F.floor(F.greatest(F.col("_windows") - 1 - F.col("_piece") * piece_windows, F.lit(0)) / block_windows),
+        F.lit(blocks - 1),
+    )
+    last_from = (last_block * block_windows + reach).cast("int")
+    rows = pieces.withColumn("_from", F.explode(F.sequence(F.lit(reach), last_from, F.lit(block_windows))))
+
+    def placed_hash(i: int) -> Column:
+        # the low bits of the hash give way to the gram's place: the lowest value then names both
+        hashed = F.get("_w", F.col("_from") + i)
+        return F.shiftleft(F.shiftright(hashed, 10), 10).bitwiseOR((F.col("_from") + i).cast("bigint"))
+
+    # each window's lowest gram is the lower of two running minima, backwards from
+    # the gram that all windows of the block share and onwards from it; one small
+    # step each keeps the generated code short enough for the JVM to compile
+    rows = rows.select(*keys, "_piece", "_windows", "_from", "_w", *[placed_hash(i).alias(f"_g{i}") for i in range(2 * reach + 1)])
+    for i in range(1, reach + 1):
+        rows = rows.withColumn(f"_g{reach - i}", F.least(f"_g{reach - i}", f"_g{reach - i + 1}"))
+        if i > 1:
+            rows = rows.withColumn(f"_g{reach + i}", F.least(f"_g{reach + i}", f"_g{reach + i - 1}"))
+    # windows beyond the text's end do not count
+    inside = lambda s: F.col("_piece") * piece_windows + F.col("_from") - reach + s < F.col("_windows")
+    lowest = [F.when(inside(0), F.col("_g0"))]
+    lowest += [F.when(inside(s), F.least(f"_g{s}", f"_g{s + reach}")) for s in range(1, reach + 1)]
+    first = (F.col("_piece") == 0) & (F.col("_from") == reach)
+    kept = F.array_distinct(F.array(F.when(~first, lowest[0]), *lowest))
+    rows = rows.select(*keys, "_piece", "_from", "_w", F.explode(kept).alias("_kept"))
+    place = F.col("_kept").bitwiseAND(F.lit(1023)).cast("int")
+    return rows.where(F.col("_kept").isNotNull() | first).select(
+        *keys, F.when(F.col("_kept").isNotNull(), F.xxhash64(*[F.get("_w", place + i) for i in range(gram)])).alias("gram"),
+        (F.col("_piece") * piece_windows + place - reach).alias("at"),
+        F.array(*[F.get("_w", place + i) for i in range(-reach, gram + reach)]).alias("around"),
     )
-    # the low bits of a gram's hash give way to its place: the lowest value then names both
-    def placed_hash(words: Column, i: Column) -> Column:
-        grams = F.xxhash64(*[F.get(words, i + j) for j in range(gram)])
-        value = F.shiftleft(F.shiftright(grams, 10), 10).bitwiseOR(i.cast("bigint"))
-        return F.when(F.get(words, i + gram - 1).isNotNull(), value)
-
-    def lowest(grams: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.lit(PIECE_WORDS))
-        whole = lambda s: F.get(grams, s + reach - 1).isNotNull()
-        return F.array_distinct(
-            F.transform(F.filter(starts, whole), lambda s: F.array_min(F.slice(grams, s, F.lit(reach + 1))))
-        )
-
-    places = F.sequence(F.lit(reach), F.lit(reach + PIECE_WORDS + reach - 1))
-    kept = _bind(F.transform(places, lambda i: placed_hash(F.col("words"), i)), lowest)
-
-    def described(value: Column) -> Column:
-        place = value.bitwiseAND(F.lit(1023)).cast("int")
-        return F.struct(
-            F.shiftright(value, 10).alias("gram"),
-            (F.col("piece") * PIECE_WORDS + place - reach).alias("at"),
-            F.slice("words", place - reach + 1, F.lit(gram + 2 * reach)).alias("around"),
-        )
-
-    return pieces.select(key, F.inline(F.transform(kept, described)))
 
 
 def _reach_of(equal: Column) -> Column:
@@ -107,27 +112,34 @@ def _reach_of(equal: Column) -> Column:
 
 
 def shared_runs(documents: DataFrame, items: DataFrame, window: int) -> DataFrame:
-    """Runs of document words that hold whole windows of an item: (row, item_id, first, last).
+    """Runs of document words that hold whole windows of an item.
 
-    Both inputs have ``words``; documents have ``row``, items ``item_id``. The
-    items' fingerprints are broadcast up to ``BROADCAST_PRINTS`` rows; beyond
-    that both sides are shuffled by gram.
+    Returns the columns of ``documents`` but ``words``, with item_id, first and
+    last; one row of every document has none of these. The items' fingerprints
+    are broadcast up to ``BROADCAST_PRINTS`` rows; beyond that both sides are
+    shuffled by gram.
     """
     gram = min(GRAM_WORDS, window)
     reach = window - gram
-    prints = fingerprints(items, "item_id", window).select("gram", "item_id", F.col("around").alias("_item"))
-    prints = materialize(prints.distinct(), "benchmark-prints")
-    prints = broadcast_if_small(prints, BROADCAST_PRINTS)
+    keys = [c for c in documents.columns if c != "words"]
+    prints = fingerprints(items, window).where("gram is not null")
+    prints = materialize(
+        prints.select(F.col("gram").alias("_gram"), "item_id", F.col("around").alias("_item")).distinct(),
+        "benchmark-prints",
+    )
+    found = fingerprints(documents, window).join(
+        broadcast_if_small(prints, BROADCAST_PRINTS), F.col("gram") == F.col("_gram"), "left"
+    )
     same = F.zip_with("around", "_item", lambda a, b: F.coalesce(a == b, F.lit(False)))
     runs = (
-        fingerprints(documents, "row", window).join(prints, "gram")
-        .select("row", "item_id", "at", same.alias("_same"))
-        .where(F.forall(F.slice("_same", reach + 1, gram), lambda x: x))
+        found.where("gram is null or _gram is not null")
+        .select(*keys, "item_id", "gram", "at", same.alias("_same"))
         .withColumn("_left", _reach_of(F.reverse(F.slice("_same", 1, reach))) if reach else F.lit(0))
         .withColumn("_right", _reach_of(F.slice("_same", reach + gram + 1, reach)) if reach else F.lit(0))
     )
-    return runs.where(F.col("_left") + gram + F.col("_right") >= window).select(
-        "row", "item_id", (F.col("at") - F.col("_left")).alias("first"),
+    whole = F.forall(F.slice("_same", reach + 1, gram), lambda x: x) & (F.col("_left") + gram + F.col("_right") >= window)
+    return runs.where(F.col("gram").isNull() | whole).select(
+        *keys, "item_id", (F.col("at") - F.col("_left")).alias("first"),
         (F.col("at") + gram - 1 + F.col("_right")).alias("last"),
     )
 
@@ -151,59 +163,42 @@ def row_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
-def contaminated_rows(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Rows with any hit: (row, n_hit, items), ``items`` being the sorted ids as text.
+def mark_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """(doc_id, row, n_words, n_hit, items, contaminated) of every document.
 
-    ``row`` is ``row_key()`` of the document. An item without a word matches
-    nothing; an item without an id marks words but is not listed.
+    ``items`` are the sorted ids, as text, of the items found; ``row`` is
+    ``row_key()``. A null or empty text has no words and is clean. Repeated
+    rows each get the result. An item without a word matches nothing; an item
+    without an id marks words but is not listed; an empty benchmark leaves all
+    documents clean.
     """
-    texts = documents.select(row_key().alias("row"), word_hashes("text").alias("words"))
+    texts = documents.select("doc_id", row_key().alias("row"), word_hashes("text").alias("words"))
+    texts = texts.select("doc_id", "row", F.size("words").cast("long").alias("n_words"), "words")
     items = materialize(
         benchmark.select("item_id", word_hashes("text").alias("words")).where(F.size("words") > 0), "benchmark-words"
     )
     length = F.least(F.size("words"), F.lit(WINDOW_WORDS))
-    lengths = sorted(r[0] for r in items.select(length).distinct().collect())
-    runs = None
-    for window in lengths:
-        found = shared_runs(texts, items.where(length == window), window)
-        runs = found if runs is None else runs.unionAll(found)
-    if runs is None:
-        return documents.sparkSession.createDataFrame([], "row long, n_hit long, items array<string>")
-    return runs.groupBy("row").agg(
-        _covered(F.collect_set(F.struct("first", "last"))).alias("n_hit"),
+    lengths = {r[0] for r in items.select(length).distinct().collect()} | {WINDOW_WORDS}
+    runs = shared_runs(texts, items.where(length == WINDOW_WORDS), WINDOW_WORDS).withColumn("_counted", F.lit(True))
+    for window in sorted(lengths - {WINDOW_WORDS}):
+        short = shared_runs(texts, items.where(length == window), window).where("first is not null")
+        runs = runs.unionAll(short.withColumn("_counted", F.lit(False)))
+    marked = runs.groupBy("doc_id", "row", "n_words").agg(
+        _covered(F.collect_set(F.when(F.col("first").isNotNull(), F.struct("first", "last")))).alias("n_hit"),
         F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("items"),
+        F.count(F.when(F.col("_counted") & F.col("first").isNull(), 1)).cast("int").alias("_rows"),
     )
-
-
-def _is_contaminated(n_words: Column) -> Column:
-    return (F.col("n_hit") > 0) & (F.col("n_hit") * CLEAN_WORDS_PER_HIT >= n_words)
-
-
-def n_words(text: str = "text") -> Column:
-    """Number of words as in ``word_hashes``, without lower-casing."""
-    return F.coalesce(F.regexp_count(text, F.lit(_WORD)), F.lit(0)).cast("long")
-
-
-def mark_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """(doc_id, n_words, n_hit, items, contaminated) of every document.
-
-    A null or empty text has no words and is clean. Repeated rows are counted
-    once and each get the result; an empty benchmark leaves all clean.
-    """
-    rows = documents.select("doc_id", row_key().alias("row"), n_words().alias("n_words"))
-    return rows.join(contaminated_rows(documents, benchmark), "row", "left").select(
-        "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
-        F.coalesce("items", F.array().cast("array<string>")).alias("items"),
-        F.coalesce(_is_contaminated(F.col("n_words")), F.lit(False)).alias("contaminated"),
-    )
+    contaminated = (F.col("n_hit") > 0) & (F.col("n_hit") * CLEAN_WORDS_PER_HIT >= F.col("n_words"))
+    return marked.withColumn("contaminated", contaminated).withColumn(
+        "_rows", F.explode(F.array_repeat(F.lit(0), F.col("_rows")))
+    ).drop("_rows")
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that are not contaminated, with all their columns."""
-    hits = contaminated_rows(documents, benchmark).select(F.col("row").alias("_row"), "n_hit")
-    hits = broadcast_if_small(materialize(hits, "hits"))
-    hit = (F.col("_row") == row_key()) & _is_contaminated(n_words())
-    return documents.join(hits, hit, "left_anti")
+    hits = mark_contamination(documents, benchmark).where("contaminated").select(F.col("row").alias("_row")).distinct()
+    hits = broadcast_if_small(materialize(hits, "contaminated-rows"))
+    return documents.join(hits, F.col("_row") == row_key(), "left_anti")
 
 
 def run_benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:

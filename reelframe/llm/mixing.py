@@ -31,7 +31,7 @@ SEED = 17
 
 def n_words(text: str = "text") -> Column:
     """Words (runs of characters other than ASCII white space); null has none."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+    return F.size(F.array_remove(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), "")).cast("long")
 
 
 def source_targets(sizes: DataFrame) -> DataFrame:
