@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelframe.llm.tables import broadcast_if_small, corpus_table
+from reelframe.llm.tables import broadcast_if_small, corpus_table, row_key
 from reelframe.operators.materialize import materialize
 
 # Words of a window that counts as shared, and words of a fingerprinted gram.
@@ -158,11 +158,6 @@ def _covered(runs: Column) -> Column:
     )
 
 
-def row_key() -> Column:
-    """Key of a document row that also tells repeated ids with different texts apart."""
-    return F.xxhash64("doc_id", "text")
-
-
 def mark_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, row, n_words, n_hit, items, contaminated) of every document.
 
