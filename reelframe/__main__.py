@@ -15,6 +15,7 @@ import argparse
 import sys
 
 from reelframe.jobs import all_jobs
+from reelframe.sources.tables import FORMAT_SETTING
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -25,6 +26,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("job")
     run.add_argument("source_dir", help="folder with movies, ratings, tags, links, genre_quotas")
     run.add_argument("--output", help="write the result here as Parquet (replacing it)")
+    run.add_argument("--format", choices=["parquet", "csv"], default="parquet", help="format of the tables in source_dir")
     run.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     args = parser.parse_args(argv)
 
@@ -41,6 +43,7 @@ def main(argv: list[str] | None = None) -> int:
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"reelframe-{args.job}").getOrCreate()
+    spark.conf.set(FORMAT_SETTING, args.format)
     result = jobs[args.job](spark, args.source_dir)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)

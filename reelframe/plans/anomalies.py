@@ -108,7 +108,7 @@ def suspicious_titles(uniform: DataFrame, movies: DataFrame) -> DataFrame:
 
 
 def robust_user_outliers(
-    silver_epoch: DataFrame, threshold: float = Z_THRESHOLD, max_rounds: int = 100
+    silver_epoch: DataFrame, threshold: float = Z_THRESHOLD
 ) -> DataFrame:
     """Flag users against a baseline that excludes users flagged in earlier rounds.
 
@@ -139,14 +139,14 @@ def robust_user_outliers(
         row = dist.where(live_condition()).agg(
             F.sum("_users"),
             F.sum(F.col("_users") * x),
-            F.sum(F.col("_users") * x * x),
+            F.sum(F.col("_users").cast("decimal(38,0)") * x * x),
         ).first()
         return int(row[0] or 0), int(row[1] or 0), int(row[2] or 0)
 
     final_mean = final_sd = None
     try:
         n, s1, s2 = moments()
-        for _ in range(max_rounds):
+        while True:  # every round but the last flags a user
             if n < 2:
                 final_mean, final_sd = (s1 / n if n else None), None
                 break

@@ -1,12 +1,12 @@
 """Incremental upserts of rating batches into the silver ratings table.
 
-The target is kept as numbered versions (``v=000001``, ...), one per applied
-batch. Applying batch ``i`` reads the latest committed version before ``i``,
-merges the batch's valid rows into it (a row replaces the stored one only when
-it is newer, or equally new with a higher rating) and writes version ``i``.
-A version folder only counts once Spark has committed it, so a stop in the
-middle of a batch leaves the previous version in force, and the merge is
-idempotent, so replaying a batch changes nothing.
+Every batch writes the latest valid rating per user and movie among its own
+rows as a numbered part (``v=000001``, ...), with the names of the files it
+came from. Readers take the latest rating over all parts, so the order of
+batches does not matter and a repeated one changes nothing. Now and then the
+parts are merged into one (``c=...``), which later reads start from. A part only
+counts once Spark has committed it, so a stop in the middle of a batch leaves
+its files to the next run.
 """
 
 from __future__ import annotations
@@ -22,53 +22,68 @@ from reelframe.sources.tables import RawTables
 
 RATING_COLUMNS = ["userId", "movieId", "rating", "timestamp"]
 VERSION_PREFIX = "v="
+MERGED_PREFIX = "c="
+# Parts after which they are merged into one.
+MERGE_EVERY = 16
 
 
-def _version_name(batch_id: int) -> str:
-    return f"{VERSION_PREFIX}{batch_id:06d}"
+def _version_name(batch_id: int, prefix: str = VERSION_PREFIX) -> str:
+    return f"{prefix}{batch_id:06d}"
 
 
-def committed_versions(lake: Lake, table: str) -> list[int]:
-    """Batch ids whose merged version of ``table`` is completely written."""
+def committed_versions(lake: Lake, table: str, prefix: str = VERSION_PREFIX) -> list[int]:
+    """Numbers of the completely written parts of ``table``."""
     out = []
     for child in lake.children(table):
-        if child.startswith(VERSION_PREFIX) and lake.committed(f"{table}/{child}"):
-            out.append(int(child[len(VERSION_PREFIX):]))
+        if child.startswith(prefix) and lake.committed(f"{table}/{child}"):
+            out.append(int(child[len(prefix):]))
     return sorted(out)
 
 
-def read_current(lake: Lake, table: str, before: int | None = None) -> DataFrame | None:
-    """Latest committed version (optionally the latest before batch ``before``)."""
-    versions = [
-        v for v in committed_versions(lake, table) if before is None or v < before
-    ]
-    if not versions:
+def read_current(lake: Lake, table: str) -> DataFrame | None:
+    """The latest rating of every pair over all committed parts; None before the first."""
+    merged = committed_versions(lake, table, MERGED_PREFIX)
+    upto = merged[-1] if merged else 0
+    parts = [lake.read(f"{table}/{_version_name(upto, MERGED_PREFIX)}")] if merged else []
+    parts += [lake.read(f"{table}/{_version_name(v)}") for v in committed_versions(lake, table) if v > upto]
+    if not parts:
         return None
-    return lake.read(f"{table}/{_version_name(versions[-1])}")
+    rows = parts[0].select(*RATING_COLUMNS)
+    for part in parts[1:]:
+        rows = rows.unionAll(part.select(*RATING_COLUMNS))
+    return latest_rating_per_pair(rows)
 
 
 def merge_ratings_batch(lake: Lake, table: str, batch: DataFrame, batch_id: int) -> bool:
-    """Upsert the valid rows of ``batch`` as version ``batch_id`` of ``table``.
+    """Upsert the valid rows of ``batch`` as part ``batch_id`` of ``table``.
 
-    Returns False when that version is already committed (nothing to do).
-    Times are stored as epoch seconds.
+    Returns False when that part is already committed (nothing to do). Times
+    are stored as epoch seconds.
     """
     if batch_id in committed_versions(lake, table):
         return False
     updates = batch.where(is_valid_rating_row()).select(*RATING_COLUMNS)
-    current = read_current(lake, table, before=batch_id)
-    merged = updates if current is None else current.select(*RATING_COLUMNS).unionByName(updates)
-    lake.write(latest_rating_per_pair(merged), f"{table}/{_version_name(batch_id)}")
+    lake.write(latest_rating_per_pair(updates), f"{table}/{_version_name(batch_id)}")
+    merged = committed_versions(lake, table, MERGED_PREFIX)
+    if batch_id - (merged[-1] if merged else 0) >= MERGE_EVERY:
+        lake.write(read_current(lake, table), f"{table}/{_version_name(batch_id, MERGED_PREFIX)}")
     return True
 
 
+def applied_files(lake: Lake, table: str) -> set[str]:
+    """Files whose rows are in a committed part of ``table``."""
+    names = [f"{table}_files/{_version_name(v)}" for v in committed_versions(lake, table)]
+    lists = [lake.read(n) for n in names if lake.committed(n)]
+    return {row["file"] for files in lists for row in files.collect()}
+
+
 def file_order_batches(ratings: DataFrame, batches: int) -> list[DataFrame]:
     """Cut one table into ``batches`` consecutive slices in scan order.
 
     Rows are numbered in scan order and cut at approximate quantiles of that
     number (``batches - 1`` values come back to the driver). Each slice
-    re-reads the table, so this is for splitting a single file; a table of
-    many files is cut by file instead (``file_batches``).
+    re-reads the table, so this is for replaying a table as small batches; the
+    job itself applies whole files.
     """
     numbered = ratings.withColumn("_row", F.monotonically_increasing_id())
     probs = [i / batches for i in range(1, batches)]
@@ -85,33 +100,27 @@ def file_order_batches(ratings: DataFrame, batches: int) -> list[DataFrame]:
     return slices
 
 
-def file_batches(raw: RawTables, name: str, batches: int) -> list[DataFrame]:
-    """Cut table ``name`` into at most ``batches`` groups of consecutive files.
-
-    Each batch reads only its own files, as batches that arrive as files
-    would be read. A table stored as a single file is cut by rows instead.
-    """
-    files = Lake(raw.spark, raw.source_dir).data_files(raw.path(name))
-    if len(files) <= 1:
-        return file_order_batches(raw.read(name), batches)
-    groups = min(batches, len(files))
-    size = -(-len(files) // groups)
-    reader = raw.spark.read.schema(raw.read(name).schema).format(raw.fmt)
-    return [reader.load(files[i : i + size]) for i in range(0, len(files), size)]
-
-
 def incremental_ratings_merge(
     spark: SparkSession, source_dir: str, lake: Lake, batches: int = 4
 ) -> DataFrame:
-    """Apply the raw ratings as successive upserts; return the target.
+    """Apply all rating files not applied yet, in up to ``batches`` upserts of
+    consecutive files; return the target.
 
-    Batch ids run from 1; batches whose version is already committed are
-    skipped, so a rerun after a stop resumes where it left off.
+    Files are told apart by path and are taken not to change once written. A
+    rerun after a stop applies what is missing, and files that arrive later
+    join the target on the next run.
     """
     table = "silver/ratings_merged"
     raw = RawTables(spark, source_dir)
-    for batch_id, batch in enumerate(file_batches(raw, "ratings", batches), start=1):
-        merge_ratings_batch(lake, table, batch, batch_id)
+    done = applied_files(lake, table)
+    files = [f for f in Lake(spark, raw.source_dir).data_files(raw.path("ratings")) if f not in done]
+    size = max(-(-len(files) // batches), 1)
+    number = max(committed_versions(lake, table), default=0)
+    for i in range(0, len(files), size):
+        number += 1
+        batch = files[i : i + size]
+        lake.write(spark.createDataFrame([(f,) for f in batch], "file string"), f"{table}_files/{_version_name(number)}")
+        merge_ratings_batch(lake, table, raw.read("ratings", batch), number)
     current = read_current(lake, table)
     if current is None:
         return as_timestamps(spark.createDataFrame([], "userId long, movieId long, rating float, timestamp long"))
@@ -119,5 +128,5 @@ def incremental_ratings_merge(
 
 
 def run_incremental_ratings_merge(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Upsert the ratings in up to four file-order batches into silver; return it."""
+    """Upsert the rating files that are not in silver yet, in up to four batches; return it."""
     return incremental_ratings_merge(spark, source_dir, lake_for(spark, source_dir))

@@ -167,59 +167,36 @@ def user_recommendations(silver_epoch: DataFrame, movies: DataFrame, n: int = 10
 
 
 def taste_clusters(
-    silver_epoch: DataFrame,
-    bridge: DataFrame,
-    k: int = 8,
-    features: int = 20,
-    seed: int = 7,
+    silver_epoch: DataFrame, bridge: DataFrame, k: int = 8, max_iterations: int = 20, seed: int = 7
 ) -> DataFrame:
-    """Cluster users by the share of their ratings in each of the top genres.
+    """Cluster users by the share of their ratings in each genre.
 
-    The feature space is the ``features`` most-rated genre tokens (a bounded
-    list); each user is a vector of shares, clustered with Spark ML k-means.
+    Every user with a rating is a vector of shares over all genre tokens, zeros
+    for a user whose movies have no genre. Spark ML k-means forms at most ``k``
+    clusters in at most ``max_iterations`` rounds.
     """
     from pyspark.ml.clustering import KMeans
-    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.functions import array_to_vector
 
     from reelframe.plans.marts import user_genre_profile
 
-    profile = user_genre_profile(silver_epoch, bridge)
-    # the feature genres, from per-movie counts (a movie-grain join)
-    per_movie = silver_epoch.groupBy("movieId").agg(F.count(F.lit(1)).alias("_n"))
-    top = [
-        row["genre"]
-        for row in per_movie.join(bridge.select("movieId", "genre"), "movieId")
-        .groupBy("genre")
-        .agg(F.sum("_n").alias("_n"))
-        .orderBy(F.desc("_n"), F.asc("genre"))
-        .limit(features)
-        .collect()
-    ]
-    if not top:
-        return silver_epoch.select("userId", F.lit(0).alias("cluster")).limit(0)
-    columns = [f"g{i}" for i in range(len(top))]
-    # one row per rating user; genres outside the top list contribute nothing
-    wide = (
-        profile.withColumn("_share", F.when(F.col("genre").isin(top), F.col("share")))
-        .groupBy("userId")
-        .pivot("genre", top)
-        .agg(F.first("_share"))
-        .toDF("userId", *columns)
-        .na.fill(0.0, columns)
+    shares = user_genre_profile(silver_epoch, bridge).groupBy("userId").agg(
+        F.map_from_entries(F.collect_list(F.struct("genre", "share"))).alias("_shares")
     )
+    genres = bridge.agg(F.array_sort(F.collect_set("genre")).alias("_genres"))
+    share_of = lambda genre: F.coalesce(F.try_element_at("_shares", genre), F.lit(0.0)).cast("double")
+    # one more element, the same for all, keeps vectors valid without any genre
+    profile = F.concat(F.array(F.lit(0.0)), F.transform("_genres", share_of))
     # k-means reads the vectors once per iteration: materialise them once
     vectors = materialize(
-        VectorAssembler(inputCols=columns, outputCol="features")
-        .transform(wide)
-        .select("userId", "features"),
+        silver_epoch.select("userId").distinct().join(shares, "userId", "left").crossJoin(F.broadcast(genres))
+        .select("userId", array_to_vector(profile).alias("features")),
         "taste-vectors",
     )
-    # k-means needs at least as many distinct profiles as clusters
-    distinct = vectors.select("features").distinct().count()
-    if distinct == 0:
-        return vectors.select("userId", F.lit(0).alias("cluster")).limit(0)
+    if vectors.isEmpty():
+        return vectors.select("userId", F.lit(0).alias("cluster"))
     model = KMeans(
-        k=min(k, distinct), seed=seed, maxIter=20, featuresCol="features", predictionCol="cluster"
+        k=k, seed=seed, maxIter=max_iterations, featuresCol="features", predictionCol="cluster"
     ).fit(vectors)
     return model.transform(vectors).select("userId", F.col("cluster").cast("int"))
 

@@ -24,7 +24,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Version of the table and checkpoint layout under the shared folder. A new
 # layout starts from fresh folders instead of resuming state written by an
 # incompatible one; restarts within a layout resume as usual.
-LAKE_LAYOUT = "v1"
+LAKE_LAYOUT = "v2"
 
 
 def shared_dir(spark: SparkSession) -> str | None:

@@ -12,31 +12,38 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelframe.sources.schemas import SCHEMAS
 
+FORMAT_SETTING = "spark.reelframe.format"
+
 
 class RawTables:
     """Lazy readers for the raw tables under ``source_dir``.
 
-    ``fmt`` is ``"parquet"`` or ``"csv"``. CSV is read with ``"`` as both
+    ``fmt`` is ``"parquet"`` or ``"csv"``; it defaults to the session setting
+    ``spark.reelframe.format``, else Parquet. CSV is read with ``"`` as both
     quote and escape character, so doubled quotes inside a quoted title
     survive, and without trimming, so trailing spaces are kept. ``mode`` is
     the CSV reader's handling of malformed rows: ``PERMISSIVE`` (default; a
     malformed cell becomes null and the row is kept for validation to
-    quarantine), ``DROPMALFORMED`` or ``FAILFAST``.
+    quarantine), ``DROPMALFORMED`` or ``FAILFAST``. ``multi_line`` allows line
+    breaks inside quoted cells, at the cost of reading each file in one task.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         source_dir: str,
-        fmt: str = "parquet",
+        fmt: str | None = None,
         mode: str = "PERMISSIVE",
+        multi_line: bool = False,
     ):
+        fmt = fmt or spark.conf.get(FORMAT_SETTING, "parquet")
         if fmt not in ("parquet", "csv"):
             raise ValueError(f"unsupported format {fmt!r}")
         self.spark = spark
         self.source_dir = source_dir.rstrip("/")
         self.fmt = fmt
         self.mode = mode
+        self.multi_line = multi_line
 
     def path(self, name: str) -> str:
         return f"{self.source_dir}/{name}.{self.fmt}"
@@ -50,15 +57,15 @@ class RawTables:
                 escape='"',
                 ignoreLeadingWhiteSpace=False,
                 ignoreTrailingWhiteSpace=False,
-                multiLine=True,
+                multiLine=self.multi_line,
                 mode=self.mode,
             )
         return reader
 
-    def read(self, name: str) -> DataFrame:
-        """Read a table with its declared schema (no inference)."""
+    def read(self, name: str, files: list[str] | None = None) -> DataFrame:
+        """Read a table, or some of its files, with its declared schema (no inference)."""
         reader = self._reader().schema(SCHEMAS[name])
-        return reader.format(self.fmt).load(self.path(name))
+        return reader.format(self.fmt).load(files or self.path(name))
 
     def read_inferred(self, name: str) -> DataFrame:
         """Read a table taking column names and types from the file itself."""

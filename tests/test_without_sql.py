@@ -6,6 +6,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import duckdb
 import pandas as pd
 import pytest
 
@@ -18,6 +19,12 @@ from .conftest import data_dir, duck_over
 DATASETS = ["sf0.001", "odd"]
 
 
+def silver_pdf_of(ratings_folder: str) -> pd.DataFrame:
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW ratings AS SELECT * FROM read_parquet('{ratings_folder}/*.parquet')")
+    return con.execute(SILVER_RATINGS_EPOCH_SQL).df()
+
+
 def silver_pdf(source: str) -> pd.DataFrame:
     return duck_over(source).execute(SILVER_RATINGS_EPOCH_SQL).df()
 
@@ -153,7 +160,7 @@ def test_taste_clusters_cover_every_rater_once(spark):
     out = models.run_taste_clusters(spark, source).toPandas()
     users = silver_pdf(source).userId.nunique()
     assert len(out) == out.userId.nunique()
-    assert out.userId.nunique() <= users and len(out) > 0.9 * users
+    assert len(out) == users
     assert out.cluster.between(0, 7).all() and out.cluster.nunique() > 1
 
 
@@ -194,28 +201,51 @@ def test_sessions_brute_force(spark, make_source):
                    (2, 5, 5, 1, 1), (2, 9000, 9000, 1, 1)]
 
 
-def test_incremental_merge_by_files(spark, tmp_path):
-    from reelframe.sources.tables import RawTables
-
+def test_incremental_merge_takes_up_later_files(spark, tmp_path):
     source = data_dir("odd")
-    folder = tmp_path / "src"
-    raw = RawTables(spark, source)
-    ordered = raw.ratings.toPandas()
-    import pyarrow as pa
-    import pyarrow.parquet as pq
-
-    (folder / "ratings.parquet").mkdir(parents=True)
-    schema = pa.schema([("userId", pa.int64()), ("movieId", pa.int64()), ("rating", pa.float32()), ("timestamp", pa.int64())])
-    for i, part in enumerate(np.array_split(ordered, 5)):
-        pq.write_table(pa.Table.from_pandas(part, schema=schema, preserve_index=False),
-                       str(folder / "ratings.parquet" / f"part-{i}.parquet"))
-    batches = incremental.file_batches(RawTables(spark, str(folder)), "ratings", 3)
-    assert len(batches) == 3 and sum(b.count() for b in batches) == len(ordered)
+    ratings = Layers.of(spark, source).raw.ratings
+    folder = tmp_path / "delivery"
+    target = str(folder / "ratings.parquet")
     lake = Lake(spark, str(tmp_path / "lake"))
-    got = incremental.incremental_ratings_merge(spark, str(folder), lake).toPandas()
-    expected = silver_pdf(source)
-    assert len(got) == len(expected)
-    # a rerun finds every batch committed and returns the same table
-    again = incremental.incremental_ratings_merge(spark, str(folder), lake).toPandas()
-    assert len(again) == len(expected)
-    assert incremental.committed_versions(lake, "silver/ratings_merged") == [1, 2, 3]
+    columns = ["userId", "movieId", "rating", "timestamp"]
+
+    def merged_equals_silver():
+        got = incremental.incremental_ratings_merge(spark, str(folder), lake, batches=3)
+        assert "timestamp" in got.columns
+        current = incremental.read_current(lake, "silver/ratings_merged").toPandas()
+        expected = silver_pdf_of(target)
+        a, b = (x[columns].sort_values(columns[:2]).reset_index(drop=True) for x in (current, expected))
+        assert a.equals(b)
+
+    parts = ratings.randomSplit([0.5, 0.3, 0.2], seed=1)
+    parts[0].repartition(4).write.parquet(target)
+    merged_equals_silver()
+    versions = incremental.committed_versions(lake, "silver/ratings_merged")
+    merged_equals_silver()  # nothing new: nothing applied
+    assert incremental.committed_versions(lake, "silver/ratings_merged") == versions
+    for part in parts[1:]:
+        part.repartition(2).write.mode("append").parquet(target)
+        merged_equals_silver()
+    assert len(incremental.committed_versions(lake, "silver/ratings_merged")) > len(versions)
+
+
+def test_parts_are_merged_now_and_then(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(incremental, "MERGE_EVERY", 2)
+    lake = Lake(spark, str(tmp_path / "lake"))
+    schema = "userId long, movieId long, rating float, timestamp long"
+    for i in range(1, 6):
+        batch = spark.createDataFrame([(1, 1, 0.5 * i, i), (i, 2, 4.0, 9)], schema)
+        incremental.merge_ratings_batch(lake, "t", batch, i)
+    assert incremental.committed_versions(lake, "t", incremental.MERGED_PREFIX) == [2, 4]
+    rows = {tuple(r) for r in incremental.read_current(lake, "t").select("userId", "movieId", "rating").collect()}
+    assert rows == {(1, 1, 2.5)} | {(i, 2, 4.0) for i in range(1, 6)}
+
+
+def test_taste_clusters_use_every_genre_and_user(spark):
+    # made-up ratings: 25 genres, one film each, and a film without a genre
+    ratings = [(u, u % 25, 4.0, u) for u in range(75)] + [(99, 100, 4.0, 1)]
+    silver = spark.createDataFrame(ratings, "userId long, movieId long, rating float, timestamp long")
+    bridge = spark.createDataFrame([(m, f"genre {m}") for m in range(25)], "movieId long, genre string")
+    out = models.taste_clusters(silver, bridge, k=5).toPandas()
+    assert sorted(out["userId"]) == sorted({r[0] for r in ratings})
+    assert out.groupby(out["userId"] % 25)["cluster"].nunique().drop(99 % 25).eq(1).all()
