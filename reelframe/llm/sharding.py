@@ -19,6 +19,8 @@ from reelframe.operators.materialize import materialize
 # Number of virtual slots. It bounds the slot map (rows on the driver, broadcast size).
 SLOTS = 8192
 SHARDS = 24
+# Difference between shards, as a share of their mean, that is not worth moving slots for.
+MAX_GAP = 0.02
 # Bytes that each record costs besides its text.
 RECORD_BYTES = 8
 
@@ -50,8 +52,9 @@ def plan_slots(slot_bytes: dict[int, int], shards: int) -> SlotMap:
 def rebalance(current: SlotMap, slot_bytes: dict[int, int], shards: int) -> SlotMap:
     """Edit a slot map for new sizes or a larger number of shards.
 
-    Slots leave the fullest shard for the emptiest one as long as the move
-    narrows the gap between the two; all other slots stay where they are.
+    Slots leave the fullest shard for the emptiest one until the two differ by
+    at most ``MAX_GAP`` of a shard, or no move brings them closer; all other
+    slots stay where they are.
     """
     members: dict[int, list[int]] = {s: [] for s in range(shards)}
     for slot, shard in current.items():
@@ -62,7 +65,7 @@ def rebalance(current: SlotMap, slot_bytes: dict[int, int], shards: int) -> Slot
         full, empty = max(load, key=load.get), min(load, key=load.get)
         gap = load[full] - load[empty]
         movable = [x for x in members[full] if 0 < slot_bytes.get(x, 0) < gap]
-        if not movable:
+        if not movable or gap <= MAX_GAP * sum(load.values()) / shards:
             return edited
         slot = min(movable, key=lambda x: (abs(2 * slot_bytes[x] - gap), x))
         members[full].remove(slot)
