@@ -12,6 +12,7 @@ from its most toxic word and from how many words are toxic.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import product
@@ -37,6 +38,7 @@ MIN_TOXIC_TEXTS = 3
 MIN_LIFT = 8.0
 # One document in this many, by a checksum of its id, is never trained on.
 FOLDS = 5
+PUNCTUATION = ".,;:!?\"'()"
 
 _SYMBOLS = 32
 _OTHER = 31
@@ -194,12 +196,13 @@ def fit_toxicity(texts: list[str], toxic: np.ndarray) -> ToxicityModel:
     if share in (0.0, 1.0):
         blank.blend[0] = 20 * share - 10
         return blank
-    names, where = np.unique(
-        np.array([w for t in texts for w in {x.lower() for x in t.split()}], object).astype(str), return_inverse=True
-    )
-    document = np.repeat(np.arange(len(texts)), [len({x.lower() for x in t.split()}) for t in texts])
-    bad = np.bincount(where, toxic[document], len(names))
-    good = np.bincount(where, 1 - toxic[document], len(names))
+    seen: tuple[Counter, Counter] = (Counter(), Counter())
+    for text, is_toxic in zip(texts, toxic):
+        seen[is_toxic].update({w.lower().strip(PUNCTUATION) for w in (text or "").split()} - {""})
+    names = sorted(seen[0].keys() | seen[1].keys())
+    if not names:
+        return blank
+    good, bad = (np.array([count[w] for w in names], float) for count in seen)
     # a toxic document also has harmless words: positives are words of several toxic
     # documents that clean ones hardly use, all other words of clean documents negatives
     lift = (bad / toxic.sum()) / (good / (1 - toxic).sum() + 1 / len(texts))
@@ -212,7 +215,7 @@ def fit_toxicity(texts: list[str], toxic: np.ndarray) -> ToxicityModel:
     negative = np.setdiff1d(negative, positive)
     negative = random.permutation(negative)[:TRAINING_WORDS]
     chosen = np.concatenate([positive, negative])
-    lines = next(texts_in(pa.array(names[chosen].tolist()), 1 << 30))
+    lines = next(texts_in(pa.array([names[i] for i in chosen]), 1 << 30))
     codes = word_codes(lines)
     first = np.searchsorted(codes.text, np.arange(len(chosen)))
     usable = np.flatnonzero((np.bincount(codes.text, minlength=len(chosen)) == 1))
