@@ -24,6 +24,9 @@ from reelframe.llm.textcodes import Texts, Words, mixed, range_hash, texts_in, w
 BUCKETS = 1 << 14
 # At most this many trusted documents (those with the lowest id hashes) estimate the target.
 TRUSTED_ROWS = 20_000
+# N-grams that the corpus adds to the trusted counts, spread as it spreads its own:
+# what few trusted documents happen to lack then counts little against a text.
+PRIOR_NGRAMS = 200_000
 # Mean log ratio per n-gram below which a document is rejected.
 MIN_RATIO = -0.055
 # Surface rules: fewest words, and largest share of words in repeated triples.
@@ -134,16 +137,15 @@ def _log_ratios(words: Words, n: int, counts: np.ndarray) -> np.ndarray:
 
     A text's own n-grams are left out of the corpus counts: in a small corpus
     they would make every text look more like the corpus than like the target.
+    Without trusted documents every text scores 0.
     """
     trusted, raw = counts
-    if not trusted.any():  # nothing is trusted: no preference
-        return np.zeros(n)
     text, bucket = _ngram_buckets(words)
     pairs, own = np.unique(text * BUCKETS + bucket, return_counts=True)
     text, bucket = pairs // BUCKETS, pairs % BUCKETS
-    rest = np.maximum(raw[bucket] - own, 0)
-    level = np.log((raw.sum() + BUCKETS) / (trusted.sum() + BUCKETS))
-    score = own * (np.log((trusted[bucket] + 1) / (rest + 1)) + level)
+    rest = (np.maximum(raw[bucket] - own, 0) + 1) / (raw.sum() + BUCKETS)
+    target = (trusted[bucket] + PRIOR_NGRAMS * rest) / (trusted.sum() + PRIOR_NGRAMS)
+    score = own * np.log(target / rest)
     return np.bincount(text, score, n) / np.maximum(np.bincount(text, own, n), 1)
 
 

@@ -145,6 +145,19 @@ def test_quality_measures_equal_brute_force(spark, documents, nothing):
     assert quality.score_quality(nothing, counts).count() == 0
 
 
+def test_quality_ratio_with_few_or_no_trusted_texts(spark):
+    sound = [(i, prose(120)) for i in range(40)]
+    poor = [(100 + i, " ".join(RANDOM.choice("zqxwk") * 3 + str(RANDOM.randint(0, 9)) for _ in range(120))) for i in range(20)]
+    texts = spark.createDataFrame(sound + poor, "doc_id long, text string")
+    ratios = lambda trusted: {
+        r.doc_id: r.ratio for r in quality.score_quality(
+            texts, quality.count_corpus(texts, spark.createDataFrame(trusted, "doc_id long"))).collect()}
+    assert max(map(abs, ratios([]).values())) < 1e-9
+    few = ratios([(i,) for i in range(5)])
+    assert all(few[i] >= quality.MIN_RATIO for i, _ in sound)
+    assert max(few[i] for i, _ in poor) < min(few[i] for i, _ in sound)
+
+
 def test_mix_reaches_targets_and_repeats(documents, nothing):
     rows = mixing.mix_sources(documents).collect()
     assert len(rows) == len(ROWS)
