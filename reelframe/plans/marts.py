@@ -83,29 +83,27 @@ def user_genre_profile(silver_ratings: DataFrame, bridge: DataFrame) -> DataFram
     """Per (user, genre): rating count, mean rating and share of the user's ratings.
 
     The share's denominator counts the user's ratings of movies that have at
-    least one genre token. Ratings meet the bridge on the skewed movie key,
-    so the join is salted by user: a movie with a tenth of all ratings is
-    spread over many tasks.
+    least one genre token. Each rating meets its movie's whole token list once,
+    in a join salted by user, so that a movie with a tenth of all ratings is
+    spread over many tasks. A null token per list counts the ratings themselves.
     """
-    tokens = bridge.select("movieId", "genre")
+    tokens = bridge.groupBy("movieId").agg(F.collect_list("genre").alias("_genres"))
+    tokens = tokens.where(F.size("_genres") > 0).withColumn(
+        "_genres", F.array_append("_genres", F.lit(None).cast("string"))
+    )
     facts = salted_join(
         silver_ratings.select("userId", "movieId", "rating"), tokens, "movieId", ["userId"]
     )
-    per_genre = facts.groupBy("userId", "genre").agg(
-        F.count(F.lit(1)).alias("rating_count"), F.avg("rating").alias("avg_rating")
-    )
-    with_genre = tokens.select("movieId").distinct()
-    per_user = (
-        silver_ratings.join(with_genre, "movieId", "left_semi")
-        .groupBy("userId")
-        .agg(F.count(F.lit(1)).alias("_rated"))
+    counts = (
+        facts.select("userId", "rating", F.explode("_genres").alias("genre"))
+        .groupBy("userId", "genre")
+        .agg(F.count(F.lit(1)).alias("rating_count"), F.avg("rating").alias("avg_rating"))
     )
-    return per_genre.join(per_user, "userId").select(
-        "userId",
-        "genre",
-        "rating_count",
-        "avg_rating",
-        (F.col("rating_count") / F.col("_rated")).alias("share"),
+    rated = F.max(F.when(F.col("genre").isNull(), F.col("rating_count"))).over(Window.partitionBy("userId"))
+    return (
+        counts.withColumn("share", F.col("rating_count") / rated)
+        .where(F.col("genre").isNotNull())
+        .select("userId", "genre", "rating_count", "avg_rating", "share")
     )
 
 

@@ -36,8 +36,9 @@ class BiasModel:
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add ``prediction`` for (userId, movieId) pairs known to the model."""
         raw = F.col("_mu") + F.col("b_u") + F.col("b_i")
-        # both keys are skewed (bulk accounts, blockbusters): salt each join
-        with_user = salted_join(pairs, self.user_bias, "userId", ["movieId"])
+        # only movies are hot enough to salt; the user table may be as large as
+        # the pairs, so repeating it per salt would cost more than it spreads
+        with_user = pairs.join(self.user_bias, "userId")
         with_both = salted_join(with_user, self.movie_bias, "movieId", ["userId"])
         return (
             attach_row(with_both, self.mean)
@@ -83,7 +84,7 @@ def fit_bias_model(
     user_bias = user_pass(movie_bias)
     for _ in range(sweeps - 1):
         movie_bias = movie_pass(
-            F.col("_res") - F.col("b_u"), salted_join(centred, user_bias, "userId", ["movieId"])
+            F.col("_res") - F.col("b_u"), centred.join(user_bias, "userId")
         )
         user_bias = user_pass(movie_bias)
     return BiasModel(mean=mean, user_bias=user_bias, movie_bias=movie_bias)
@@ -195,8 +196,9 @@ def taste_clusters(
     )
     if vectors.isEmpty():
         return vectors.select("userId", F.lit(0).alias("cluster"))
+    # the block solver fails on fewer distinct users than clusters
     model = KMeans(
-        k=k, seed=seed, maxIter=max_iterations, featuresCol="features", predictionCol="cluster"
+        k=k, seed=seed, maxIter=max_iterations, solver="row", featuresCol="features", predictionCol="cluster"
     ).fit(vectors)
     return model.transform(vectors).select("userId", F.col("cluster").cast("int"))
 

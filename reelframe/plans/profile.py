@@ -59,80 +59,91 @@ def genre_list(bridge: DataFrame) -> DataFrame:
     return bridge.select("genre").distinct().orderBy("genre")
 
 
-def _repeats(df: DataFrame) -> F.Column:
-    """Aggregate over ``df`` grouped by all columns: copies beyond the first."""
-    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n")).agg(
-        F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("failing_rows")
+def _event_checks(
+    table: str, grouped: DataFrame, sums: dict[str, F.Column], orphans: F.Column, movies: DataFrame
+) -> DataFrame:
+    """Failing rows of an event table's checks, from its rows grouped by value.
+
+    ``sums`` has the failing rows of each check in a group, and ``orphans``
+    those that fail if the group's movie is not in the catalog. They are summed
+    per movie first, so the join to the catalog ids is movie-grain whatever the
+    skew of the events.
+    """
+    ids = movies.select(F.col("movieId").alias("_id")).where("_id is not null").distinct()
+    columns = {**sums, "orphan_movie": orphans}
+    per_movie = grouped.groupBy("movieId").agg(*[F.sum(c).alias(name) for name, c in columns.items()])
+    failing = {name: F.col(name) for name in sums}
+    failing["orphan_movie"] = F.when(F.col("_id").isNull(), F.col("orphan_movie"))
+    totals = per_movie.join(ids, F.col("movieId") == F.col("_id"), "left").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(name) for name, c in failing.items()]
     )
+    return _as_checks(table, totals)
 
 
-def data_quality_report(layers: Layers) -> DataFrame:
-    """Rows failing each of the thirteen data-quality checks of the raw tables."""
-    raw = layers.raw
-    ratings, tags, movies, links = raw.ratings, raw.tags, raw.movies, raw.links
-    movie_ids = movies.select("movieId").where(F.col("movieId").isNotNull()).distinct()
+def _as_checks(table: str, totals: DataFrame) -> DataFrame:
+    """One row per column of the one-row ``totals``: table, check, failing rows."""
+    checks = [
+        F.struct(F.lit(name).alias("check"), F.col(name).cast("long").alias("failing_rows"))
+        for name in totals.columns
+    ]
+    return totals.select(F.lit(table).alias("table_name"), F.inline(F.array(*checks)))
+
+
+def _rating_checks(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     any_null = (
         F.col("userId").isNull() | F.col("movieId").isNull()
         | F.col("rating").isNull() | F.col("timestamp").isNull()
     )
+    valid = ~any_null & is_half_star("rating")
+    rows = F.col("_n")
+    values = ratings.groupBy("userId", "movieId", "rating", "timestamp").agg(F.count(F.lit(1)).alias("_n"))
+    moments = values.groupBy("userId", "movieId", "timestamp").agg(
+        F.sum(F.when(any_null, rows)).alias("_null"),
+        F.sum(F.when(~any_null & ~is_half_star("rating"), rows)).alias("_off"),
+        F.sum(rows - 1).alias("_repeats"),
+        F.sum(F.when(valid, rows)).alias("_valid"),
+        (F.count_if(valid) >= 2).cast("long").alias("_conflict"),
+    )
+    sums = {
+        "null_field": F.col("_null"), "off_scale": F.col("_off"), "exact_repeat": F.col("_repeats"),
+        "same_time_conflict": F.col("_conflict"),
+    }
+    return _event_checks("ratings", moments, sums, F.col("_valid"), movies)
+
+
+def _tag_checks(tags: DataFrame, movies: DataFrame) -> DataFrame:
+    rows = F.col("_n")
+    values = tags.groupBy(*tags.columns).agg(F.count(F.lit(1)).alias("_n"))
+    sums = {
+        "null_tag": F.when(F.col("tag").isNull(), rows),
+        "blank_tag": F.when(F.col("tag").isNotNull() & is_blank("tag"), rows),
+        "exact_repeat": rows - 1,
+    }
+    return _event_checks("tags", values, sums, rows, movies)
+
+
+def data_quality_report(layers: Layers) -> DataFrame:
+    """Rows failing each of the thirteen data-quality checks of the raw tables.
 
-    def check(table: str, name: str, counted: DataFrame) -> DataFrame:
-        return counted.select(
-            F.lit(table).alias("table_name"),
-            F.lit(name).alias("check"),
-            F.col("failing_rows").cast("long"),
-        )
-
-    def count_where(df: DataFrame, cond: F.Column) -> DataFrame:
-        return df.agg(F.count_if(cond).alias("failing_rows"))
-
-    valid = layers.valid_ratings
-    conflicts = (
-        valid.groupBy("userId", "movieId", "timestamp")
-        .agg(F.countDistinct("rating").alias("_r"))
-        .agg(F.count_if(F.col("_r") >= 2).alias("failing_rows"))
+    Each table is read once for its own checks: ratings and tags are grouped by
+    value, then summed up.
+    """
+    raw = layers.raw
+    titles = layers.movies_with_year.agg(
+        F.count_if(F.col("title").isNull()).alias("null_title"),
+        F.count_if(F.col("release_year").isNull()).alias("no_year"),
+        F.count_if(F.col("genres").isNull() | (F.col("genres") == NO_GENRES)).alias("no_genres"),
     )
-    # orphans: rows are counted per movie first, so the anti-join against the
-    # catalog ids is movie-grain whatever the skew of the event tables
-    def orphans(events: DataFrame) -> DataFrame:
-        per_movie = events.groupBy("movieId").agg(F.count(F.lit(1)).alias("_n"))
-        return per_movie.join(movie_ids, "movieId", "left_anti").agg(
-            F.coalesce(F.sum("_n"), F.lit(0)).alias("failing_rows")
-        )
-
-    rating_orphans = orphans(valid)
-    tag_orphans = orphans(tags)
     shared_imdb = (
-        links.where(F.col("imdbId").isNotNull())
-        .groupBy("imdbId")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .agg(F.coalesce(F.sum(F.when(F.col("_n") > 1, F.col("_n"))), F.lit(0)).alias("failing_rows"))
+        raw.links.where(F.col("imdbId").isNotNull()).groupBy("imdbId").agg(F.count(F.lit(1)).alias("_n"))
+        .agg(F.coalesce(F.sum(F.when(F.col("_n") > 1, F.col("_n"))), F.lit(0)).alias("shared_imdb"))
+    )
+    return (
+        _rating_checks(raw.ratings, raw.movies)
+        .unionByName(_tag_checks(raw.tags, raw.movies))
+        .unionByName(_as_checks("movies", titles))
+        .unionByName(_as_checks("links", shared_imdb))
     )
-    parts = [
-        check("ratings", "null_field", count_where(ratings, any_null)),
-        check("ratings", "off_scale", count_where(ratings, ~any_null & ~is_half_star("rating"))),
-        check("ratings", "exact_repeat", _repeats(ratings)),
-        check("ratings", "orphan_movie", rating_orphans),
-        check("ratings", "same_time_conflict", conflicts),
-        check("tags", "null_tag", count_where(tags, F.col("tag").isNull())),
-        check("tags", "blank_tag", count_where(tags, F.col("tag").isNotNull() & is_blank("tag"))),
-        check("tags", "exact_repeat", _repeats(tags)),
-        check("tags", "orphan_movie", tag_orphans),
-        check("movies", "null_title", count_where(movies, F.col("title").isNull())),
-        check(
-            "movies", "no_year",
-            count_where(layers.movies_with_year, F.col("release_year").isNull()),
-        ),
-        check(
-            "movies", "no_genres",
-            count_where(movies, F.col("genres").isNull() | (F.col("genres") == NO_GENRES)),
-        ),
-        check("links", "shared_imdb", shared_imdb),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
 
 
 # --------------------------------------------------------------------- jobs

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reelframe.functions.columns import utc_year
 from reelframe.operators.sessions import sessionize
-from reelframe.plans.layers import COMMON_CTES_SQL, VALID_RATINGS_SQL, Layers
+from reelframe.plans.layers import COMMON_CTES_SQL, SILVER_RATINGS_SQL, VALID_RATINGS_SQL, Layers
 from reelframe.plans.marts import movie_metrics
 from reelframe.settings import NO_GENRES, SESSION_GAP_SECONDS
 
@@ -65,9 +65,13 @@ def dispersion(silver: DataFrame) -> DataFrame:
     )
 
 
-def drop_nulls(df: DataFrame) -> DataFrame:
-    """Rows without a null in any column."""
-    return df.na.drop(how="any")
+def drop_nulls(
+    df: DataFrame, how: str = "any", thresh: int | None = None, subset: list[str] | None = None
+) -> DataFrame:
+    """Rows without a null in any column (``how="any"``) or without nulls only
+    (``how="all"``). ``thresh`` keeps rows with at least that many non-null
+    values instead; ``subset`` limits the columns looked at."""
+    return df.na.drop(how=how, thresh=thresh, subset=subset)
 
 
 def fill_nulls(movies: DataFrame) -> DataFrame:
@@ -448,3 +452,32 @@ SELECT movieId, title, genres,
        movieId IN (SELECT movieId FROM ({VALID_RATINGS_SQL}) AS v) AS is_rated
 FROM movies
 """
+
+
+def tagged_ratings(silver_ratings: DataFrame, tags: DataFrame) -> DataFrame:
+    """Every silver rating with the number of tags its user gave the same movie.
+
+    A left join on two conditions, user and movie; tags are counted per pair
+    first, so no rating is repeated.
+    """
+    counts = tags.groupBy(F.col("userId").alias("_user"), F.col("movieId").alias("_movie")).agg(
+        F.count("tag").alias("_tags")
+    )
+    same_pair = [F.col("userId") == F.col("_user"), F.col("movieId") == F.col("_movie")]
+    return silver_ratings.join(counts, same_pair, "left").select(
+        "userId", "movieId", "rating", F.coalesce("_tags", F.lit(0)).cast("long").alias("tag_count")
+    )
+
+
+def run_tagged_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ratings with the number of tags that the same user gave the same movie."""
+    layers = Layers.of(spark, source_dir)
+    return tagged_ratings(layers.silver_ratings_epoch, layers.raw.tags)
+
+
+TAGGED_RATINGS_SQL = f"""
+SELECT s.userId, s.movieId, s.rating, count(t.tag) AS tag_count
+FROM ({SILVER_RATINGS_SQL}) AS s
+LEFT JOIN tags AS t ON t.userId = s.userId AND t.movieId = s.movieId
+GROUP BY s.userId, s.movieId, s.rating
+"""

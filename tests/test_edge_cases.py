@@ -250,3 +250,28 @@ def test_latest_per_key_keeps_whole_newest_row(spark):
     )
     got = sorted(tuple(r) for r in latest_per_key(df, ["k"], ["t", "x"]).collect())
     assert got == [(1, 20, "newer-tie", 3.0), (2, 5, "only", None)]
+
+
+def test_user_genre_profile_counts_repeated_tokens(make_source, spark):
+    src = make_source(
+        movies=[(1, "P (2000)", "A|A"), (2, "Q (2001)", "A|B"), (3, "R (2002)", "(no genres listed)")],
+        ratings=[(7, 1, 4.0, 1), (8, 1, 2.0, 1), (8, 2, 5.0, 1), (8, 3, 1.0, 1), (9, 3, 1.0, 1)],
+    )
+    got = rows(marts.run_user_genre_profile(spark, src), ["userId", "genre"])
+    assert got == [(7, "A", 2, 4.0, 2.0), (8, "A", 3, 3.0, 1.5), (8, "B", 1, 5.0, 0.5)]
+
+
+def test_drop_nulls_variants(spark):
+    df = spark.createDataFrame([(1, "a", 1.0), (2, None, None), (None, None, None)], "k long, s string, x double")
+    kept = lambda **how: sorted(str(r.k) for r in relational.drop_nulls(df, **how).collect())
+    assert kept() == ["1"]
+    assert kept(how="all") == kept(thresh=1) == kept(subset=["k"]) == ["1", "2"]
+
+
+def test_tagged_ratings_keep_untagged_ones(make_source, spark):
+    src = make_source(
+        ratings=[(1, 1, 4.0, 1), (1, 1, 3.0, 5), (1, 2, 4.0, 1), (2, 1, 5.0, 1)],
+        tags=[(1, 1, "x", 1), (1, 1, "y", 2), (2, 1, None, 1), (3, 3, "z", 1)],
+    )
+    assert rows(relational.run_tagged_ratings(spark, src), ["userId", "movieId"]) == [
+        (1, 1, 3.0, 2), (1, 2, 4.0, 0), (2, 1, 5.0, 0)]
