@@ -7,6 +7,10 @@ names it, and a shingle stops once it can no longer be first anywhere. Two
 signatures then agree in as many places as the documents' probability Jaccard
 similarity says. Documents that agree in a whole band of places are compared,
 first by signature and then by their exact similarity.
+
+Large groups are compared in two steps. The likeliest pairs come first and link
+most of what belongs together; after that, only pairs between classes that are
+still apart are left, and every likely one of these is compared.
 """
 
 from __future__ import annotations
@@ -31,10 +35,13 @@ BAND_PLACES = 5
 PLACES = BANDS * BAND_PLACES
 # Signature agreement from which a pair is compared exactly (four deviations below the threshold).
 MIN_AGREEMENT = 0.64
-# Documents of one band value that a task compares at once; a larger group is
-# split, and its parts are tied together by a document that all of them hold.
+# Documents of one band value that a task compares at once. The first step splits
+# a larger group into parts tied together by a document that all of them hold, the
+# second compares its parts with each other.
 BLOCK_ROWS = 500
-# Groups up to this size have all their likely pairs compared, larger ones a spanning tree of the best.
+# Bytes of text from which a part counts as full with fewer documents.
+BLOCK_BYTES = 16 << 20
+# Groups up to this size have all their likely pairs compared at once, larger ones a spanning tree of the best first.
 SMALL_GROUP = 12
 
 
@@ -86,13 +93,12 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = [signatures(texts) for texts in texts_in(batch.column("text"))]
         rows = np.concatenate(codes) if codes else np.zeros((0, PLACES), np.uint16)
         packed = pa.array([r.tobytes() if r.any() else None for r in rows], pa.binary())
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), batch.column("text_key"), packed], ["doc_id", "text_key", "signature"]
-        )
+        kept = ["doc_id", "text_key", "size"]
+        yield pa.RecordBatch.from_arrays([*map(batch.column, kept), packed], [*kept, "signature"])
 
 
 def _likely_pairs(ids: np.ndarray, codes: np.ndarray) -> list[tuple[int, int]]:
-    """Pairs of a group worth an exact comparison; they link all that is linked in the group."""
+    """Pairs of a group to compare first: all likely ones of a small group, else the best that span it."""
     n = len(ids)
     if n <= SMALL_GROUP:
         agree = (codes[:, None] == codes[None]).mean(axis=2)
@@ -148,17 +154,25 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(similar)
 
 
-def _candidates(texts: DataFrame) -> DataFrame:
-    """Pairs (a, b) of documents whose signatures share a band and agree enough."""
+def _banded(texts: DataFrame) -> DataFrame:
+    """Every text with a signature once per band, with the band's number ``nth`` and value ``band``."""
     width = 2 * BAND_PLACES
     bands = [F.xxhash64(F.lit(i), F.substring("signature", i * width + 1, width)) for i in range(BANDS)]
-    banded = texts.where("signature is not null").select("doc", F.explode(F.array(*bands)).alias("band"))
-    shared = (
-        banded.groupBy("band")
+    return texts.where("signature is not null").select("*", F.posexplode(F.array(*bands)).alias("nth", "band"))
+
+
+def _shared_bands(texts: DataFrame) -> DataFrame:
+    """Band values of several texts: their number ``n``, parts and the document that ties these."""
+    return (
+        _banded(texts).groupBy("band")
         .agg(F.count("*").alias("n"), F.min(F.struct(F.xxhash64("doc", "band"), "doc"))["doc"].alias("tie"))
         .where("n > 1").withColumn("blocks", F.ceil(F.col("n") / BLOCK_ROWS).cast("int"))
     )
-    members = banded.join(shared, "band").select(
+
+
+def _candidates(texts: DataFrame, shared: DataFrame) -> DataFrame:
+    """Pairs (a, b) to compare first, of documents whose signatures share a band and agree enough."""
+    members = _banded(texts).join(shared, "band").select(
         "band", F.pmod(F.xxhash64("doc"), F.col("blocks")).cast("int").alias("block"), "doc"
     )
     ties = shared.where("blocks > 1").select(
@@ -173,6 +187,79 @@ def _candidates(texts: DataFrame) -> DataFrame:
     return groups.mapInArrow(_pair_groups, "a long, b long").distinct()
 
 
+def _open_pairs(unit: pa.Table) -> list[tuple[int, int]]:
+    """Rows (i, j) of all likely pairs between different classes, best first.
+
+    A pair that also shares an earlier band is left to that band. A unit of two
+    parts gives only pairs from one to the other; each part has its own unit.
+    """
+    codes = np.frombuffer(b"".join(unit["signature"].to_pylist()), np.uint16).reshape(-1, PLACES)
+    owner, block = unit["class"].to_numpy(), unit["block"].to_numpy()
+    nth, across = unit["nth"][0].as_py(), unit["low"][0].as_py() != unit["high"][0].as_py()
+    found = []
+    for i in range(len(codes) - 1):
+        j = i + 1 + np.flatnonzero((owner[i + 1:] != owner[i]) & ((block[i + 1:] != block[i]) | (not across)))
+        same = codes[j] == codes[i]
+        agree = np.count_nonzero(same, axis=1) / PLACES
+        likely = np.flatnonzero(agree >= MIN_AGREEMENT)
+        earlier = same[likely].reshape(-1, BANDS, BAND_PLACES)[:, :nth].all(axis=2).any(axis=1)
+        found += [(-agree[k], i, int(j[k])) for k in likely[~earlier]]
+    return [(i, j) for _, i, j in sorted(found)]
+
+
+def _undecided(unit: pa.Table) -> pa.Table:
+    """The documents of a unit that have an open pair."""
+    return unit.take(pa.array(sorted({i for pair in _open_pairs(unit) for i in pair}), pa.int64()))
+
+
+def _link_classes(unit: pa.Table) -> pa.Table:
+    """Compare a unit's open pairs exactly, but for those whose classes are linked by then."""
+    sets = list(_weighted_sets(unit["text"]))
+    docs, owner = unit["doc"].to_pylist(), unit["class"].to_pylist()
+    joined = {c: c for c in owner}
+
+    def root(c: int) -> int:
+        while joined[c] != c:
+            joined[c] = c = joined[joined[c]]
+        return c
+
+    links = []
+    for i, j in _open_pairs(unit):
+        x, y = root(owner[i]), root(owner[j])
+        if x != y and probability_jaccard(sets[i], sets[j]) >= MIN_SIMILARITY:
+            joined[x] = y
+            links.append((docs[i], docs[j]))
+    return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+
+def _units(members: DataFrame) -> DataFrame:
+    """Deal the members of large groups into units (band, low, high) that a task compares at once."""
+    apart = members.groupBy("band").agg(F.min("class").alias("_least"), F.max("class").alias("_most"))
+    apart = materialize(apart.where("_least != _most").select("band"), "open-groups")
+    return members.join(broadcast_if_small(apart), "band").select(
+        "*", F.lit(0).cast("long").alias("block"), F.lit(0).cast("long").alias("low"), F.lit(0).cast("long").alias("high")
+    )
+
+
+def _links_between(documents: DataFrame, texts: DataFrame, shared: DataFrame, classes: DataFrame) -> DataFrame:
+    """Near duplicates (a, b) that link different ``classes``, among all pairs that share a band and agree enough."""
+    large = materialize(shared.where(F.col("n") > min(SMALL_GROUP, BLOCK_ROWS)).select("band"), "large-groups")
+    members = _banded(texts).join(broadcast_if_small(large), "band").join(classes, F.col("doc") == F.col("node"), "left")
+    members = members.select("band", "nth", "doc", "size", "signature", F.coalesce("component", "doc").alias("class"))
+    units = _units(materialize(members, "group-members"))
+    unit = ["band", "low", "high"]
+    undecided = materialize(units.groupBy(*unit).applyInArrow(_undecided, units.schema), "undecided")
+    compared = _texts_of(documents, undecided.select("doc")).withColumnRenamed("doc_id", "doc")
+    return undecided.join(compared, "doc").groupBy(*unit).applyInArrow(_link_classes, "a long, b long")
+
+
+def _texts_of(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """(doc_id, text) of the documents in the one column of ``ids``."""
+    needed = materialize(ids.toDF("doc_id").distinct(), "pair-documents")
+    compared = documents.select("doc_id", "text").join(broadcast_if_small(needed), "doc_id", "left_semi")
+    return materialize(compared.dropDuplicates(["doc_id"]), "pair-texts")
+
+
 def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     """(doc_id, class_id): documents linked by a chain of near duplicates share
     a class, named by its lowest id.
@@ -183,26 +270,27 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     compared only for equal text. An empty table gives no rows.
     """
     text = F.coalesce("text", F.lit(""))
-    keyed = documents.select("doc_id", F.unhex(F.md5(text.cast("binary"))).alias("text_key"), text.alias("text"))
-    signed = materialize(
-        keyed.mapInArrow(_sign, "doc_id long, text_key binary, signature binary"), "signatures"
+    keyed = documents.select(
+        "doc_id", F.unhex(F.md5(text.cast("binary"))).alias("text_key"), F.octet_length(text).alias("size"), text.alias("text")
     )
-    texts = materialize(
-        signed.groupBy("text_key").agg(F.min("doc_id").alias("doc"), F.first("signature").alias("signature")),
-        "distinct-texts",
-    )
-    pairs = materialize(_candidates(texts.where("doc is not null")), "pairs")
-    needed = materialize(
-        pairs.select(F.col("a").alias("doc_id")).unionAll(pairs.select("b")).distinct(), "pair-documents"
+    signed = materialize(
+        keyed.mapInArrow(_sign, "doc_id long, text_key binary, size int, signature binary"), "signatures"
     )
-    compared = documents.select("doc_id", "text").join(broadcast_if_small(needed), "doc_id", "left_semi")
-    compared = materialize(compared.dropDuplicates(["doc_id"]), "pair-texts")
+    firsts = [F.first(c).alias(c) for c in ("size", "signature")]
+    texts = materialize(signed.groupBy("text_key").agg(F.min("doc_id").alias("doc"), *firsts), "distinct-texts")
+    known = texts.where("doc is not null")
+    shared = materialize(_shared_bands(known), "shared-bands")
+    pairs = materialize(_candidates(known, shared), "pairs")
+    compared = _texts_of(documents, pairs.select("a").unionAll(pairs.select("b")))
     links = (
         pairs.join(compared.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
         .join(compared.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
         .select("a", "b", "text_a", "text_b").mapInArrow(_verify, "a long, b long")
     )
     classes = connected_components(links)
+    more = materialize(_links_between(documents, known, shared, classes), "links-between")
+    if not more.isEmpty():
+        classes = connected_components(classes.toDF("a", "b").unionAll(more))
     named = texts.join(classes, F.col("doc") == F.col("node"), "left").select(
         "text_key", F.coalesce("component", "doc").alias("class_id")
     )

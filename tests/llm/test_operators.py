@@ -111,6 +111,18 @@ def test_near_duplicate_classes(documents, nothing):
     assert near_duplicates.near_duplicate_classes(nothing).count() == 0
 
 
+def template_texts() -> list[str]:
+    """50 texts of one template: 0.78 alike, but texts 2k and 2k + 1 are 0.82 alike."""
+    common = [f"t{i}" for i in range(204)]
+    return [" ".join(common + [f"p{i // 2}x{j}" for j in range(6)] + [f"o{i}x{j}" for j in range(22)]) for i in range(50)]
+
+
+def test_near_duplicates_among_texts_of_one_template(spark):
+    rows = spark.createDataFrame(list(enumerate(template_texts())), "doc_id long, text string")
+    classes = dict(near_duplicates.near_duplicate_classes(rows).collect())
+    assert classes == {i: i - i % 2 for i in range(50)}
+
+
 def test_signatures_estimate_probability_jaccard():
     words = [f"w{i}" for i in range(600)]
     estimates = []
