@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelframe.llm.components import connected_components
@@ -233,12 +233,35 @@ def _link_classes(unit: pa.Table) -> pa.Table:
 
 
 def _units(members: DataFrame) -> DataFrame:
-    """Deal the members of large groups into units (band, low, high) that a task compares at once."""
-    apart = members.groupBy("band").agg(F.min("class").alias("_least"), F.max("class").alias("_most"))
-    apart = materialize(apart.where("_least != _most").select("band"), "open-groups")
-    return members.join(broadcast_if_small(apart), "band").select(
-        "*", F.lit(0).cast("long").alias("block"), F.lit(0).cast("long").alias("low"), F.lit(0).cast("long").alias("high")
+    """Deal the members of large groups into units (band, low, high) that a task compares at once.
+
+    A group is cut into parts of bounded size, and every two parts form a unit,
+    as does each part by itself. A class that fills parts of its own is not
+    compared with itself; groups of a single class are left out.
+    """
+    loads = materialize(members.groupBy("band", "class").agg(F.sum(_load()).alias("_own")), "class-loads")
+    groups = loads.groupBy("band").agg(
+        F.count("*").alias("_classes"), F.coalesce(F.sum(F.when(F.col("_own") <= 1, F.col("_own"))), F.lit(0.0)).alias("_rest")
+    )
+    groups = materialize(groups.where("_classes > 1").drop("_classes"), "open-groups")
+    full = materialize(loads.where("_own > 1"), "full-classes")
+    part = F.when(
+        F.col("_own").isNotNull(), F.xxhash64("class", F.pmod(F.xxhash64("doc"), F.ceil("_own")))
+    ).otherwise(F.pmod(F.xxhash64("class"), F.greatest(F.ceil("_rest"), F.lit(1))))
+    placed = (
+        members.join(broadcast_if_small(groups), "band").join(broadcast_if_small(full), ["band", "class"], "left")
+        .withColumn("block", part).withColumn("_whole", F.when(F.col("_own").isNotNull(), F.col("class")))
     )
+    parts = materialize(placed.groupBy("band", "block").agg(F.first("_whole").alias("_whole")), "group-parts")
+    low, high = (parts.select("band", F.col("block").alias(c), F.col("_whole").alias(f"_{c}")) for c in ("low", "high"))
+    units = low.join(high, "band").where("low <= high and not coalesce(_low = _high, false)")
+    sides = units.select("band", "low", "high", F.explode(F.array_distinct(F.array("low", "high"))).alias("block"))
+    return placed.drop("_own", "_rest", "_whole").join(sides, ["band", "block"])
+
+
+def _load() -> Column:
+    """Share of a part that a document takes up."""
+    return F.lit(1.0) / BLOCK_ROWS + F.col("size") / BLOCK_BYTES
 
 
 def _links_between(documents: DataFrame, texts: DataFrame, shared: DataFrame, classes: DataFrame) -> DataFrame:

@@ -112,15 +112,18 @@ def test_near_duplicate_classes(documents, nothing):
 
 
 def template_texts() -> list[str]:
-    """50 texts of one template: 0.78 alike, but texts 2k and 2k + 1 are 0.82 alike."""
+    """50 texts of one template: 0.78 alike, but texts 2k and 2k + 1 are 0.82 alike. Then 12 near copies of the first."""
     common = [f"t{i}" for i in range(204)]
-    return [" ".join(common + [f"p{i // 2}x{j}" for j in range(6)] + [f"o{i}x{j}" for j in range(22)]) for i in range(50)]
+    texts = [" ".join(common + [f"p{i // 2}x{j}" for j in range(6)] + [f"o{i}x{j}" for j in range(22)]) for i in range(50)]
+    return texts + [f"{texts[0]}c{i}" for i in range(12)]
 
 
-def test_near_duplicates_among_texts_of_one_template(spark):
+@pytest.mark.parametrize("block_rows", [500, 8])
+def test_near_duplicates_among_texts_of_one_template(spark, monkeypatch, block_rows):
+    monkeypatch.setattr(near_duplicates, "BLOCK_ROWS", block_rows)
     rows = spark.createDataFrame(list(enumerate(template_texts())), "doc_id long, text string")
     classes = dict(near_duplicates.near_duplicate_classes(rows).collect())
-    assert classes == {i: i - i % 2 for i in range(50)}
+    assert classes == {i: i - i % 2 if i < 50 else 0 for i in range(62)}
 
 
 def test_signatures_estimate_probability_jaccard():
