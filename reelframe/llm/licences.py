@@ -1,15 +1,17 @@
-"""Licence scans: a paragraph classifier confirmed by templates.
+"""Licence scans: a classifier of short passages confirmed by templates.
 
 A logistic regression over hashed words and word pairs tells which licence
-family a paragraph names, or that it names none. It learns from the families'
+family a passage names, or that it names none. It learns from the families'
 usual notices, varied a little, and from ordinary paragraphs of the corpus; its
-confidence is calibrated on examples that it did not learn from. A prediction
-counts only if the paragraph also holds most of the words of one of the
-family's notices.
+confidence is calibrated on examples that it did not learn from. It judges short
+runs of words around every licence name, across line ends, so a notice may be
+wrapped, stand inside a long line or name several licences. A prediction counts
+only if the words around the name also hold most of one of the family's notices.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -45,14 +47,33 @@ NOTICES = {
 }
 FAMILIES = sorted(NOTICES)
 NONE = len(FAMILIES)
+# What sets each family's notices apart, in lower case without punctuation.
+NAMES = {
+    "agpl": r"affero\s+general\s+public|agpl\w*",
+    "apache": r"apache\s+(?:software\s+)?licen[sc]e|apache\s+(?:version\s+|v\s*)?[12]",
+    "bsd": r"bsd|redistribution\s+and\s+use\s+in\s+source",
+    "cc-by": r"(?:cc\s+by|commons\s+attribution)(?!\s+(?:nc|nd|sa|non|no|share))",
+    "cc-by-nc": r"cc\s+by\s+nc|commons\s+attribution\s+non\s*commercial",
+    "cc-by-sa": r"cc\s+by\s+sa|commons\s+attribution\s+share\s*alike",
+    "gpl": r"gnu\s+general\s+public|gnu\s+gpl\w*|gpl\w*",
+    "lgpl": r"(?:lesser|library)\s+general\s+public|lgpl\w*",
+    "mit": r"mit\s+licen[sc]ed?|(?:identifier|licen[sc]ed?|under|the)\s+mit|permission\s+is\s+hereby\s+granted",
+    "mpl": r"mozilla\s+public|mpl\w*",
+    "proprietary": r"rights\s+reserved|no\s+part\s+may\s+be|licenseref\s+proprietary",
+}
+_NAMES = [re.compile(rf"\b(?:{NAMES[f]})\b".encode()) for f in FAMILIES]
 
 BUCKETS = 1 << 13
 # Documents whose paragraphs teach what is no licence (lowest id hashes).
 ORDINARY_ROWS = 300
 VARIANTS = 40
 MIN_PROBABILITY = 0.5
-# Share of a notice's words that a paragraph must hold.
+# Words in the passages around a name that the classifier judges.
+PASSAGE_WORDS = (6, 12)
+# Share of a notice's words that must stand around its name, in a stretch of at
+# most so many times the notice's length.
 MIN_CONFIRMED = 0.75
+STRETCH = 1.5
 
 _FOLDED = np.arange(256, dtype=np.uint8)
 _FOLDED[ord("A"):ord("Z") + 1] += 32
@@ -64,29 +85,21 @@ def _folded(texts: Texts) -> Texts:
     return Texts(_FOLDED[texts.data], texts.offsets, texts.first)
 
 
-def _ngrams(words: Words, unit: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Paragraph and bucket of words and of word pairs within a paragraph, and which are pairs."""
+def _ngrams(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Bucket of every word, and of the pair that it forms with the next word of its text (else -1)."""
     at, pairs = words.windows(2)
-    same = unit[at] == unit[at + 1]
-    keys = np.concatenate([mixed(words.hash), pairs[same]])
-    is_pair = np.arange(len(keys)) >= len(unit)
-    return np.concatenate([unit, unit[at[same]]]), (keys % np.uint64(BUCKETS)).astype(np.int64), is_pair
-
-
-def _paragraphs(texts: Texts, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and text of every line, and the line of every word."""
-    start = np.union1d(texts.offsets[:-1], np.flatnonzero(texts.data == 10) + 1)
-    return start, np.searchsorted(texts.offsets, start, "right") - 1, np.searchsorted(start, words.start, "right") - 1
+    pair = np.full(len(words.hash), -1)
+    pair[at] = (pairs % np.uint64(BUCKETS)).astype(np.int64)
+    return (mixed(words.hash) % np.uint64(BUCKETS)).astype(np.int64), pair
 
 
 @dataclass
 class LicenceModel:
-    """``weights`` (bucket, class) with one more row for the bias, the
-    ``sharpness`` that calibrates them, and the buckets of the notices' pairs."""
+    """``weights`` (bucket, class) with one more row for the bias, and the
+    ``sharpness`` that calibrates them."""
 
     weights: np.ndarray
     sharpness: float
-    known_pairs: np.ndarray
 
     def probabilities(self, unit: np.ndarray, bucket: np.ndarray, n: int) -> np.ndarray:
         size = np.sqrt(np.maximum(np.bincount(unit, minlength=n), 1))
@@ -96,16 +109,17 @@ class LicenceModel:
         return odds / odds.sum(axis=1, keepdims=True)
 
 
-def _features(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Normalised feature matrix (with a constant) of short paragraphs, and its pairs' buckets."""
+def _features(lines: list[str]) -> np.ndarray:
+    """Normalised feature matrix (with a constant) of short paragraphs."""
     texts = _folded(next(texts_in(pa.array(lines), 1 << 30)))
     words = words_of(texts)
-    unit, bucket, is_pair = _ngrams(words, words.text)
+    word, pair = _ngrams(words)
+    unit, bucket = np.concatenate([words.text, words.text[pair >= 0]]), np.concatenate([word, pair[pair >= 0]])
     x = np.zeros((len(lines), BUCKETS + 1), np.float32)
     np.add.at(x, (unit, bucket), 1)
     x /= np.sqrt(np.maximum(np.bincount(unit, minlength=len(lines)), 1))[:, None]
     x[:, -1] = 1
-    return x, bucket[is_pair]
+    return x
 
 
 def fit_licences(ordinary: list[str]) -> LicenceModel:
@@ -124,8 +138,7 @@ def fit_licences(ordinary: list[str]) -> LicenceModel:
     plain = [p[:2000] for p in ordinary if p.strip() and not any(n in p.lower() for n in all_notices)]
     lines += plain[:3000] or ["an ordinary line of text"]
     label = np.array(label + [NONE] * (len(lines) - len(label)))
-    x, _ = _features(lines)
-    _, known = _features([n for group in NOTICES.values() for n in group])
+    x = _features(lines)
     taught = random.random(len(lines)) < 0.7
     a, y = x[taught], np.eye(NONE + 1, dtype=np.float32)[label[taught]]
     weights = np.zeros((BUCKETS + 1, NONE + 1), np.float32)
@@ -138,18 +151,65 @@ def fit_licences(ordinary: list[str]) -> LicenceModel:
         z = logits * sharpness
         return float((np.log(np.exp(z).sum(axis=1)) - z[np.arange(len(own)), own]).mean())
 
-    return LicenceModel(weights, min(np.linspace(0.5, 4, 15), key=loss), np.isin(np.arange(BUCKETS), known))
-
-
-def _confirmed(line: str, family: str) -> bool:
-    clean = lambda s: "".join(c if c.isalnum() else " " for c in s.lower()).split()
-    held = set(clean(line))
-    return any(len(held & set(clean(n))) >= MIN_CONFIRMED * len(set(clean(n))) for n in NOTICES[family])
+    return LicenceModel(weights, min(np.linspace(0.5, 4, 15), key=loss))
+
+
+_WORD_SETS = {f: [re.sub(r"[\W_]+", " ", n.lower()).split() for n in NOTICES[f]] for f in FAMILIES}
+
+
+def _confirmed(words: list[bytes], first: int, last: int, family: str) -> bool:
+    """Whether a stretch of ``words`` with the name (``first`` to ``last``) holds most of a notice."""
+    for notice in _WORD_SETS[family]:
+        wanted = {w.encode() for w in notice}
+        length = max(int(np.ceil(STRETCH * len(notice))), last - first + 1)
+        for start in range(max(last + 1 - length, 0), first + 1):
+            if len(wanted.intersection(words[start:start + length])) >= MIN_CONFIRMED * len(wanted):
+                return True
+    return False
+
+
+def _notices(texts: Texts, model: LicenceModel) -> Iterator[tuple[int, int, int]]:
+    """Text, line and family of every licence name that stands in a notice."""
+    folded = _folded(texts)
+    data, names = folded.data.tobytes(), []
+    for a, b in zip(texts.offsets[:-1].tolist(), texts.offsets[1:].tolist()):
+        text = data[a:b]
+        names += [(a + m.start(), a + m.end(), f) for f, name in enumerate(_NAMES) for m in name.finditer(text)]
+    if not names:
+        return
+    words = words_of(folded)
+    word, pair = _ngrams(words)
+    lines = np.cumsum(folded.data == 10)
+    # a blank line or another text starts a new block
+    new = (lines[words.start[1:]] - lines[words.end[:-1] - 1] > 1) | (words.text[1:] != words.text[:-1])
+    bounds = np.concatenate([[0], np.flatnonzero(new) + 1, [len(new) + 1]])
+    begin, end, family = np.array(names).T
+    first, last = np.searchsorted(words.start, begin, "right") - 1, np.searchsorted(words.start, end) - 1
+    block = np.searchsorted(bounds, first, "right") - 1
+    low, high = bounds[block], bounds[block + 1]
+    likely = np.zeros(len(names), bool)
+    for length in PASSAGE_WORDS:
+        for shift in range(length):
+            start = np.maximum(first - shift, low)
+            stop = np.minimum(np.maximum(first - shift + length, last + 1), high)
+            at = start[:, None] + np.arange(int((stop - start).max()))
+            inside = at < stop[:, None]
+            at = np.minimum(at, len(word) - 1)
+            paired = inside & (at + 1 < stop[:, None]) & (pair[at] >= 0)
+            unit = np.concatenate([np.nonzero(inside)[0], np.nonzero(paired)[0]])
+            odds = model.probabilities(unit, np.concatenate([word[at[inside]], pair[at[paired]]]), len(names))
+            likely |= odds[np.arange(len(names)), family] >= MIN_PROBABILITY
+    reach = int(STRETCH * max(len(n) for group in _WORD_SETS.values() for n in group)) + 1
+    for i in np.flatnonzero(likely & (last < high)):
+        left, right = max(first[i] - reach, low[i]), min(last[i] + 1 + reach, high[i])
+        near = [data[a:b] for a, b in zip(words.start[left:right], words.end[left:right])]
+        if _confirmed(near, first[i] - left, last[i] - left, FAMILIES[family[i]]):
+            yield int(words.text[first[i]]), int(lines[begin[i]]), int(family[i])
 
 
 def scan_licences(documents: DataFrame, model: LicenceModel) -> DataFrame:
     """Add ``licences`` (sorted families that a document names) and
-    ``n_notices`` (paragraphs that name one). A null or empty text names none;
+    ``n_notices`` (lines on which a notice names one). A null or empty text names none;
     input columns of these names are replaced."""
     shared = documents.sparkSession.sparkContext.broadcast(model)
     plain = documents.drop("licences", "n_notices")
@@ -157,25 +217,13 @@ def scan_licences(documents: DataFrame, model: LicenceModel) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = shared.value
         for batch in batches:
-            found: list[list[str]] = [[] for _ in range(batch.num_rows)]
+            found: list[set[str]] = [set() for _ in range(batch.num_rows)]
+            lines: list[set[int]] = [set() for _ in range(batch.num_rows)]
             for texts in texts_in(batch.column("text")):
-                folded = _folded(texts)
-                words = words_of(folded)
-                start, text, line = _paragraphs(folded, words)
-                unit, bucket, is_pair = _ngrams(words, line)
-                # without any pair of a notice, a paragraph could not be confirmed
-                likely = np.unique(unit[is_pair & m.known_pairs[bucket]])
-                slot = np.full(len(start), -1)
-                slot[likely] = np.arange(len(likely))
-                kept = slot[unit] >= 0
-                odds = m.probabilities(slot[unit[kept]], bucket[kept], len(likely))
-                best = odds[:, :NONE].argmax(axis=1) if len(likely) else np.zeros(0, int)
-                for i in np.flatnonzero(odds[np.arange(len(likely)), best] >= MIN_PROBABILITY):
-                    at = start[likely[i]]
-                    end = start[likely[i] + 1] if likely[i] + 1 < len(start) else len(texts.data)
-                    if _confirmed(texts.data[at:end].tobytes().decode(errors="replace"), FAMILIES[best[i]]):
-                        found[texts.first + text[likely[i]]].append(FAMILIES[best[i]])
-            made = [pa.array([sorted(set(f)) for f in found], pa.list_(pa.string())), pa.array([len(f) for f in found], pa.int64())]
+                for text, line, family in _notices(texts, m):
+                    found[texts.first + text].add(FAMILIES[family])
+                    lines[texts.first + text].add(line)
+            made = [pa.array([sorted(f) for f in found], pa.list_(pa.string())), pa.array([len(n) for n in lines], pa.int64())]
             yield pa.RecordBatch.from_arrays([*batch.columns, *made], [*batch.schema.names, "licences", "n_notices"])
 
     fields = StructType(list(plain.schema.fields)).add("licences", ArrayType(StringType())).add("n_notices", "long")

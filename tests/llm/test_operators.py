@@ -233,6 +233,27 @@ def test_licences_of_unseen_notices(spark):
     assert {r.doc_id: r.licences for r in out.collect()} == {1: ["mit"], 2: ["proprietary"], 3: [], 4: [], 5: ["cc-by-nc"]}
 
 
+# The usual file headers, wrapped as they are in source files.
+GPL_HEADER = """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version."""
+MPL_HEADER = """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at https://mozilla.org/MPL/2.0/. */"""
+
+
+def licences_in(spark, texts: list[str]) -> list[list[str]]:
+    model = licences.fit_licences([prose(12) for _ in range(300)])
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r.licences for r in licences.scan_licences(rows, model).orderBy("doc_id").collect()]
+
+
+def test_licences_of_wrapped_notices(spark):
+    texts = [GPL_HEADER, MPL_HEADER, GPL_HEADER.replace("GNU General", "GNU Lesser General"), "er kam mit dem Hund\nunder the bridge"]
+    assert licences_in(spark, texts) == [["gpl"], ["mpl"], ["lgpl"], []]
+
+
 def test_token_totals_follow_changes(spark, tmp_path):
     lake = Lake(spark, str(tmp_path / "lake"))
     schema = "source string, lang string, tokenizer string, tokens long"
