@@ -254,6 +254,12 @@ def test_licences_of_wrapped_notices(spark):
     assert licences_in(spark, texts) == [["gpl"], ["mpl"], ["lgpl"], []]
 
 
+def test_several_licences_in_one_line(spark):
+    both = "Licensed under the MIT License or the Apache License, Version 2.0"
+    inside = " ".join([*prose(80).split(), "released under the BSD License", *prose(80).split()])
+    assert licences_in(spark, ["end", both, inside]) == [[], ["apache", "mit"], ["bsd"]]
+
+
 def test_token_totals_follow_changes(spark, tmp_path):
     lake = Lake(spark, str(tmp_path / "lake"))
     schema = "source string, lang string, tokenizer string, tokens long"
