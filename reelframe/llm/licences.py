@@ -28,8 +28,7 @@ from reelframe.llm.textcodes import Texts, Words, mixed, texts_in, words_of
 NOTICES = {
     "agpl": ["licensed under the GNU Affero General Public License, version 3",
              "this program is free software under the terms of the GNU Affero General Public License"],
-    "apache": ["licensed under the Apache License, Version 2.0", "released under the Apache License 2.0",
-               "SPDX-License-Identifier: Apache-2.0"],
+    "apache": ["licensed under the Apache License, Version 2.0", "released under the Apache License 2.0"],
     "bsd": ["released under the BSD License", "licensed under the BSD 3-Clause License",
             "redistribution and use in source and binary forms, with or without modification, are permitted"],
     "cc-by": ["licensed under CC BY 4.0", "licensed under a Creative Commons Attribution 4.0 International License"],
@@ -45,6 +44,15 @@ NOTICES = {
     "mpl": ["this source code is subject to the terms of the Mozilla Public License, version 2.0"],
     "proprietary": ["all rights reserved", "copyright, all rights reserved, no part may be reproduced without permission"],
 }
+# Identifiers of each family in one-line SPDX notices.
+SPDX = {
+    "agpl": ["AGPL-3.0-only", "AGPL-3.0-or-later"], "apache": ["Apache-2.0"], "bsd": ["BSD-2-Clause", "BSD-3-Clause"],
+    "cc-by": ["CC-BY-4.0"], "cc-by-nc": ["CC-BY-NC-4.0"], "cc-by-sa": ["CC-BY-SA-4.0"],
+    "gpl": ["GPL-2.0-only", "GPL-3.0-or-later"], "lgpl": ["LGPL-2.1-only", "LGPL-3.0-or-later"], "mit": ["MIT"],
+    "mpl": ["MPL-2.0"], "proprietary": ["LicenseRef-Proprietary"],
+}
+for _family, _ids in SPDX.items():
+    NOTICES[_family] += [f"SPDX-License-Identifier: {i}" for i in _ids]
 FAMILIES = sorted(NOTICES)
 NONE = len(FAMILIES)
 # What sets each family's notices apart, in lower case without punctuation.

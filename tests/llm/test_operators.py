@@ -260,6 +260,13 @@ def test_several_licences_in_one_line(spark):
     assert licences_in(spark, ["end", both, inside]) == [[], ["apache", "mit"], ["bsd"]]
 
 
+def test_spdx_notices_of_every_family(spark):
+    ids = [(f, i) for f, group in licences.SPDX.items() for i in group]
+    texts = [f"# SPDX-License-Identifier: {i}\n\nimport os\n" for _, i in ids]
+    assert {f for f, _ in ids} == set(licences.FAMILIES)
+    assert licences_in(spark, texts) == [[f] for f, _ in ids]
+
+
 def test_token_totals_follow_changes(spark, tmp_path):
     lake = Lake(spark, str(tmp_path / "lake"))
     schema = "source string, lang string, tokenizer string, tokens long"
