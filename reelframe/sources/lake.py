@@ -120,6 +120,12 @@ class Lake:
         fs, hpath = self._fs(path)
         return bool(fs.exists(hpath))
 
+    def make_temporary(self) -> None:
+        """Create the lake's root, to be removed when the session's JVM ends."""
+        fs, hpath = self._fs(self.root)
+        fs.mkdirs(hpath)
+        fs.deleteOnExit(hpath)
+
     def is_dir(self, path: str) -> bool:
         fs, hpath = self._fs(path)
         return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
