@@ -2,12 +2,12 @@
 
 Five filters each reject documents on their own grounds; one of them (exact
 repeats) depends on the whole table. The documents are read as a stream of
-micro-batches. The stream keeps the lowest document id seen per text and emits
-signed changes to the number of documents that fail a given set of filters.
-When a lower id of a known text arrives, the document counted as its first copy
-until then is taken back and counted again as a repeat. So the sums are right
-after every batch, in whatever order files arrive, and later files are added
-without reading the earlier ones again.
+micro-batches. A table keyed by text holds the lowest document id seen so far,
+and every batch adds signed changes to the number of documents that fail a given
+set of filters. When a lower id of a known text arrives, the document counted as
+its first copy until then is taken back and counted again as a repeat. So the
+sums are right after every batch, in whatever order files arrive, and later
+files are added without reading the earlier texts again.
 
 A set of failed filters is a bit mask, bit i for ``FILTERS[i]``. From the number
 of documents per mask follows what any order of the filters keeps and removes.
@@ -19,11 +19,9 @@ import hashlib
 from collections.abc import Iterator
 from itertools import permutations
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from reelframe.llm.segments import characters, segments
 from reelframe.llm.tables import corpus_table
@@ -41,15 +39,11 @@ REPEAT = 1 << FILTERS.index("E")
 
 # Most micro-batches in which one run reads the files that have not been read yet.
 BATCHES = 4
-# Copies that need no look at the state are spread over this many groups.
-SPREAD = 256
 # A document without an id counts as later than all others.
 NO_ID = (1 << 63) - 1
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-PROVIDER_SETTING = "spark.sql.streaming.stateStore.providerClass"
-MASK_SCHEMA = "doc_id long, part string, mask int, text_key string"
-CHANGE_SCHEMA = "doc_id long, part string, mask int, change long"
+MASK_SCHEMA = "text_key binary, doc_id long, part string, mask int"
+CHANGE_SCHEMA = f"{MASK_SCHEMA}, change long"
 
 
 def own_failures(text: bytes) -> int:
@@ -70,56 +64,43 @@ def own_failures(text: bytes) -> int:
 
 
 def _masks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Mask and text key of every document. Within a batch only the lowest id of
-    a text is compared with the state; the others are repeats in any case, so
-    they go to groups of their own and a much copied text does not fill one task."""
+    """Text key and mask of every document."""
     for batch in batches:
-        ids = [NO_ID if i is None else i for i in batch.column("doc_id").to_pylist()]
-        masks, keys = [], []
-        lowest: dict[str, int] = {}
-        for doc_id, value in zip(ids, batch.column("text")):
-            text = (value.as_py() or "").encode()
-            key = hashlib.md5(text, usedforsecurity=False).hexdigest()
-            masks.append(own_failures(text))
-            keys.append(key)
-            lowest[key] = min(doc_id, lowest.get(key, NO_ID))
-        for i, (doc_id, key) in enumerate(zip(ids, keys)):
-            if doc_id > lowest[key]:
-                masks[i] |= REPEAT
-                keys[i] = f"repeat-{doc_id % SPREAD}"
-        parts = batch.column("lang").fill_null("")
+        texts = [(value.as_py() or "").encode() for value in batch.column("text")]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(ids, pa.int64()), parts, pa.array(masks, pa.int32()), pa.array(keys, pa.string())],
-            ["doc_id", "part", "mask", "text_key"],
+            [
+                pa.array([hashlib.md5(text, usedforsecurity=False).digest() for text in texts], pa.binary()),
+                batch.column("doc_id").fill_null(NO_ID),
+                batch.column("lang").fill_null(""),
+                pa.array(map(own_failures, texts), pa.int32()),
+            ],
+            ["text_key", "doc_id", "part", "mask"],
         )
 
 
-def _changes(key: tuple[str], frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Signed changes by the new documents of one text.
+def changes_by(documents: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Signed changes that a batch of documents makes, given all ``earlier`` ones.
 
-    The state holds the lowest id of the text and the parts of the rows with
-    that id (several only where rows repeat an id).
+    The lowest id per text is a grouped minimum, so a text with any number of
+    copies is reduced before the shuffle. Documents meet it again by text and id
+    together, which spreads the copies over all tasks.
     """
-    if key[0].startswith("repeat-"):
-        for frame in frames:
-            yield frame[["doc_id", "part", "mask"]].assign(change=1)
-        return
-    lowest, parts, counts = state.get if state.exists else (None, [], [])
-    first = dict(zip(parts, counts))
-    rows = []
-    for frame in frames:
-        for doc_id, part, mask in zip(frame["doc_id"].tolist(), frame["part"].tolist(), frame["mask"].tolist()):
-            if lowest is not None and doc_id > lowest:
-                rows.append((doc_id, part, mask | REPEAT, 1))
-                continue
-            if lowest is None or doc_id < lowest:
-                for earlier, n in first.items():
-                    rows += [(lowest, earlier, mask, -n), (lowest, earlier, mask | REPEAT, n)]
-                lowest, first = doc_id, {}
-            first[part] = first.get(part, 0) + 1
-            rows.append((doc_id, part, mask, 1))
-    state.update((lowest, list(first), list(first.values())))
-    yield pd.DataFrame(rows, columns=["doc_id", "part", "mask", "change"])
+    firsts = earlier.where(F.col("mask") < REPEAT)
+    known = firsts.groupBy("text_key").agg(F.min("doc_id").alias("before"))
+    lowest = (
+        documents.groupBy("text_key").agg(F.min("doc_id").alias("doc_id")).join(known, "text_key", "left")
+        .where("before is null or doc_id <= before")
+    )
+    marked = documents.join(lowest.select("text_key", "doc_id", F.lit(0).alias("repeat")), ["text_key", "doc_id"], "left")
+    added = marked.select(
+        "text_key", "doc_id", "part", (F.col("mask") + F.coalesce("repeat", F.lit(REPEAT))).alias("mask"),
+        F.lit(1).cast("long").alias("change"),
+    )
+    replaced = lowest.where("doc_id < before").select("text_key", F.col("before").alias("doc_id"))
+    moved = firsts.where("change > 0").join(replaced, ["text_key", "doc_id"])
+    taken_back = moved.withColumn("change", F.lit(-1).cast("long"))
+    again = moved.withColumn("mask", F.col("mask") + REPEAT)
+    return added.unionByName(taken_back).unionByName(again)
 
 
 def _document_stream(spark: SparkSession, source_dir: str, batches: int) -> DataFrame:
@@ -136,38 +117,28 @@ def _document_stream(spark: SparkSession, source_dir: str, batches: int) -> Data
 
 def failure_changes(spark: SparkSession, source_dir: str, folder: str, batches: int = BATCHES) -> DataFrame:
     """Read all files of ``documents`` that the progress in ``folder`` does not
-    cover yet, and return every signed change so far: (doc_id, part, mask, change).
+    cover yet, and return every signed change so far: (text_key, doc_id, part,
+    mask, change).
 
-    The state is kept in RocksDB, so it is bounded by disk, not memory. A batch
-    that is repeated after a stop replaces its own changes.
+    Each batch reads the changes of the batches before it and writes its own; one
+    that is repeated after a stop replaces them.
     """
     lake = Lake(spark, folder)
-    stream = _document_stream(spark, source_dir, batches)
-    changes = (
-        stream.mapInArrow(_masks, MASK_SCHEMA)
-        .groupBy("text_key")
-        .applyInPandasWithState(
-            _changes, CHANGE_SCHEMA, "lowest long, parts array<string>, counts array<long>",
-            "update", GroupStateTimeout.NoTimeout,
-        )
-    )
+    masks = _document_stream(spark, source_dir, batches).mapInArrow(_masks, MASK_SCHEMA)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(lake.path(f"changes/batch={batch_id}"))
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(lake.path(f"masks/{batch_id}"))
+        done = [lake.path(f"changes/{i}") for i in range(batch_id)]
+        earlier = spark.read.schema(CHANGE_SCHEMA).parquet(*done) if done else spark.createDataFrame([], CHANGE_SCHEMA)
+        lake.write(changes_by(lake.read(f"masks/{batch_id}", MASK_SCHEMA), earlier), f"changes/{batch_id}")
 
-    before = spark.conf.get(PROVIDER_SETTING)
-    spark.conf.set(PROVIDER_SETTING, ROCKSDB)
-    try:
-        query = (
-            changes.writeStream.outputMode("update").foreachBatch(write)
-            .option("checkpointLocation", lake.path("progress")).trigger(availableNow=True).start()
-        )
-        query.awaitTermination()
-    finally:
-        spark.conf.set(PROVIDER_SETTING, before)
-    if not lake.children("changes"):
-        return spark.createDataFrame([], CHANGE_SCHEMA)
-    return lake.read("changes", CHANGE_SCHEMA)
+    query = (
+        masks.writeStream.foreachBatch(apply).option("checkpointLocation", lake.path("progress"))
+        .trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
+    done = [lake.path(f"changes/{i}") for i in lake.children("changes")]
+    return spark.read.schema(CHANGE_SCHEMA).parquet(*done) if done else spark.createDataFrame([], CHANGE_SCHEMA)
 
 
 def failure_counts(changes: DataFrame, labels: DataFrame) -> DataFrame:
@@ -175,13 +146,12 @@ def failure_counts(changes: DataFrame, labels: DataFrame) -> DataFrame:
     flags = labels.groupBy("doc_id").agg(
         F.max((F.col("quality") == 1).cast("int")).alias("good"), F.max((F.col("toxic") == 1).cast("int")).alias("toxic")
     )
-    summed = changes.groupBy("doc_id", "part", "mask").agg(F.sum("change").alias("n")).where("n != 0")
     return (
-        summed.join(flags, "doc_id", "left").groupBy("part", "mask")
+        changes.select("doc_id", "part", "mask", "change").join(flags, "doc_id", "left").groupBy("part", "mask")
         .agg(
-            F.sum("n").alias("n"),
-            F.sum(F.col("n") * F.coalesce("good", F.lit(0))).alias("good"),
-            F.sum(F.col("n") * F.coalesce("toxic", F.lit(0))).alias("toxic"),
+            F.sum("change").alias("n"),
+            F.sum(F.col("change") * F.coalesce("good", F.lit(0))).alias("good"),
+            F.sum(F.col("change") * F.coalesce("toxic", F.lit(0))).alias("toxic"),
         )
     )
 
