@@ -33,7 +33,7 @@ NEARLY_FULL = 8
 # A round that saves less than this share of sequences is the last one.
 MIN_SAVING = 0.002
 # Words whose tokens a Python worker remembers.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 800_000
 # Rows and token bytes after which a task hands on its pieces.
 BATCH_BYTES = 32 << 20
 
@@ -43,33 +43,47 @@ BIN_SCHEMA = "used int, items array<long>, offsets array<int>"
 # Places inside a word where it can be cut without changing its tokens: before
 # ASCII punctuation that follows a letter or digit.
 _CUT = re.compile(r"(?<=[0-9A-Za-zÀ-ÖØ-öø-ÿ])(?=[!-/:-@\[-`{-~])")
+# Words that normalisation and splitting leave as they are.
+_PLAIN = re.compile(r"[a-zß-öø-ÿ]+")
 
 
 class WordTokens:
-    """Token ids of texts under a tokenizer that drops white space, looked up
-    word by word; ids are little-endian unsigned 32-bit values."""
+    """Token ids of texts under a byte-level tokenizer that lower-cases and drops
+    white space, looked up word by word; ids are little-endian unsigned 32-bit values."""
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
         self.tokenizer = Tokenizer.from_str(definition)
+        self.model = self.tokenizer.model
+        as_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.byte_symbols = {c: as_bytes.pre_tokenize_str(chr(c))[0][0] for c in range(0xDF, 0x100)}
         self.words: dict[bytes, bytes] = {}
         self.parts: dict[str, bytes] = {}
 
     def _learn(self, words: set[bytes]) -> None:
-        cut = {}
+        cut, other = {}, set()
         for word in words:
             text = word.decode()
-            if "<|" in text:  # may hold a special token, which must stay whole
-                cut[word] = [text]
-            else:
-                cut[word] = _CUT.split(text.lower() if word.isascii() else text)
-        new = list({part for parts in cut.values() for part in parts if part not in self.parts})
-        for part, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            # a word that may hold a special token stays whole
+            parts = cut[word] = [text] if "<|" in text else _CUT.split(text)
+            for i, part in enumerate(parts):
+                lower = part.lower()
+                if not _PLAIN.fullmatch(lower):
+                    if part not in self.parts:
+                        other.add(part)
+                    continue
+                parts[i] = lower
+                if lower not in self.parts:
+                    tokens = self.model.tokenize(lower.translate(self.byte_symbols))
+                    self.parts[lower] = array("I", [t.id for t in tokens]).tobytes()
+        rest = list(other)
+        for part, encoded in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
             self.parts[part] = array("I", encoded.ids).tobytes()
         for word, parts in cut.items():
-            self.words[word] = b"".join([self.parts[part] for part in parts])
+            self.words[word] = self.parts[parts[0]] if len(parts) == 1 else b"".join([self.parts[part] for part in parts])
 
     def ids(self, text: bytes) -> Iterator[bytes]:
         """The ids of a text, segment by segment."""
@@ -92,8 +106,8 @@ def token_pieces(documents: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKE
     """Every document's token ids, ended by ``END_TOKEN`` and cut into pieces of at
     most ``size``: (doc_id, piece, start, length, ids).
 
-    ``tokenizer`` is the path of a tokenizer file that drops white space; the
-    file is sent to the executors. A null text has the end token only.
+    ``tokenizer`` is the path of a file for ``WordTokens``, which is sent to the
+    executors. A null text has the end token only.
     """
     spark = documents.sparkSession
     with open(tokenizer, encoding="utf-8") as file:
