@@ -14,7 +14,11 @@ def all_jobs() -> dict[str, Job]:
     """Job name (without ``run_``) to job function, over all job modules."""
     from reelframe.plans import (
         anomalies,
+        audience,
+        backtest,
         catalog,
+        films,
+        history,
         incremental,
         insights,
         layers,
@@ -25,7 +29,10 @@ def all_jobs() -> dict[str, Job]:
     )
     from reelframe.streaming import ratings
 
-    modules = [anomalies, catalog, incremental, insights, layers, marts, models, profile, relational, ratings]
+    modules = [
+        anomalies, audience, backtest, catalog, films, history, incremental, insights, layers, marts, models, profile,
+        relational, ratings,
+    ]
     jobs: dict[str, Job] = {}
     for module in modules:
         for name, fn in inspect.getmembers(module, inspect.isfunction):

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelframe.functions.columns import utc_date
-from reelframe.operators.stats import equal_width_histogram, with_zscore
+from reelframe.operators.stats import attach_row, equal_width_histogram, with_zscore
 from reelframe.plans.catalog import (
     CATALOG_SCORE_HISTOGRAM_SQL,
     CatalogPlan,
@@ -86,6 +86,34 @@ def _scored_days(silver_epoch: DataFrame, threshold: float) -> DataFrame:
     )
 
 
+def volume_spike_causes(silver_epoch: DataFrame, threshold: float = Z_THRESHOLD) -> DataFrame:
+    """For each day with unusually many ratings, whether one user or one movie
+    accounts for the ratings beyond the mean day's.
+
+    Ratings are counted per user and per movie of the flagged days before the
+    largest is taken, so no day's ratings meet in one task.
+    """
+    scored = _scored_days(silver_epoch, threshold)
+    mean = scored.agg(F.avg("rating_count").alias("_mean"))
+    # one row per calendar day at most
+    days = attach_row(scored.where(F.col("z_score") > threshold), mean).select(
+        "date", "rating_count", (F.col("rating_count") - F.col("_mean")).alias("extra_ratings")
+    )
+    ratings = silver_epoch.withColumn("date", utc_date("timestamp")).join(F.broadcast(days.select("date")), "date", "left_semi")
+
+    def largest(key: str, label: str) -> DataFrame:
+        counts = ratings.groupBy("date", key).agg(F.count("*").alias("n"))
+        top = counts.groupBy("date").agg(F.max(F.struct("n", (-F.col(key)).alias("_id"))).alias("_top"))
+        return top.select("date", (-F.col("_top._id")).alias(f"top_{key}"), F.col("_top.n").alias(f"top_{label}_ratings"))
+
+    cause = F.when(F.col("top_user_ratings") >= F.col("extra_ratings"), "user").when(
+        F.col("top_movie_ratings") >= F.col("extra_ratings"), "movie"
+    )
+    return days.join(largest("userId", "user"), "date").join(largest("movieId", "movie"), "date").withColumn(
+        "cause", cause.otherwise("spread")
+    )
+
+
 def flag_rate(detector: str, table: DataFrame, flag: str) -> DataFrame:
     """One row: the detector name, flagged rows, all rows and the flagged share."""
     return table.agg(
@@ -246,6 +274,11 @@ def run_user_activity_histogram(spark: SparkSession, source_dir: str) -> DataFra
     return user_activity_histogram(Layers.of(spark, source_dir).silver_ratings_epoch)
 
 
+def run_volume_spike_causes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What lies behind each day with unusually many ratings."""
+    return volume_spike_causes(Layers.of(spark, source_dir).silver_ratings_epoch)
+
+
 # ---------------------------------------------- the same results in plain SQL
 USER_VOLUME_OUTLIERS_SQL = f"""
 WITH {COMMON_CTES_SQL},
@@ -281,6 +314,21 @@ SELECT *, coalesce(abs(z_score) > 3, false) AS is_anomaly FROM z
 ORDER BY z_score DESC, date
 """
 
+VOLUME_SPIKE_CAUSES_SQL = f"""
+WITH {COMMON_CTES_SQL},
+days AS ({DAILY_VOLUME_OUTLIERS_SQL}),
+spikes AS (SELECT date, rating_count, rating_count - (SELECT avg(rating_count) FROM days) AS extra_ratings
+           FROM days WHERE z_score > 3),
+dated AS (SELECT *, DATE '1970-01-01' + CAST(floor(timestamp / 86400) AS INTEGER) AS date FROM silver),
+users AS (SELECT date, userId, count(*) AS n, row_number() OVER (PARTITION BY date ORDER BY count(*) DESC, userId) AS r
+          FROM dated GROUP BY date, userId),
+films AS (SELECT date, movieId, count(*) AS n, row_number() OVER (PARTITION BY date ORDER BY count(*) DESC, movieId) AS r
+          FROM dated GROUP BY date, movieId)
+SELECT s.*, u.userId AS top_userId, u.n AS top_user_ratings, f.movieId AS top_movieId, f.n AS top_movie_ratings,
+       CASE WHEN u.n >= extra_ratings THEN 'user' WHEN f.n >= extra_ratings THEN 'movie' ELSE 'spread' END AS cause
+FROM spikes s JOIN users u ON u.date = s.date AND u.r = 1 JOIN films f ON f.date = s.date AND f.r = 1
+"""
+
 OUTLIER_RATES_SQL = f"""
 WITH u AS ({USER_VOLUME_OUTLIERS_SQL}), m AS ({UNIFORM_RATING_OUTLIERS_SQL}),
 d AS ({DAILY_VOLUME_OUTLIERS_SQL})

@@ -127,7 +127,34 @@ def top_tags_per_movie(silver_tags: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
+
+def tag_sentiment(silver_tags: DataFrame, silver_ratings: DataFrame) -> DataFrame:
+    """Per tag: how the users who apply it rate the tagged movies, next to how
+    everyone rates them.
+
+    An application is a user, movie and normalised tag; repeats count once. The
+    movies' means are joined to the tagged ratings by user-salted keys, so a
+    movie with many tags is spread over tasks.
+    """
+    applications = (
+        silver_tags.select("userId", "movieId", normalised_tag("tag").alias("tag"))
+        .where(F.col("tag").isNotNull() & (F.col("tag") != "")).distinct()
+    )
+    means = movie_metrics(silver_ratings).select("movieId", F.col("avg_rating").alias("_movie"))
+    own = applications.join(silver_ratings.select("userId", "movieId", "rating"), ["userId", "movieId"], "left")
+    return salted_join(own, means, "movieId", ["userId"], how="left").groupBy("tag").agg(
+        F.count("*").alias("applications"), F.count("rating").alias("rated_applications"),
+        F.avg("rating").alias("tagger_avg"), F.avg(F.when(F.col("rating").isNotNull(), F.col("_movie"))).alias("movie_avg"),
+    )
+
+
 # --------------------------------------------------------------------- jobs
+def run_tag_sentiment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tags that praise and tags that criticise, by their users' own ratings."""
+    layers = Layers.of(spark, source_dir)
+    return tag_sentiment(layers.silver_tags, layers.silver_ratings_epoch)
+
+
 def run_movie_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean rating and rating count per rated movie, from silver ratings."""
     return movie_metrics(Layers.of(spark, source_dir).silver_ratings_epoch)
@@ -231,3 +258,19 @@ ranked AS (SELECT *, row_number() OVER (PARTITION BY movieId
                                         ORDER BY users DESC, tag) AS rank FROM users)
 SELECT movieId, tag, users, CAST(rank AS INTEGER) AS rank FROM ranked WHERE rank <= 5
 """
+
+TAG_SENTIMENT_SQL = f"""
+WITH {COMMON_CTES_SQL},
+silver_tags AS ({SILVER_TAGS_SQL}),
+norm AS (
+  SELECT DISTINCT movieId, userId,
+         lower(regexp_replace(tag,
+           '^[\\s\\x{{0b}}\\x{{1c}}-\\x{{1f}}\\x{{85}}\\p{{Z}}]+|[\\s\\x{{0b}}\\x{{1c}}-\\x{{1f}}\\x{{85}}\\p{{Z}}]+$',
+           '', 'g')) AS tag
+  FROM silver_tags WHERE tag IS NOT NULL),
+means AS (SELECT movieId, avg(rating) AS mean FROM silver GROUP BY movieId)
+SELECT n.tag, count(*) AS applications, count(s.rating) AS rated_applications, avg(s.rating) AS tagger_avg,
+       avg(m.mean) FILTER (WHERE s.rating IS NOT NULL) AS movie_avg
+FROM norm n LEFT JOIN silver s USING (userId, movieId) LEFT JOIN means m ON m.movieId = n.movieId
+WHERE n.tag <> '' GROUP BY n.tag
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelframe.functions.columns import is_blank, is_half_star
 from reelframe.plans.layers import COMMON_CTES_SQL, Layers
 from reelframe.settings import NO_GENRES
+from reelframe.sources.tables import RawTables
 
 
 def _count_row(name: str, df: DataFrame) -> DataFrame:
@@ -245,3 +246,55 @@ UNION ALL SELECT 'movies', 'no_genres', count(*) FROM movies
 UNION ALL SELECT 'links', 'shared_imdb', count(*) FROM links
        WHERE imdbId IN (SELECT imdbId FROM links GROUP BY imdbId HAVING count(*) > 1)
 """
+
+
+# Columns that matter most in each table: a row without one is of little use.
+KEY_COLUMNS = {"movies": ["title"], "links": ["tmdbId"], "ratings": ["userId", "movieId"], "tags": ["tag"]}
+
+
+def null_rule_impact(tables: dict[str, DataFrame], key_columns: dict[str, list[str]] = KEY_COLUMNS) -> DataFrame:
+    """Rows that each rule for dropping incomplete rows keeps and drops, per table.
+
+    ``any`` drops rows with a null, ``all`` rows of nulls only, ``thresh`` rows
+    with two or more nulls, ``subset`` rows with a null in a key column. Each
+    table is read once for all rules.
+    """
+    reports = []
+    for name, table in tables.items():
+        nulls = sum(F.col(c).isNull().cast("int") for c in table.columns)
+        missing_key = F.lit(False)
+        for c in key_columns[name]:
+            missing_key = missing_key | F.col(c).isNull()
+        drops = {"any": nulls > 0, "all": nulls == len(table.columns), "thresh": nulls > 1, "subset": missing_key}
+        counts = table.agg(F.count("*").alias("rows"), *[F.count_if(rule).alias(rule_name) for rule_name, rule in drops.items()])
+        rows = [F.struct(F.lit(r).alias("rule"), (F.col("rows") - F.col(r)).alias("kept_rows"), F.col(r).alias("dropped_rows"))
+                for r in drops]
+        reports.append(counts.select(F.lit(name).alias("table_name"), F.inline(F.array(*rows))))
+    report = reports[0]
+    for other in reports[1:]:
+        report = report.unionAll(other)
+    return report
+
+
+def run_null_rule_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many rows of each raw table every null-dropping rule keeps."""
+    raw = RawTables(spark, source_dir)
+    return null_rule_impact({name: raw.read(name) for name in KEY_COLUMNS})
+
+
+NULL_RULE_IMPACT_SQL = " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, '{rule}' AS rule, count(*) FILTER (WHERE NOT ({drop})) AS kept_rows, "
+    f"count(*) FILTER (WHERE {drop}) AS dropped_rows FROM {table}"
+    for table, columns, key in [
+        ("movies", ["movieId", "title", "genres"], "title IS NULL"),
+        ("links", ["movieId", "imdbId", "tmdbId"], "tmdbId IS NULL"),
+        ("ratings", ["userId", "movieId", "rating", "timestamp"], "userId IS NULL OR movieId IS NULL"),
+        ("tags", ["userId", "movieId", "tag", "timestamp"], "tag IS NULL"),
+    ]
+    for rule, drop in [
+        ("any", " OR ".join(f"{c} IS NULL" for c in columns)),
+        ("all", " AND ".join(f"{c} IS NULL" for c in columns)),
+        ("thresh", " + ".join(f"({c} IS NULL)::INT" for c in columns) + " >= 2"),
+        ("subset", key),
+    ]
+)

@@ -14,6 +14,9 @@ from reelframe.sources.schemas import SCHEMAS
 
 FORMAT_SETTING = "spark.reelframe.format"
 
+# Stands for an empty CSV cell while it is read; no text is equal to it.
+NULL_MARK = "\x00\x01null\x01\x00"
+
 
 class RawTables:
     """Lazy readers for the raw tables under ``source_dir``.
@@ -21,7 +24,8 @@ class RawTables:
     ``fmt`` is ``"parquet"`` or ``"csv"``; it defaults to the session setting
     ``spark.reelframe.format``, else Parquet. CSV is read with ``"`` as both
     quote and escape character, so doubled quotes inside a quoted title
-    survive, and without trimming, so trailing spaces are kept. ``mode`` is
+    survive, and without trimming, so trailing spaces are kept. An empty cell is
+    null, a pair of quotes an empty text. ``mode`` is
     the CSV reader's handling of malformed rows: ``PERMISSIVE`` (default; a
     malformed cell becomes null and the row is kept for validation to
     quarantine), ``DROPMALFORMED`` or ``FAILFAST``. ``multi_line`` allows line
@@ -57,6 +61,10 @@ class RawTables:
                 escape='"',
                 ignoreLeadingWhiteSpace=False,
                 ignoreTrailingWhiteSpace=False,
+                # the reader puts this mark into empty cells and then takes it for
+                # null; with the default mark, "" would count as null too
+                nullValue=NULL_MARK,
+                emptyValue="",
                 multiLine=self.multi_line,
                 mode=self.mode,
             )

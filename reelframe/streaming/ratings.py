@@ -17,12 +17,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelframe.functions.columns import is_valid_rating_row, utc_date, utc_year
 from reelframe.operators.dedup import latest_rating_per_pair
 from reelframe.operators.joins import salted_join
+from reelframe.operators.sessions import sessionize
 from reelframe.plans.layers import (
     STATUS_VALID,
     Layers,
@@ -30,11 +31,16 @@ from reelframe.plans.layers import (
     checked_ratings,
 )
 from reelframe.sources.lake import Lake, lake_for
+from reelframe.settings import SECONDS_PER_DAY
 from reelframe.sources.schemas import RATINGS
 
 RATING_COLUMNS = ["userId", "movieId", "rating", "timestamp"]
 _RATING_DDL = "userId bigint, movieId bigint, rating float, timestamp bigint"
 LATE_ROWS_ACCEPTED = "60 days"
+CHART_PLACES = 10
+# A run of ratings ends with a longer pause; a burst is a run over this many movies.
+BURST_PAUSE = SECONDS_PER_DAY
+BURST_MOVIES = 5
 
 
 def read_ratings_stream(
@@ -206,6 +212,110 @@ def stream_genre_counts(
     )
 
 
+# ------------------------------------------------------------- weekly charts
+def week_of(epoch_seconds: str) -> F.Column:
+    """The Monday (UTC) that starts the week of an epoch-seconds column."""
+    day = F.unix_date(utc_date(epoch_seconds))
+    return F.date_from_unix_date(day - F.pmod(day + 3, F.lit(7)))
+
+
+def chart_places(counts: DataFrame, places: int = CHART_PLACES) -> DataFrame:
+    """The most-rated movies of every week: (week, rank, movieId, rating_count)."""
+    order = Window.partitionBy("week").orderBy(F.desc("rating_count"), F.asc("movieId"))
+    ranked = counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= places)
+    return ranked.select("week", "rank", "movieId", "rating_count")
+
+
+def with_previous_rank(charts: DataFrame) -> DataFrame:
+    """Add each movie's place in the chart of seven days before."""
+    before = charts.select(F.date_add("week", 7).alias("week"), "movieId", F.col("rank").alias("previous_rank"))
+    return charts.join(before, ["week", "movieId"], "left").select(*charts.columns, "previous_rank")
+
+
+def stream_weekly_charts(
+    spark: SparkSession, source_dir: str, lake: Lake, files_per_batch: int | None = None
+) -> DataFrame:
+    """Charts of the most-rated movies per week, kept as ratings stream in.
+
+    Each batch adds its own counts per week and movie, then ranks the weeks it
+    touched again. Counts of batches simply add up, so no state is kept in
+    memory and rows count however late they arrive.
+    """
+    counts, charts = "stream/weekly_counts", "stream/weekly_charts"
+    count_schema = "week date, movieId bigint, rating_count bigint"
+    chart_schema = "week date, rank int, movieId bigint, rating_count bigint"
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        added = batch.groupBy("week", "movieId").agg(F.count("*").alias("rating_count"))
+        _batch_writer(lake, counts)(added, batch_id)
+        log = _read_log(lake, counts, count_schema).where(F.col("batch_id") <= batch_id)
+        touched = F.broadcast(log.where(F.col("batch_id") == batch_id).select("week").distinct())  # at most the calendar
+        sums = log.join(touched, "week", "left_semi").groupBy("week", "movieId").agg(F.sum("rating_count").alias("rating_count"))
+        _batch_writer(lake, charts)(chart_places(sums), batch_id)
+
+    valid = read_ratings_stream(spark, source_dir, files_per_batch).where(is_valid_rating_row())
+    _drain(valid.select(week_of("timestamp").alias("week"), "movieId"), lake, "weekly_charts", apply)
+    log = _read_log(lake, charts, chart_schema)
+    if log is None:
+        return spark.createDataFrame([], f"{chart_schema}, previous_rank int")
+    latest = log.groupBy("week").agg(F.max("batch_id").alias("batch_id"))
+    current = log.join(latest, ["week", "batch_id"]).select("week", "rank", "movieId", "rating_count")
+    return lake.write(with_previous_rank(current), "gold/weekly_charts")
+
+
+# -------------------------------------------------------------------- bursts
+def rating_bursts(events: DataFrame, pause: int = BURST_PAUSE, min_movies: int = BURST_MOVIES) -> DataFrame:
+    """Runs of one user's ratings without a pause longer than ``pause`` seconds
+    that cover at least ``min_movies`` movies.
+
+    ``events`` has one row per user, movie and second with its number ``n``.
+    """
+    runs = sessionize(events, "userId", "timestamp", pause)
+    per_movie = runs.groupBy("userId", "session_start", "movieId").agg(
+        F.sum("n").alias("n"), F.max("timestamp").alias("last")
+    )
+    return (
+        per_movie.groupBy("userId", "session_start")
+        .agg(F.max("last").alias("last"), F.sum("n").alias("events"), F.count("*").alias("movies"))
+        .where(F.col("movies") >= min_movies)
+        .select(
+            "userId", F.timestamp_seconds("session_start").alias("burst_start"),
+            F.timestamp_seconds("last").alias("burst_end"), "events", "movies",
+        )
+    )
+
+
+def stream_rating_bursts(
+    spark: SparkSession, source_dir: str, lake: Lake, files_per_batch: int | None = None
+) -> DataFrame:
+    """Accounts that rate in bulk, found as ratings stream in.
+
+    A late row can lengthen a run or join two, at any age. So each batch finds
+    the runs of its users again from all their events, and a user's bursts are
+    those of the latest batch that saw the user. Runs only ever grow, so a user
+    with a burst always has one in later batches.
+    """
+    events, bursts = "stream/rating_events", "stream/rating_bursts"
+    event_schema = "userId bigint, movieId bigint, timestamp bigint, n bigint"
+    burst_schema = "userId bigint, burst_start timestamp, burst_end timestamp, events bigint, movies bigint"
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        added = batch.groupBy("userId", "movieId", "timestamp").agg(F.count("*").alias("n"))
+        _batch_writer(lake, events)(added, batch_id)
+        log = _read_log(lake, events, event_schema).where(F.col("batch_id") <= batch_id)
+        users = log.where(F.col("batch_id") == batch_id).select("userId").distinct()
+        known = log.join(users, "userId", "left_semi").groupBy("userId", "movieId", "timestamp").agg(F.sum("n").alias("n"))
+        _batch_writer(lake, bursts)(rating_bursts(known), batch_id)
+
+    valid = read_ratings_stream(spark, source_dir, files_per_batch).where(is_valid_rating_row())
+    _drain(valid.select("userId", "movieId", "timestamp"), lake, "rating_bursts", apply)
+    log = _read_log(lake, bursts, burst_schema)
+    if log is None:
+        return spark.createDataFrame([], burst_schema)
+    latest = log.groupBy("userId").agg(F.max("batch_id").alias("batch_id"))
+    return lake.write(log.join(latest, ["userId", "batch_id"]).drop("batch_id"), "gold/rating_bursts")
+
+
 # --------------------------------------------------------------------- jobs
 def run_streaming_ratings_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream ratings into bronze exactly once; return the bronze rows."""
@@ -228,6 +338,16 @@ def run_streaming_genre_counts(spark: SparkSession, source_dir: str) -> DataFram
     return stream_genre_counts(spark, source_dir, lake_for(spark, source_dir), layers.bridge)
 
 
+def run_streaming_weekly_charts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream ratings into weekly charts with each movie's place the week before."""
+    return stream_weekly_charts(spark, source_dir, lake_for(spark, source_dir))
+
+
+def run_streaming_rating_bursts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream ratings into a table of users' unbroken runs over many movies."""
+    return stream_rating_bursts(spark, source_dir, lake_for(spark, source_dir))
+
+
 # ---------------------------------------------- the same results in plain SQL
 # The final contents of the streaming sinks, stated as batch SQL.
 _VALID_EVENTS_SQL = """
@@ -252,3 +372,24 @@ SELECT b.genre, CAST(year(make_timestamp(v.timestamp * 1000000)) AS INTEGER) AS
        count(*) AS rating_count
 FROM ({_VALID_EVENTS_SQL}) AS v JOIN bridge b USING (movieId) GROUP BY 1, 2
 """
+
+STREAMING_WEEKLY_CHARTS_SQL = f"""
+WITH counts AS (
+  SELECT CAST(date_trunc('week', make_timestamp(timestamp * 1000000)) AS DATE) AS week, movieId,
+         count(*) AS rating_count FROM ({_VALID_EVENTS_SQL}) AS v GROUP BY 1, 2),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY week ORDER BY rating_count DESC, movieId) AS rank FROM counts),
+charts AS (SELECT week, rank, movieId, rating_count FROM ranked WHERE rank <= 10)
+SELECT c.*, p.rank AS previous_rank
+FROM charts c LEFT JOIN charts p ON p.week = c.week - 7 AND p.movieId = c.movieId
+"""
+
+STREAMING_RATING_BURSTS_SQL = f"""
+WITH marked AS (
+  SELECT *, coalesce(timestamp - lag(timestamp) OVER (PARTITION BY userId ORDER BY timestamp) > 86400, true) AS starts
+  FROM ({_VALID_EVENTS_SQL}) AS v),
+runs AS (SELECT *, sum(starts::INT) OVER (PARTITION BY userId ORDER BY timestamp
+                                         ROWS UNBOUNDED PRECEDING) AS run FROM marked)
+SELECT userId, make_timestamp(min(timestamp) * 1000000) AS burst_start,
+       make_timestamp(max(timestamp) * 1000000) AS burst_end, count(*) AS events, count(DISTINCT movieId) AS movies
+FROM runs GROUP BY userId, run HAVING count(DISTINCT movieId) >= 5
+"""

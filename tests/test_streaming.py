@@ -15,7 +15,7 @@ from reelframe.plans.layers import Layers
 from reelframe.sources.lake import Lake
 from reelframe.streaming import ratings as streaming
 
-from .conftest import assert_same_rows, data_dir
+from .conftest import assert_same_rows, data_dir, duck_over
 
 DAY = 86400
 
@@ -92,3 +92,29 @@ def test_streams_match_batch_results_over_many_batches(spark, split_source, tmp_
     raw_rows = expected_layers.raw.ratings.count()
     assert streaming.read_stream_quarantine(lake).count() == raw_rows - len(valid)
 
+
+def test_charts_and_bursts_do_not_depend_on_batches(spark, split_source, tmp_path):
+    src, folder = split_source
+    lake = Lake(spark, str(tmp_path / "lake"))
+    jobs = [
+        (streaming.stream_weekly_charts, streaming.STREAMING_WEEKLY_CHARTS_SQL),
+        (streaming.stream_rating_bursts, streaming.STREAMING_RATING_BURSTS_SQL),
+    ]
+    for job, sql in jobs:
+        expected = duck_over(src).execute(sql).df()
+        assert_same_rows(job(spark, folder, lake, files_per_batch=1).toPandas(), expected)
+        # a restart from the saved progress changes nothing
+        assert_same_rows(job(spark, folder, lake, files_per_batch=1).toPandas(), expected)
+
+
+def test_late_row_joins_two_bursts(spark, tmp_path):
+    folder = tmp_path / "source"
+    schema = "userId long, movieId long, rating float, timestamp long"
+    runs = [(1, m, 4.0, m * 100) for m in range(5)] + [(1, m, 4.0, 150_000 + m) for m in range(5, 10)]
+    lake = Lake(spark, str(tmp_path / "lake"))
+    spark.createDataFrame(runs, schema).coalesce(1).write.parquet(str(folder / "ratings.parquet"))
+    assert streaming.stream_rating_bursts(spark, str(folder), lake).count() == 2
+    late = [(1, 99, 4.0, 75_000), (2, 1, 1.0, 5)]
+    spark.createDataFrame(late, schema).coalesce(1).write.mode("append").parquet(str(folder / "ratings.parquet"))
+    rows = streaming.stream_rating_bursts(spark, str(folder), lake).collect()
+    assert [(r["userId"], r["events"], r["movies"]) for r in rows] == [(1, 11, 11)]
