@@ -131,6 +131,7 @@ def _taken(documents: DataFrame, seed: int) -> DataFrame:
         "_source", F.col("_slice").alias("_part"), "_first", "source_size", "target", "_quota"
     )
     place = Window.partitionBy("source", "_slice").orderBy("_order", "doc_id", "size")
+    place = place.rowsBetween(Window.unboundedPreceding, Window.currentRow)  # equal rows follow one another
     placed = sizes.withColumn("_before", F.sum("size").over(place) - F.col("size"))
     start = F.col("_first") + F.col("_before")
     passes = F.floor(F.col("_quota") / F.greatest("source_size", F.lit(1)))

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelframe.llm.components import connected_components
-from reelframe.llm.tables import broadcast_if_small, corpus_table
+from reelframe.llm.tables import broadcast_if_small, corpus_table, row_key
 from reelframe.llm.textcodes import Texts, mixed, texts_in, words_of
 from reelframe.operators.materialize import materialize
 
@@ -320,12 +320,34 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     return signed.select("doc_id", "text_key").join(named, "text_key").select("doc_id", "class_id")
 
 
+def _told_apart(documents: DataFrame) -> DataFrame:
+    """The documents with a key in ``_key`` that no other text has.
+
+    It is the id, but for rows without an id or with one that occurs again:
+    these get a key from id and text, and rows that repeat both are one row.
+    """
+    keyed = documents.withColumn("_key", F.col("doc_id"))
+    unclear = documents.groupBy(F.col("doc_id").alias("_again")).agg(F.count("*").alias("_n"))
+    unclear = materialize(unclear.where("_n > 1 or _again is null").select("_again"), "repeated-ids")
+    if unclear.isEmpty():
+        return keyed
+    unclear = broadcast_if_small(unclear)
+    same = F.col("doc_id").eqNullSafe(F.col("_again"))
+    odd = keyed.join(unclear, same, "left_semi").withColumn("_key", row_key()).dropDuplicates(["_key"])
+    return materialize(keyed.join(unclear, same, "left_anti").unionByName(odd), "keyed-documents")
+
+
 def drop_near_duplicates(documents: DataFrame) -> DataFrame:
-    """One document of each class (that with the lowest id), with all its columns."""
-    classes = near_duplicate_classes(documents)
+    """One document of each class (that with the lowest id), with all its columns.
+
+    Of rows that repeat both id and text one stays; different texts that share an
+    id are judged apart.
+    """
+    keyed = _told_apart(documents)
+    classes = near_duplicate_classes(keyed.select(F.col("_key").alias("doc_id"), "text"))
     spare = classes.where("doc_id != class_id").select(F.col("doc_id").alias("_spare")).distinct()
     spare = broadcast_if_small(materialize(spare, "spare-documents"))
-    return documents.join(spare, F.col("doc_id") == F.col("_spare"), "left_anti")
+    return keyed.join(spare, F.col("_key") == F.col("_spare"), "left_anti").drop("_key")
 
 
 def run_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -199,6 +199,8 @@ def run_quality_rules(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def good_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that the rules keep, with just their own columns."""
-    scored = score_quality(documents, count_corpus(documents, trusted_documents(labels)))
-    return scored.where("kept").select(*documents.columns)
+    """The documents that the rules keep, with just their own columns, whatever these are called."""
+    counts = count_corpus(documents, trusted_documents(labels))
+    own = {c: f"own_{c}" for c in documents.columns if c != "text"}
+    kept = score_quality(documents.withColumnsRenamed(own), counts).where("kept")
+    return kept.select(*[F.col(own.get(c, c)).alias(c) for c in documents.columns])
