@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelframe.functions.columns import utc_date
+from reelframe.operators.materialize import materialize
 from reelframe.operators.stats import attach_row, equal_width_histogram, with_zscore
 from reelframe.plans.catalog import (
     CATALOG_SCORE_HISTOGRAM_SQL,
@@ -31,10 +32,12 @@ def user_rating_counts(silver_epoch: DataFrame) -> DataFrame:
     return silver_epoch.groupBy("userId").agg(F.count(F.lit(1)).alias("rating_count"))
 
 
+def _score_users(counts: DataFrame, threshold: float) -> DataFrame:
+    return with_zscore(counts, "rating_count").withColumn("is_anomaly", _flag_two_sided("z_score", threshold))
+
+
 def _scored_users(silver_epoch: DataFrame, threshold: float) -> DataFrame:
-    return with_zscore(user_rating_counts(silver_epoch), "rating_count").withColumn(
-        "is_anomaly", _flag_two_sided("z_score", threshold)
-    )
+    return _score_users(user_rating_counts(silver_epoch), threshold)
 
 
 def user_volume_outliers(silver_epoch: DataFrame, threshold: float = Z_THRESHOLD) -> DataFrame:
@@ -56,34 +59,52 @@ def uniform_rating_outliers(
     )
 
 
-def _scored_movies(silver_epoch: DataFrame, threshold: float, min_ratings: int) -> DataFrame:
-    eligible = (
-        silver_epoch.groupBy("movieId")
-        .agg(
-            F.count("rating").alias("rating_count"),
-            F.avg("rating").alias("avg_rating"),
-            F.stddev_samp("rating").alias("rating_stddev"),
-        )
-        .where(F.col("rating_count") >= min_ratings)
-    )
+def _rating_spread() -> list[F.Column]:
+    return [
+        F.count("rating").alias("rating_count"),
+        F.avg("rating").alias("avg_rating"),
+        F.stddev_samp("rating").alias("rating_stddev"),
+    ]
+
+
+def _score_movies(spreads: DataFrame, threshold: float, min_ratings: int) -> DataFrame:
+    eligible = spreads.where(F.col("rating_count") >= min_ratings)
     return with_zscore(eligible, "rating_stddev", "variance_z_score").withColumn(
         "is_suspicious",
         F.coalesce(F.col("variance_z_score") < F.lit(-threshold), F.lit(False)),
     )
 
 
+def _scored_movies(silver_epoch: DataFrame, threshold: float, min_ratings: int) -> DataFrame:
+    return _score_movies(silver_epoch.groupBy("movieId").agg(*_rating_spread()), threshold, min_ratings)
+
+
 def daily_volume_outliers(silver_epoch: DataFrame, threshold: float = Z_THRESHOLD) -> DataFrame:
     """UTC days whose rating volume is more than ``threshold`` deviations from the mean."""
     return _scored_days(silver_epoch, threshold).orderBy(F.desc("z_score"), F.asc("date"))
 
 
+def _score_days(daily: DataFrame, threshold: float) -> DataFrame:
+    return with_zscore(daily, "rating_count").withColumn("is_anomaly", _flag_two_sided("z_score", threshold))
+
+
 def _scored_days(silver_epoch: DataFrame, threshold: float) -> DataFrame:
     daily = silver_epoch.groupBy(utc_date("timestamp").alias("date")).agg(
         F.count(F.lit(1)).alias("rating_count")
     )
-    return with_zscore(daily, "rating_count").withColumn(
-        "is_anomaly", _flag_two_sided("z_score", threshold)
+    return _score_days(daily, threshold)
+
+
+def grouped_counts(silver_epoch: DataFrame) -> dict[str, DataFrame]:
+    """Rating count, mean and deviation per ``userId``, ``movieId`` and ``date``, from
+    one pass over the ratings: only the small grouped rows are written and read again."""
+    keys = ["userId", "movieId", "date"]
+    dated = silver_epoch.select("userId", "movieId", utc_date("timestamp").alias("date"), "rating")
+    grouped = materialize(
+        dated.groupingSets([[F.col(k)] for k in keys], *keys).agg(*_rating_spread()), "grouped-counts"
     )
+    # silver ratings have no nulls in the keys, so a row's key is the one that is set
+    return {k: grouped.where(F.col(k).isNotNull()).select(k, "rating_count", "avg_rating", "rating_stddev") for k in keys}
 
 
 def volume_spike_causes(silver_epoch: DataFrame, threshold: float = Z_THRESHOLD) -> DataFrame:
@@ -239,18 +260,12 @@ def run_daily_volume_outliers(spark: SparkSession, source_dir: str) -> DataFrame
 
 def run_outlier_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the three detector tables; report flagged count, total and share."""
-    # the three detectors read the same silver ratings: keep them for the writes
-    silver = Layers.of(spark, source_dir).silver_ratings_epoch.persist()
+    counts = grouped_counts(Layers.of(spark, source_dir).silver_ratings_epoch)
     lake = lake_for(spark, source_dir)
-    try:
-        # stored tables carry no row order, so they are written unsorted
-        users = lake.write(_scored_users(silver, Z_THRESHOLD), "anomalies/user_volume")
-        movies = lake.write(
-            _scored_movies(silver, Z_THRESHOLD, UNIFORM_MIN_RATINGS), "anomalies/uniform_rating"
-        )
-        days = lake.write(_scored_days(silver, Z_THRESHOLD), "anomalies/daily_volume")
-    finally:
-        silver.unpersist()
+    # stored tables carry no row order, so they are written unsorted
+    users = lake.write(_score_users(counts["userId"].select("userId", "rating_count"), Z_THRESHOLD), "anomalies/user_volume")
+    movies = lake.write(_score_movies(counts["movieId"], Z_THRESHOLD, UNIFORM_MIN_RATINGS), "anomalies/uniform_rating")
+    days = lake.write(_score_days(counts["date"].select("date", "rating_count"), Z_THRESHOLD), "anomalies/daily_volume")
     return (
         flag_rate("user_volume", users, "is_anomaly")
         .unionByName(flag_rate("uniform_rating", movies, "is_suspicious"))
