@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -88,3 +88,30 @@ def sessionize(
         key, ts, F.coalesce("_local_start", "_entry_start").alias("session_start")
     )
     return events.join(point_sessions, [key, ts])
+
+
+def summarise_sessions(
+    events: DataFrame, key: str, item: str, ts: str, gap: int, weight: Column | None = None
+) -> DataFrame:
+    """One row per session of ``key``: ``session_start``, ``session_end`` (epoch
+    seconds), ``events`` (the sum of ``weight``, else the number of rows) and
+    ``items`` (distinct values of ``item``).
+
+    Events are counted per second before sessions are attached, so an account
+    that imports any number of items in one second brings a single row to the
+    join. An item is new to a session if its previous event, kept with the
+    counts, lies before the session's start; so items are counted by a sum.
+    """
+    earlier = F.lag(ts).over(Window.partitionBy(key, item).orderBy(ts))
+    seconds = (
+        events.select(key, item, ts, (F.lit(1) if weight is None else weight).alias("_weight"))
+        .withColumn("_earlier", earlier)
+        .groupBy(key, ts, "_earlier")
+        .agg(F.sum("_weight").alias("_events"), F.count(F.lit(1)).alias("_items"))
+    )
+    new = F.col("_earlier").isNull() | (F.col("_earlier") < F.col("session_start"))
+    return sessionize(seconds, key, ts, gap).groupBy(key, "session_start").agg(
+        F.max(ts).alias("session_end"),
+        F.sum("_events").alias("events"),
+        F.sum(F.when(new, F.col("_items")).otherwise(0)).alias("items"),
+    )

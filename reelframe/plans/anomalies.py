@@ -168,7 +168,8 @@ def robust_user_outliers(
     of counts (one row per distinct count, at most sqrt(2 x ratings) rows), and
     only each round's mean and deviation come back to the driver.
     """
-    counts = user_rating_counts(silver_epoch)
+    # read for the distribution and again for the result
+    counts = materialize(user_rating_counts(silver_epoch), "user-counts")
     dist = (
         counts.groupBy("rating_count")
         .agg(F.count(F.lit(1)).alias("_users"))

@@ -162,7 +162,7 @@ class Layers:
         self.spark = raw.spark
 
     @classmethod
-    def of(cls, spark: SparkSession, source_dir: str, fmt: str = "parquet") -> "Layers":
+    def of(cls, spark: SparkSession, source_dir: str, fmt: str | None = None) -> "Layers":
         return cls(RawTables(spark, source_dir, fmt))
 
     # bronze

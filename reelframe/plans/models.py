@@ -23,6 +23,8 @@ from reelframe.operators.materialize import materialize
 # 2023-01-01 00:00:00 UTC in epoch seconds: ratings before it train the model.
 DEFAULT_SPLIT_EPOCH = 1672531200
 MIN_RATING, MAX_RATING = 0.5, 5.0
+# Places at the top of the movie ranking that are sent to every executor.
+TOP_PLACES = 100_000
 
 
 @dataclass
@@ -121,6 +123,7 @@ def recommend_top_n(
     candidates: DataFrame,
     n: int = 10,
     chunk: int = 4096,
+    top_places: int = TOP_PLACES,
 ) -> DataFrame:
     """Each user's ``n`` unrated candidate movies with the highest prediction.
 
@@ -129,7 +132,9 @@ def recommend_top_n(
     first ``n + k`` movies of that ranking. Candidate pairs are generated for
     exactly those positions (``n`` x users + ratings pairs in total, never all
     user-movie pairs), joined to the ranked movies, the rated ones removed and
-    the first ``n`` kept per user.
+    the first ``n`` kept per user. Every user asks for the first places, so the
+    top ``top_places`` of the ranking are broadcast; only users with more ratings
+    than that ask for later ones, which are joined by a shuffle.
     """
     ranked = candidates.select("movieId").join(model.movie_bias, "movieId")
     positions = with_global_position(ranked, [F.desc("b_i"), F.asc("movieId")])
@@ -137,11 +142,12 @@ def recommend_top_n(
         "_len", F.col("_k") + F.lit(n)
     )
     pairs = _chunked_positions(per_user.select("userId", "_len"), "_len", chunk)
-    # every user asks for the first positions: salt the join by user
-    picked = (
-        salted_join(pairs, positions, "_pos", ["userId"])
-        .join(rated.select("userId", "movieId"), ["userId", "movieId"], "left_anti")
+    places = positions.select("_pos", "movieId", "b_i")
+    in_top = F.col("_pos") <= top_places
+    asked = pairs.where(in_top).join(F.broadcast(places.where(in_top)), "_pos").unionByName(
+        pairs.where(~in_top).join(places.where(~in_top), "_pos")
     )
+    picked = asked.join(rated.select("userId", "movieId"), ["userId", "movieId"], "left_anti")
     order = Window.partitionBy("userId").orderBy("_pos")
     top = picked.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= F.lit(n))
     return (
@@ -160,8 +166,9 @@ def recommend_top_n(
 
 def user_recommendations(silver_epoch: DataFrame, movies: DataFrame, n: int = 10) -> DataFrame:
     """Top ``n`` unrated catalog movies per user by the bias model, with titles."""
-    model = fit_bias_model(silver_epoch)
-    recs = recommend_top_n(model, silver_epoch, movies.select("movieId"), n)
+    # the fit and the candidates read the reduced ratings several times
+    ratings = materialize(silver_epoch.select("userId", "movieId", "rating"), "reduced-ratings")
+    recs = recommend_top_n(fit_bias_model(ratings), ratings, movies.select("movieId"), n)
     return recs.join(movies.select("movieId", "title"), "movieId").select(
         "userId", "rank", "movieId", "title", "predicted_rating"
     )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelframe.functions.columns import utc_year
-from reelframe.operators.sessions import sessionize
+from reelframe.operators.sessions import summarise_sessions
 from reelframe.plans.layers import COMMON_CTES_SQL, SILVER_RATINGS_SQL, VALID_RATINGS_SQL, Layers
 from reelframe.plans.marts import movie_metrics
 from reelframe.settings import NO_GENRES, SESSION_GAP_SECONDS
@@ -215,17 +215,12 @@ def rating_quantiles(silver_epoch: DataFrame, bridge: DataFrame) -> DataFrame:
 
 def rating_sessions(valid_ratings: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Per-user sessions of rating events separated by more than ``gap`` seconds."""
-    events = sessionize(valid_ratings.select("userId", "movieId", "timestamp"), "userId", "timestamp", gap)
-    return events.groupBy("userId", "session_start").agg(
-        F.max("timestamp").alias("_end"),
-        F.count(F.lit(1)).alias("events"),
-        F.countDistinct("movieId").alias("movies"),
-    ).select(
+    return summarise_sessions(valid_ratings, "userId", "movieId", "timestamp", gap).select(
         "userId",
         F.timestamp_seconds("session_start").alias("session_start"),
-        F.timestamp_seconds("_end").alias("session_end"),
+        F.timestamp_seconds("session_end").alias("session_end"),
         "events",
-        "movies",
+        F.col("items").alias("movies"),
     )
 
 

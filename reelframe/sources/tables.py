@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelframe.sources.schemas import SCHEMAS
 
 FORMAT_SETTING = "spark.reelframe.format"
+MULTI_LINE_SETTING = "spark.reelframe.csv.multiLine"
 
 # Stands for an empty CSV cell while it is read; no text is equal to it.
 NULL_MARK = "\x00\x01null\x01\x00"
@@ -29,7 +30,8 @@ class RawTables:
     the CSV reader's handling of malformed rows: ``PERMISSIVE`` (default; a
     malformed cell becomes null and the row is kept for validation to
     quarantine), ``DROPMALFORMED`` or ``FAILFAST``. ``multi_line`` allows line
-    breaks inside quoted cells, at the cost of reading each file in one task.
+    breaks inside quoted cells, at the cost of reading each file in one task; it
+    defaults to the session setting ``spark.reelframe.csv.multiLine``, else false.
     """
 
     def __init__(
@@ -38,7 +40,7 @@ class RawTables:
         source_dir: str,
         fmt: str | None = None,
         mode: str = "PERMISSIVE",
-        multi_line: bool = False,
+        multi_line: bool | None = None,
     ):
         fmt = fmt or spark.conf.get(FORMAT_SETTING, "parquet")
         if fmt not in ("parquet", "csv"):
@@ -47,6 +49,8 @@ class RawTables:
         self.source_dir = source_dir.rstrip("/")
         self.fmt = fmt
         self.mode = mode
+        if multi_line is None:
+            multi_line = spark.conf.get(MULTI_LINE_SETTING, "false").lower() == "true"
         self.multi_line = multi_line
 
     def path(self, name: str) -> str:

@@ -21,9 +21,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelframe.functions.columns import is_valid_rating_row, utc_date, utc_year
-from reelframe.operators.dedup import latest_rating_per_pair
 from reelframe.operators.joins import salted_join
-from reelframe.operators.sessions import sessionize
+from reelframe.operators.sessions import summarise_sessions
+from reelframe.plans.incremental import merge_ratings_batch, read_current
 from reelframe.plans.layers import (
     STATUS_VALID,
     Layers,
@@ -131,19 +131,22 @@ def stream_latest_ratings(
 ) -> DataFrame:
     """Keep the latest valid rating per (user, movie) as events stream in.
 
-    The stateful aggregate holds each pair's latest (time, rating); each batch
-    upserts the pairs it changed into the silver update log, and a read keeps
-    the greatest (time, rating) per pair, so a late row never replaces a newer
-    one whatever order the batches arrive in.
+    Each batch is reduced to its own latest rating per pair and upserted as a
+    part of the table; a read keeps the greatest (time, rating) over all parts,
+    so a late row never replaces a newer one whatever order the batches arrive
+    in. Parts are merged now and then. No pair is held in streaming state, which
+    would otherwise grow for as long as the stream runs.
     """
-    table = "stream/silver_ratings"
-    valid = read_ratings_stream(spark, source_dir, files_per_batch).where(is_valid_rating_row())
-    latest = latest_rating_per_pair(valid)
-    _drain(latest, lake, "latest_ratings", _batch_writer(lake, table), "update")
-    log = _read_log(lake, table, _RATING_DDL)
-    if log is None:
+    table = "stream/latest_ratings"
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        merge_ratings_batch(lake, table, batch, batch_id + 1)  # parts count from 1
+
+    _drain(read_ratings_stream(spark, source_dir, files_per_batch), lake, "latest_rating_parts", upsert)
+    current = read_current(lake, table)
+    if current is None:
         return as_timestamps(spark.createDataFrame([], RATINGS))
-    return as_timestamps(latest_rating_per_pair(log.select(*RATING_COLUMNS)))
+    return as_timestamps(current.select(*RATING_COLUMNS))
 
 
 # ---------------------------------------------------------------- day counts
@@ -270,18 +273,10 @@ def rating_bursts(events: DataFrame, pause: int = BURST_PAUSE, min_movies: int =
 
     ``events`` has one row per user, movie and second with its number ``n``.
     """
-    runs = sessionize(events, "userId", "timestamp", pause)
-    per_movie = runs.groupBy("userId", "session_start", "movieId").agg(
-        F.sum("n").alias("n"), F.max("timestamp").alias("last")
-    )
-    return (
-        per_movie.groupBy("userId", "session_start")
-        .agg(F.max("last").alias("last"), F.sum("n").alias("events"), F.count("*").alias("movies"))
-        .where(F.col("movies") >= min_movies)
-        .select(
-            "userId", F.timestamp_seconds("session_start").alias("burst_start"),
-            F.timestamp_seconds("last").alias("burst_end"), "events", "movies",
-        )
+    runs = summarise_sessions(events, "userId", "movieId", "timestamp", pause, F.col("n"))
+    return runs.where(F.col("items") >= min_movies).select(
+        "userId", F.timestamp_seconds("session_start").alias("burst_start"),
+        F.timestamp_seconds("session_end").alias("burst_end"), "events", F.col("items").alias("movies"),
     )
 
 

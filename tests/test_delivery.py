@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from reelframe.plans.delivery import refresh_from_delivery, write_delivery
-from reelframe.plans.layers import read_quarantine
+from reelframe.plans.layers import read_quarantine, run_release_years
 from reelframe.plans.marts import run_movie_dimension
 from reelframe.sources.lake import Lake
-from reelframe.sources.tables import RawTables
+from reelframe.sources.tables import FORMAT_SETTING, MULTI_LINE_SETTING, RawTables
 
 from .conftest import assert_same_rows, data_dir
 
@@ -38,3 +38,16 @@ def test_delivery_gives_the_same_dimension_and_quarantines_bad_cells(spark, tmp_
     assert_same_rows(refresh_from_delivery(spark, folder, lake).toPandas(), run_movie_dimension(spark, source).toPandas())
     bad = read_quarantine(lake, "ratings").where("userId = 7 and timestamp = 100").collect()
     assert [r["reason"] for r in bad] == ["null_movieId"]
+
+
+def test_every_job_can_read_cells_with_line_breaks(spark, make_source, tmp_path):
+    source = make_source(movies=[(1, "line\nbreak (2020)", "Drama")])
+    folder = str(tmp_path / "delivery")
+    write_delivery(RawTables(spark, source), folder)
+    spark.conf.set(FORMAT_SETTING, "csv")
+    spark.conf.set(MULTI_LINE_SETTING, "true")
+    try:
+        assert [tuple(r) for r in run_release_years(spark, folder).collect()] == [(1, "line\nbreak (2020)", "Drama", 2020)]
+    finally:
+        spark.conf.unset(FORMAT_SETTING)
+        spark.conf.unset(MULTI_LINE_SETTING)

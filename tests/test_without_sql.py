@@ -10,6 +10,7 @@ import duckdb
 import pandas as pd
 import pytest
 
+from reelframe.operators.sessions import summarise_sessions
 from reelframe.plans import anomalies, incremental, models, relational
 from reelframe.plans.layers import SILVER_RATINGS_EPOCH_SQL, Layers
 from reelframe.sources.lake import Lake
@@ -155,6 +156,18 @@ def test_recommendations_match_brute_force(spark):
     assert out["predicted_rating"].between(0.5, 5.0).all()
 
 
+def test_recommendations_do_not_depend_on_the_broadcast_part(spark):
+    layers = Layers.of(spark, data_dir("sf0.001"))
+    ratings = layers.silver_ratings_epoch
+    model = models.fit_bias_model(ratings)
+    movies = layers.movies.select("movieId")
+    few, all_places = (
+        sorted(map(tuple, models.recommend_top_n(model, ratings, movies, top_places=n).select("userId", "rank", "movieId").collect()))
+        for n in (7, 10**6)
+    )
+    assert few == all_places and few
+
+
 def test_taste_clusters_cover_every_rater_once(spark):
     source = data_dir("sf0.001")
     out = models.run_taste_clusters(spark, source).toPandas()
@@ -201,6 +214,25 @@ def test_sessions_brute_force(spark, make_source):
                    (2, 5, 5, 1, 1), (2, 9000, 9000, 1, 1)]
 
 
+def test_session_summaries_equal_brute_force(spark):
+    # made-up events: repeats, many movies in one second, movies seen again in later sessions
+    random = np.random.default_rng(4)
+    events = [(int(u), int(m), int(t) * 50) for u, m, t in zip(
+        random.integers(0, 4, 400), random.integers(0, 9, 400), random.integers(0, 500, 400))]
+    events += [(9, m, 777) for m in range(300)]
+    expected = []
+    for user in {u for u, *_ in events}:
+        session: list[tuple[int, int]] = []
+        for t, m in [*sorted((t, m) for u, m, t in events if u == user), (10**9, 0)]:
+            if session and t - session[-1][0] > 400:
+                expected.append((user, session[0][0], session[-1][0], len(session), len({x for _, x in session})))
+                session = []
+            session.append((t, m))
+    rows = spark.createDataFrame(events, "user long, item long, second long")
+    out = summarise_sessions(rows, "user", "item", "second", gap=400)
+    assert sorted(map(tuple, out.collect())) == sorted(expected)
+
+
 def test_incremental_merge_takes_up_later_files(spark, tmp_path):
     source = data_dir("odd")
     ratings = Layers.of(spark, source).raw.ratings
