@@ -3,6 +3,7 @@ rows made up here, odd ones included."""
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import random
 import re
@@ -17,8 +18,8 @@ from reelframe.llm import (
     decontamination, licences, mixing, near_duplicates, preferences, quality, repeated_passages, sharding, token_totals,
     toxicity,
 )
-from reelframe.llm.components import connected_components
 from reelframe.llm.textcodes import texts_in
+from reelframe.operators.components import connected_components
 from reelframe.sources.lake import Lake
 
 RANDOM = random.Random(5)
@@ -267,21 +268,49 @@ def test_spdx_notices_of_every_family(spark):
     assert licences_in(spark, texts) == [[f] for f, _ in ids]
 
 
+def byte_ranks(path, pairs: list[bytes]) -> str:
+    """A small tokenizer: single bytes, and the given pairs of bytes."""
+    tokens = [bytes([b]) for b in range(256)] + pairs
+    path.write_text("".join(f"{base64.b64encode(t).decode()} {i}\n" for i, t in enumerate(tokens)))
+    return str(path)
+
+
 def test_token_totals_follow_changes(spark, tmp_path):
     lake = Lake(spark, str(tmp_path / "lake"))
-    schema = "source string, lang string, tokenizer string, tokens long"
-    first = [("a", "en", "v1", 5), ("a", "en", "v1", 7), ("b", None, "v1", 3)]
-    later = [("a", "en", "v1", 6), ("c", "de", "v1", 0)]  # one revised, two deleted, one new
-    for rows in (first, first, later, []):
-        out = {tuple(r) for r in token_totals.refresh_totals(lake, spark.createDataFrame(rows, schema)).collect()}
-        expected = defaultdict(lambda: [0, 0])
-        for *key, tokens in rows:
-            expected[tuple(key)][0] += 1
-            expected[tuple(key)][1] += tokens
-        assert out == {(*k, *v) for k, v in expected.items()}
-    before = token_totals.read_totals(lake).count()
-    token_totals.commit_batch(lake, "batch-00000000", token_totals.totals_of(spark.createDataFrame(first, schema)))
-    assert token_totals.read_totals(lake).count() == before
+    one, two = byte_ranks(tmp_path / "one.tiktoken", []), byte_ranks(tmp_path / "two.tiktoken", [b"ab"])
+    tokens = {"one": lambda t: len((t or "").encode()), "two": lambda t: len((t or "").encode().replace(b"ab", b"a"))}
+    first = [(1, "ab ab", "en", "a"), (2, "abé", "en", "a"), (2, "abé", "en", "a"), (3, None, None, "b"), (None, "", "de", None)]
+    # one revised, one moved to another source, one of two equal rows deleted, one new, one without an id deleted
+    later = [(1, "ab abc", "en", "a"), (2, "abé", "en", "a"), (3, None, None, "c"), (4, "new", "de", "b")]
+    state = {}
+    # the ledger's new rows: all of them at first, then changes only
+    for ranks, rows, new in [(one, first, 5), (one, first, 0), (two, first, 5), (one, later, 7), (one, first, 7), (one, [], 4), (two, later, 7)]:
+        version = token_totals.version_of(ranks)
+        state[version] = defaultdict(lambda: [0, 0])
+        for _, text, lang, source in rows:
+            state[version][source, lang, version][0] += 1
+            state[version][source, lang, version][1] += tokens[version](text)
+        out = token_totals.refresh_totals(lake, spark.createDataFrame(rows, SCHEMA), ranks)
+        assert {tuple(r) for r in out.collect()} == {(*k, *v) for s in state.values() for k, v in s.items()}
+        batch = token_totals.committed_batches(lake, f"{token_totals.LEDGER}/{version}")[-1]
+        assert lake.read(f"{token_totals.LEDGER}/{version}/{batch}").count() == new
+    # a repeated commit adds nothing
+    before = sorted(map(str, token_totals.read_totals(lake).collect()))
+    again = token_totals.count_tokens(token_totals.document_rows(spark.createDataFrame(first, SCHEMA)), one)
+    token_totals.commit_batch(lake, "one", "batch-00000000", again.withColumn("n", F.lit(1).cast("long")))
+    assert sorted(map(str, token_totals.read_totals(lake).collect())) == before
+
+
+def test_only_unknown_texts_are_tokenized(spark, tmp_path, monkeypatch):
+    lake = Lake(spark, str(tmp_path / "lake"))
+    ranks = byte_ranks(tmp_path / "one.tiktoken", [])
+    counted = []
+    count = token_totals.count_tokens
+    monkeypatch.setattr(token_totals, "count_tokens", lambda rows, path: counted.append(rows.count()) or count(rows, path))
+    texts = [(i, f"text {i}", "en", "a") for i in range(50)]
+    for rows in (texts, texts, [*texts[1:], (0, "revised", "en", "a")], texts):
+        token_totals.refresh_totals(lake, spark.createDataFrame(rows, SCHEMA), ranks)
+    assert counted == [50, 0, 1, 0]
 
 
 def test_preferences_share_the_longest_prefix(spark):
