@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from reelframe.llm.tables import corpus_table
 from reelframe.operators.materialize import materialize
+from reelframe.sources.lake import Lake, lake_for
 
 # Number of virtual slots. It bounds the slot map (rows on the driver, broadcast size).
 SLOTS = 8192
@@ -23,6 +24,8 @@ SHARDS = 24
 MAX_GAP = 0.02
 # Bytes that each record costs besides its text.
 RECORD_BYTES = 8
+# Where the lake keeps all versions of the slot map.
+MAPS = "shard-maps"
 
 SlotMap = dict[int, int]
 
@@ -96,6 +99,30 @@ def store_map(spark: SparkSession, slot_map: SlotMap, version: int, path: str |
     return spark.read.parquet(target)
 
 
+def current_map(lake: Lake, slot_bytes: dict[int, int], shards: int = SHARDS) -> SlotMap:
+    """The lake's latest slot map, brought in line with today's bytes per slot.
+
+    The first call plans the map. Later ones read it and edit it only if shards
+    have grown uneven or were added; an edited map is stored as the next version
+    and earlier versions stay. Fewer shards than before need a new plan. A
+    version that was not fully written does not count and is written again.
+    """
+    versions = [int(n.removeprefix("version-")) for n in lake.children(MAPS) if lake.committed(f"{MAPS}/{n}")]
+    latest = max(versions, default=0)
+    stored: SlotMap = {}
+    if latest:
+        rows = lake.read(f"{MAPS}/version-{latest}", "v_slot int, shard int").collect()  # SLOTS rows
+        stored = {r["v_slot"]: r["shard"] for r in rows}
+    if stored and max(stored.values()) < shards:
+        edited = rebalance(stored, slot_bytes, shards)
+    else:
+        edited = plan_slots(slot_bytes, shards)
+    if edited != stored:
+        table = lake.spark.createDataFrame(sorted(edited.items()), "v_slot int, shard int").coalesce(1)
+        lake.write(table, f"{MAPS}/version-{latest + 1}")
+    return edited
+
+
 def assign_shards(documents: DataFrame, slot_map: DataFrame) -> DataFrame:
     """Add ``shard`` to every document by its virtual slot, without a shuffle;
     an input column of that name is replaced."""
@@ -108,7 +135,9 @@ def run_shard_assignment(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's shard and its place in that shard, to write shards of
     near equal bytes that training workers read in order.
 
-    Places count up from 0 in each shard: first by virtual slot, then by id.
+    The slot map is kept in the lake, so that a later run moves only the slots
+    that even out the shards again. Places count up from 0 in each shard: first by
+    virtual slot, then by id.
     An empty table gives no rows; repeated ids share a slot and get places of
     their own; a null text counts as empty.
     """
@@ -124,8 +153,7 @@ def run_shard_assignment(spark: SparkSession, source_dir: str) -> DataFrame:
         r["v_slot"]: (r["bytes"], r["rows"])
         for r in records.groupBy("v_slot").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows")).collect()
     }
-    slot_map = plan_slots({s: b for s, (b, _) in sums.items()}, SHARDS)
-    store_map(spark, slot_map, version=1)
+    slot_map = current_map(lake_for(spark, source_dir), {s: b for s, (b, _) in sums.items()})
     filled = dict.fromkeys(range(SHARDS), 0)
     starts = []
     for slot, shard in sorted(slot_map.items()):

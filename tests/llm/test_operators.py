@@ -7,6 +7,7 @@ import base64
 import hashlib
 import random
 import re
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -214,6 +215,37 @@ def test_slots_balance_and_move_little():
     assert {grown[s] for s in moved} == {24} and len(moved) < sharding.SLOTS / 20
 
 
+def test_stored_slot_map_is_edited(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path / "lake"))
+    sizes = {s: 100 + s % 50 for s in range(sharding.SLOTS)}
+    versions = lambda: lake.children(sharding.MAPS)
+    first = sharding.current_map(lake, sizes)
+    assert sharding.current_map(lake, sizes) == first and versions() == ["version-1"]
+    grown = {s: b * 3 if first[s] == 5 else b for s, b in sizes.items()}
+    second = sharding.current_map(lake, grown)
+    moved = [s for s in first if second[s] != first[s]]
+    assert versions() == ["version-1", "version-2"]
+    assert moved and {first[s] for s in moved} == {5}  # slots leave the full shard only
+    load = Counter()
+    for slot, shard in second.items():
+        load[shard] += grown[slot]
+    assert max(load.values()) - min(load.values()) <= sharding.MAX_GAP * sum(load.values()) / sharding.SHARDS
+    assert set(sharding.current_map(lake, grown, 7).values()) == set(range(7))
+
+
+def test_shards_of_odd_documents(spark, documents, nothing, tmp_path):
+    for name, table in (("odd", documents), ("empty", nothing)):
+        table.write.parquet(str(tmp_path / name / "documents.parquet"))
+        out = sharding.run_shard_assignment(spark, str(tmp_path / name)).collect()
+        assert sorted((r.doc_id, r.size) for r in out) == sorted(
+            (i, len((t or "").encode()) + 8) for i, t, *_ in (ROWS if name == "odd" else []))
+        places = defaultdict(list)
+        for r in out:
+            assert 0 <= r.shard < 24 and r.text_crc32 == zlib.crc32((TEXTS[r.doc_id] or "").encode())
+            places[r.shard].append(r.slot)
+        assert all(sorted(p) == list(range(len(p))) for p in places.values())
+
+
 def test_toxicity_on_held_out_texts(spark, nothing):
     # made-up insults among made-up words
     texts = [prose(60) + (" you " + RANDOM.choice(["blockhead", "nitwit", "numskull"]) if i % 3 == 0 else "") for i in range(300)]
