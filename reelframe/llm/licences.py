@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
-from reelframe.llm.tables import corpus_table
+from reelframe.llm.tables import corpus_table, row_key
 from reelframe.llm.textcodes import Texts, Words, mixed, texts_in, words_of
 
 # Usual notices of each licence family.
@@ -72,8 +72,11 @@ NAMES = {
 _NAMES = [re.compile(rf"\b(?:{NAMES[f]})\b".encode()) for f in FAMILIES]
 
 BUCKETS = 1 << 13
-# Documents whose paragraphs teach what is no licence (lowest id hashes).
+# Most documents, and most of their paragraphs, that teach what is no licence. They
+# bound the memory of the fit; every document is scanned.
 ORDINARY_ROWS = 300
+ORDINARY_BYTES = 20_000
+ORDINARY_PARAGRAPHS = 3000
 VARIANTS = 40
 MIN_PROBABILITY = 0.5
 # Words in the passages around a name that the classifier judges.
@@ -130,9 +133,10 @@ def _features(lines: list[str]) -> np.ndarray:
     return x
 
 
-def fit_licences(ordinary: list[str]) -> LicenceModel:
+def fit_licences(ordinary: list[str], max_ordinary: int = ORDINARY_PARAGRAPHS) -> LicenceModel:
     """Train on varied notices and on ``ordinary`` paragraphs (none of which
-    should be a licence notice; those that hold one word for word are left out)."""
+    should be a licence notice; those that hold one word for word are left out).
+    Of more than ``max_ordinary`` paragraphs, so many are drawn at random."""
     random = np.random.default_rng(3)
     lines, label = [], []
     for family, notices in NOTICES.items():
@@ -143,8 +147,10 @@ def fit_licences(ordinary: list[str]) -> LicenceModel:
                 lines.append(" ".join(words + extra if i % 2 else extra + words))
                 label.append(FAMILIES.index(family))
     all_notices = [n.lower() for group in NOTICES.values() for n in group]
-    plain = [p[:2000] for p in ordinary if p.strip() and not any(n in p.lower() for n in all_notices)]
-    lines += plain[:3000] or ["an ordinary line of text"]
+    plain = [p for p in ordinary if p.strip() and not any(n in p.lower() for n in all_notices)]
+    if len(plain) > max_ordinary:
+        plain = [plain[i] for i in np.sort(random.permutation(len(plain))[:max_ordinary])]
+    lines += plain or ["an ordinary line of text"]
     label = np.array(label + [NONE] * (len(lines) - len(label)))
     x = _features(lines)
     taught = random.random(len(lines)) < 0.7
@@ -238,10 +244,18 @@ def scan_licences(documents: DataFrame, model: LicenceModel) -> DataFrame:
     return plain.mapInArrow(scan, fields)
 
 
-def ordinary_paragraphs(documents: DataFrame) -> list[str]:
-    """Paragraphs of at most ``ORDINARY_ROWS`` documents of moderate length."""
-    rows = documents.where(F.octet_length("text").between(1, 20_000)).orderBy(F.xxhash64("doc_id"), "doc_id")
-    return [p for r in rows.select("text").limit(ORDINARY_ROWS).collect() for p in r[0].split("\n")]
+def ordinary_paragraphs(documents: DataFrame, rows: int = ORDINARY_ROWS, max_bytes: int = ORDINARY_BYTES) -> list[str]:
+    """Whole paragraphs of at most ``rows`` documents of up to ``max_bytes``.
+
+    Document keys fall into ``rows`` groups, and the lowest key of each is
+    chosen, so repeated rows count once. Only then are the chosen texts read:
+    what reaches the driver does not grow with the number of documents.
+    """
+    moderate = documents.where(F.octet_length("text").between(1, max_bytes)).select(row_key().alias("_key"), "text")
+    lowest = moderate.groupBy(F.pmod("_key", F.lit(rows))).agg(F.min("_key").alias("_key"))
+    keys = sorted(r["_key"] for r in lowest.collect())
+    chosen = moderate.where(F.col("_key").isin(keys)).groupBy("_key").agg(F.first("text").alias("text"))
+    return [p for r in chosen.orderBy("_key").collect() for p in r["text"].split("\n")]
 
 
 def run_licence_scan(spark: SparkSession, source_dir: str) -> DataFrame:

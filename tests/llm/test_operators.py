@@ -266,6 +266,16 @@ def test_licences_of_unseen_notices(spark):
     assert {r.doc_id: r.licences for r in out.collect()} == {1: ["mit"], 2: ["proprietary"], 3: [], 4: [], 5: ["cc-by-nc"]}
 
 
+def test_ordinary_paragraphs_are_whole_and_bounded(spark, documents, nothing):
+    whole = {p for t in TEXTS if t for p in t.split("\n")}
+    repeated = documents.unionAll(documents).unionAll(documents)
+    some, every = (licences.ordinary_paragraphs(repeated, rows=n, max_bytes=10**6) for n in (5, 10**5))
+    assert set(some) < set(every) == whole
+    assert len(every) == sum(len(t.split("\n")) for t in TEXTS if t)  # repeated rows count once
+    assert licences.ordinary_paragraphs(nothing) == []
+    assert licences.scan_licences(nothing, licences.fit_licences([])).count() == 0
+
+
 # The usual file headers, wrapped as they are in source files.
 GPL_HEADER = """# This program is free software: you can redistribute it and/or modify
 # it under the terms of the GNU General Public License as published by
