@@ -18,22 +18,30 @@ def conversation_turns(turns: DataFrame) -> DataFrame:
     return turns.groupBy("conv_id").agg(F.array_sort(F.collect_list(turn)).alias("turns"))
 
 
-def _rendered(turn: Column) -> Column:
-    return F.concat(F.lit("<|"), turn["role"], F.lit("|>\n"), turn["text"], F.lit("<|end|>\n"))
+def _part(turn: Column, name: str) -> Column:
+    return F.coalesce(turn[name], F.lit(""))
+
+
+def _rendered(turns: Column) -> Column:
+    return F.array_join(F.transform(turns, lambda turn: F.concat(
+        F.lit("<|"), _part(turn, "role"), F.lit("|>\n"), _part(turn, "text"), F.lit("<|end|>\n"))), "")
 
 
 def _completion(turns: Column) -> Column:
     """Text of the turns with its learnt parts: the (start, end) characters of
-    what the assistant says, end mark included. All else is masked."""
-    start = F.struct(F.lit("").alias("text"), F.array().cast("array<struct<start:int,end:int>>").alias("learnt"))
+    what the assistant says, end mark included. All else is masked. The text is
+    joined once; only its length is carried from turn to turn."""
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("learnt"))
 
     def add(done: Column, turn: Column) -> Column:
-        head = F.length(done["text"]) + F.length(turn["role"]) + 5
-        span = F.struct(head.alias("start"), (head + F.length(turn["text"]) + 7).alias("end"))
+        head = done["at"] + F.length(_part(turn, "role")) + 5
+        end = head + F.length(_part(turn, "text")) + 7
+        span = F.struct(head.alias("start"), end.alias("end"))
         learnt = F.when(turn["role"] == ASSISTANT, F.concat(done["learnt"], F.array(span))).otherwise(done["learnt"])
-        return F.struct(F.concat(done["text"], _rendered(turn)).alias("text"), learnt.alias("learnt"))
+        return F.struct((end + 1).alias("at"), learnt.alias("learnt"))
 
-    return F.aggregate(turns, start, add)
+    spans = F.aggregate(turns, start, add, lambda done: done["learnt"])
+    return F.struct(_rendered(turns).alias("text"), spans.alias("learnt"))
 
 
 def format_preferences(pairs: DataFrame) -> DataFrame:
@@ -44,7 +52,8 @@ def format_preferences(pairs: DataFrame) -> DataFrame:
     ``prompt``; what follows on either side becomes ``chosen`` and
     ``rejected``, each a struct of text and learnt spans. All other columns
     stay. Equal conversations, or a prefix of the other, leave an empty
-    completion; a null conversation counts as one without turns.
+    completion; a null conversation counts as one without turns, a null role or text
+    as empty.
     """
     empty = lambda c: F.coalesce(c, F.array().cast(pairs.schema[c].dataType))
     same = F.zip_with("_a", "_b", lambda a, b: a["role"].eqNullSafe(b["role"]) & a["text"].eqNullSafe(b["text"]))
@@ -55,7 +64,7 @@ def format_preferences(pairs: DataFrame) -> DataFrame:
         pairs.withColumn("_a", empty("chosen")).withColumn("_b", empty("rejected"))
         .withColumn("_shared", length)
         .withColumn("n_shared", F.col("_shared"))
-        .withColumn("prompt", F.array_join(F.transform(F.slice("_a", 1, F.col("_shared")), _rendered), ""))
+        .withColumn("prompt", _rendered(F.slice("_a", 1, F.col("_shared"))))
         .withColumn("chosen", _completion(rest("_a")))
         .withColumn("rejected", _completion(rest("_b")))
         .drop("_a", "_b", "_shared")

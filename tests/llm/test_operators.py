@@ -358,14 +358,15 @@ def test_only_unknown_texts_are_tokenized(spark, tmp_path, monkeypatch):
 def test_preferences_share_the_longest_prefix(spark):
     # made-up chat turns
     a, b, c, d = ("user", "hi"), ("assistant", "hello"), ("user", "more?"), ("assistant", "no")
-    pairs = [(1, [a, b, c, d], [a, b, c, b]), (2, [a, b], [a, b]), (3, [a], [d]), (4, None, [a, d]), (5, [a, b], [a])]
+    pairs = [(1, [a, b, c, d], [a, b, c, b]), (2, [a, b], [a, b]), (3, [a], [d]), (4, None, [a, d]), (5, [a, b], [a]),
+             (6, [a, *[b, c] * 2000], [a, ("assistant", None), (None, "x"), b])]
     turns = "array<struct<role:string,text:string>>"
     out = preferences.format_preferences(spark.createDataFrame(pairs, f"id long, chosen {turns}, rejected {turns}"))
-    render = lambda turns: "".join(f"<|{r}|>\n{t}<|end|>\n" for r, t in turns)
+    render = lambda turns: "".join(f"<|{r or ''}|>\n{t or ''}<|end|>\n" for r, t in turns)
     for row, (_, x, y) in zip(sorted(out.collect()), pairs):
         x, y = x or [], y or []
         n = next((i for i, (p, q) in enumerate(zip(x, y)) if p != q), min(len(x), len(y)))
         assert row.prompt == render(x[:n])
         for side, rest in ((row.chosen, x[n:]), (row.rejected, y[n:])):
             assert side.text == render(rest)
-            assert [side.text[s.start:s.end] for s in side.learnt] == [t + "<|end|>" for r, t in rest if r == "assistant"]
+            assert [side.text[s.start:s.end] for s in side.learnt] == [(t or "") + "<|end|>" for r, t in rest if r == "assistant"]
