@@ -25,9 +25,13 @@ def salted_join(
     the hot key's rows spread over ``salts`` tasks. The dimension grows by
     the factor ``salts``; the fact side does not grow. ``how`` is ``inner``
     or ``left`` (fact rows are kept).
+
+    The planner's size estimate leaves out the repetition, so it would broadcast
+    a dimension many times larger than its limit through the driver. The merge
+    hint keeps both sides in a shuffle.
     """
     keys = [on] if isinstance(on, str) else list(on)
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in spread_by]), F.lit(salts)).cast("int")
     salted_fact = fact.withColumn("_salt", salt)
     salted_dim = dim.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return salted_fact.join(salted_dim, [*keys, "_salt"], how).drop("_salt")
+    return salted_fact.join(salted_dim.hint("merge"), [*keys, "_salt"], how).drop("_salt")

@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import pytest
 
+from reelframe.operators.joins import salted_join
 from reelframe.plans import anomalies, insights, layers, marts, relational
 from reelframe.plans.layers import Layers
 
@@ -61,3 +62,14 @@ def test_top_tags_limit_runs_before_the_window(spark):
 def test_silver_dedup_is_a_hash_aggregate(spark):
     text = formatted(Layers.of(spark, SRC).silver_ratings)
     assert "HashAggregate" in text and "Window" not in text
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_repeated_dimension_is_not_broadcast(spark, how):
+    ratings = spark.createDataFrame([(u, u % 3) for u in range(40)], "userId long, movieId long")
+    movies = spark.createDataFrame([(0, "a"), (1, "b")], "movieId long, title string")
+    joined = salted_join(ratings, movies, "movieId", ["userId"], how=how)
+    assert "Broadcast" not in formatted(joined)
+    titles = {0: "a", 1: "b"}
+    expected = {(u, titles.get(u % 3)) for u in range(40) if how == "left" or u % 3 in titles}
+    assert {(r["userId"], r["title"]) for r in joined.collect()} == expected
