@@ -9,6 +9,8 @@ import pytest
 from reelframe.operators.joins import salted_join
 from reelframe.plans import anomalies, insights, layers, marts, relational
 from reelframe.plans.layers import Layers
+from reelframe.sources.lake import Lake
+from reelframe.streaming import ratings as streaming
 
 from .conftest import data_dir
 
@@ -73,3 +75,11 @@ def test_repeated_dimension_is_not_broadcast(spark, how):
     titles = {0: "a", 1: "b"}
     expected = {(u, titles.get(u % 3)) for u in range(40) if how == "left" or u % 3 in titles}
     assert {(r["userId"], r["title"]) for r in joined.collect()} == expected
+
+
+def test_genre_stream_keeps_movies_in_a_shuffle(spark, tmp_path, monkeypatch):
+    plans = []
+    drain = streaming._drain
+    monkeypatch.setattr(streaming, "_drain", lambda stream, *rest: (plans.append(formatted(stream)), drain(stream, *rest)))
+    counts = streaming.stream_genre_counts(spark, SRC, Lake(spark, str(tmp_path / "lake")), Layers.of(spark, SRC).bridge)
+    assert counts.count() > 0 and plans and "Broadcast" not in plans[0]
