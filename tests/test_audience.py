@@ -126,3 +126,29 @@ def test_late_ratings_split_periods_and_past_states_return(spark):
                 state[user, movie] = rating
         rows = history.ratings_at(extended, at(second)).collect()
         assert {(r["userId"], r["movieId"]): r["rating"] for r in rows} == state and len(rows) == len(state)
+
+
+@pytest.mark.parametrize("avid", [1, 8, 70])
+def test_similar_movies_equal_brute_force_for_any_number_of_avid_users(spark, tastes, avid):
+    fans: dict[int, set[int]] = {}
+    for user, movies in tastes.items():
+        for movie in movies:
+            fans.setdefault(movie, set()).add(user)
+    expected = {}
+    for a in fans:
+        partners = [(-len(fans[a] & fans[b]) / len(fans[a] | fans[b]), -len(fans[a] & fans[b]), b) for b in fans if b != a]
+        best = sorted(p for p in partners if p[1] <= -5)[:10]
+        expected |= {(a, rank): (b, -common) for rank, (_, common, b) in enumerate(best, 1)}
+    rows = audience.similar_movies(liked_frame(spark, tastes), avid=avid).collect()
+    assert {(r["movieId"], r["rank"]): (r["similar_movieId"], r["common_fans"]) for r in rows} == expected
+
+
+def test_avid_users_do_not_pair_the_whole_catalog(spark, monkeypatch):
+    # made-up likes: four users like all of 300 movies, which have one more fan each
+    liked = {u: set(range(300)) for u in range(4)} | {100 + m: {m} for m in range(300)} | {1000: {1, 2}}
+    paired = []
+    pairs = audience.liked_pairs
+    monkeypatch.setattr(audience, "liked_pairs", lambda *a: (paired.append(pairs(*a)), paired[-1])[1])
+    rows = audience.similar_movies(liked_frame(spark, liked), avid=4).collect()
+    assert sorted((r["movieId"], r["similar_movieId"], r["common_fans"]) for r in rows) == [(1, 2, 5), (2, 1, 5)]
+    assert sum(p.count() for p in paired) == 1
