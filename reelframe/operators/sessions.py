@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Events of one key that a task may hold; keys with more are split by time.
+BUSY_KEY_ROWS = 100_000
+
 
 def sessionize(
     events: DataFrame,
@@ -91,12 +94,50 @@ def sessionize(
 
 
 def summarise_sessions(
-    events: DataFrame, key: str, item: str, ts: str, gap: int, weight: Column | None = None
+    events: DataFrame,
+    key: str,
+    item: str,
+    ts: str,
+    gap: int,
+    weight: Column | None = None,
+    busy_rows: int = BUSY_KEY_ROWS,
 ) -> DataFrame:
     """One row per session of ``key``: ``session_start``, ``session_end`` (epoch
     seconds), ``events`` (the sum of ``weight``, else the number of rows) and
     ``items`` (distinct values of ``item``).
 
+    Events are shuffled once, by key, and a key's sessions are found where its
+    events lie. Keys with more than ``busy_rows`` events, of which there are few,
+    are split by time instead, so that no task holds all events of such a key.
+    """
+    rows = events.select(key, item, ts, (F.lit(1) if weight is None else weight).alias("_weight"))
+    busy = F.broadcast(events.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > busy_rows).select(key))
+    return _sessions_by_key(rows.join(busy, key, "left_anti"), key, item, ts, gap).unionByName(
+        _sessions_by_time(rows.join(busy, key, "left_semi"), key, item, ts, gap)
+    )
+
+
+def _sessions_by_key(rows: DataFrame, key: str, item: str, ts: str, gap: int) -> DataFrame:
+    """Sessions of keys whose events fit in one task; every step keeps the first shuffle."""
+    in_time = Window.partitionBy(key).orderBy(ts)
+    before = F.lag(ts).over(in_time)
+    started = rows.repartition(key).withColumn(
+        "_start", F.when(before.isNull() | (F.col(ts) - before > gap), F.col(ts))
+    )
+    running = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    session = Window.partitionBy(key, "session_start")
+    summed = started.withColumn("session_start", F.max("_start").over(running)).select(
+        key, "session_start", "_start", F.max(ts).over(session).alias("session_end"),
+        F.sum("_weight").over(session).alias("events"),
+        F.size(F.collect_set(F.struct(item)).over(session)).cast("long").alias("items"),
+    )
+    # one event of each session is its start
+    return summed.where(F.col("_start").isNotNull()).drop("_start")
+
+
+def _sessions_by_time(rows: DataFrame, key: str, item: str, ts: str, gap: int) -> DataFrame:
+    """Sessions of keys with any number of events.
+
     Events are counted per second before sessions are attached, so an account
     that imports any number of items in one second brings a single row to the
     join. An item is new to a session if its previous event, kept with the
@@ -104,8 +145,7 @@ def summarise_sessions(
     """
     earlier = F.lag(ts).over(Window.partitionBy(key, item).orderBy(ts))
     seconds = (
-        events.select(key, item, ts, (F.lit(1) if weight is None else weight).alias("_weight"))
-        .withColumn("_earlier", earlier)
+        rows.withColumn("_earlier", earlier)
         .groupBy(key, ts, "_earlier")
         .agg(F.sum("_weight").alias("_events"), F.count(F.lit(1)).alias("_items"))
     )

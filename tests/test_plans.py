@@ -4,10 +4,14 @@ silver de-duplication is a hash aggregate rather than a sort."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
+from pyspark.sql import functions as F
 
 from reelframe.operators.joins import salted_join
-from reelframe.plans import anomalies, insights, layers, marts, relational
+from reelframe.operators.sessions import _sessions_by_key
+from reelframe.plans import anomalies, history, insights, layers, marts, relational
 from reelframe.plans.layers import Layers
 from reelframe.sources.lake import Lake
 from reelframe.streaming import ratings as streaming
@@ -69,7 +73,8 @@ def test_silver_dedup_is_a_hash_aggregate(spark):
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_repeated_dimension_is_not_broadcast(spark, how):
     ratings = spark.createDataFrame([(u, u % 3) for u in range(40)], "userId long, movieId long")
-    movies = spark.createDataFrame([(0, "a"), (1, "b")], "movieId long, title string")
+    # a range has a known size, small enough to broadcast
+    movies = spark.range(2).select(F.col("id").alias("movieId"), F.when(F.col("id") == 0, "a").otherwise("b").alias("title"))
     joined = salted_join(ratings, movies, "movieId", ["userId"], how=how)
     assert "Broadcast" not in formatted(joined)
     titles = {0: "a", 1: "b"}
@@ -83,3 +88,9 @@ def test_genre_stream_keeps_movies_in_a_shuffle(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(streaming, "_drain", lambda stream, *rest: (plans.append(formatted(stream)), drain(stream, *rest)))
     counts = streaming.stream_genre_counts(spark, SRC, Lake(spark, str(tmp_path / "lake")), Layers.of(spark, SRC).bridge)
     assert counts.count() > 0 and plans and "Broadcast" not in plans[0]
+
+
+def test_sessions_shuffle_the_events_of_most_users_once(spark):
+    events = Layers.of(spark, SRC).valid_ratings.select("userId", "movieId", "timestamp", F.lit(1).alias("_weight"))
+    text = formatted(_sessions_by_key(events, "userId", "movieId", "timestamp", 1800))
+    assert len(re.findall(r"^\(\d+\) Exchange", text, re.M)) == 1

@@ -281,3 +281,15 @@ def test_taste_clusters_use_every_genre_and_user(spark):
     out = models.taste_clusters(silver, bridge, k=5).toPandas()
     assert sorted(out["userId"]) == sorted({r[0] for r in ratings})
     assert out.groupby(out["userId"] % 25)["cluster"].nunique().drop(99 % 25).eq(1).all()
+
+
+@pytest.mark.parametrize("busy_rows", [0, 100])
+def test_sessions_of_busy_keys_equal_those_of_others(spark, busy_rows):
+    # made-up events: user 0 has most of them, and 300 items in one second
+    random = np.random.default_rng(8)
+    events = [(int(u), int(m), int(t) * 50) for u, m, t in zip(
+        random.choice([0, 0, 0, 1, 2], 400), random.integers(0, 9, 400), random.integers(0, 5000, 400))]
+    rows = spark.createDataFrame(events + [(0, m, 777) for m in range(300)], "user long, item long, second long")
+    together = summarise_sessions(rows, "user", "item", "second", gap=400)
+    split = summarise_sessions(rows, "user", "item", "second", gap=400, busy_rows=busy_rows)
+    assert sorted(map(tuple, split.collect())) == sorted(map(tuple, together.collect()))
