@@ -11,11 +11,16 @@ from reelframe.settings import SECONDS_PER_DAY
 from reelframe.sources.lake import lake_for
 
 HISTORY_TABLE = "silver/rating_history"
+# Ratings of one movie that a task may hold; movies with more are split by day.
+BUSY_MOVIE_ROWS = 100_000
 
 
 def rating_moments(valid_ratings: DataFrame) -> DataFrame:
-    """One row per user, movie and second; of several ratings the greatest counts."""
-    return valid_ratings.groupBy("userId", "movieId", "timestamp").agg(F.max("rating").alias("rating"))
+    """One row per user, movie and second; of several ratings the greatest counts.
+
+    The rows are shuffled by user and movie, which also serves ``rating_periods``.
+    """
+    return valid_ratings.repartition("userId", "movieId").groupBy("userId", "movieId", "timestamp").agg(F.max("rating").alias("rating"))
 
 
 def rating_periods(moments: DataFrame) -> DataFrame:
@@ -43,42 +48,42 @@ def ratings_at(history: DataFrame, instant) -> DataFrame:
     return history.where((F.col("valid_from") <= moment) & (F.col("valid_to").isNull() | (F.col("valid_to") > moment)))
 
 
-def rating_context(history: DataFrame) -> DataFrame:
+def rating_context(history: DataFrame, busy_rows: int = BUSY_MOVIE_ROWS) -> DataFrame:
     """Each rating next to the number and mean of its movie's ratings in force just before it.
 
-    A first rating adds a user and stars to its movie; a further one by the same
-    user changes the stars only. These changes are summed per movie and second,
-    then run up in two steps: over the seconds of a day, and over the days of a
-    movie. So no task sorts more than a day's seconds of a movie, however many
-    ratings it has. Stars are summed in halves, as whole numbers.
+    A rating adds a user and stars to its movie when its period begins and takes
+    them away when the period ends. Each rating sums the changes of earlier
+    seconds, where its movie's rows lie after a single shuffle. Movies with more
+    than ``busy_rows`` ratings are split by day, and the sums of their earlier
+    days are added, so no task sorts all ratings of such a movie. Stars are
+    summed in halves, as whole numbers.
     """
-    pair = Window.partitionBy("userId", "movieId").orderBy("second")
     halves = (F.col("rating") * 2).cast("long")
-    events = history.select("userId", "movieId", "rating", F.unix_seconds("valid_from").alias("second")).withColumn(
-        "_before", F.lag(halves).over(pair)
+    begins = F.struct(F.unix_seconds("valid_from").alias("second"), F.lit(1).alias("users"), halves.alias("halves"))
+    ends = F.struct(F.unix_seconds("valid_to").alias("second"), F.lit(-1).alias("users"), (-halves).alias("halves"))
+    changes = history.select(
+        "userId", "movieId", "rating",
+        F.inline(F.when(F.col("valid_to").isNull(), F.array(begins)).otherwise(F.array(begins, ends))),
     )
-    seconds = events.groupBy("movieId", "second").agg(
-        F.count(F.when(F.col("_before").isNull(), 1)).alias("users"),
-        F.sum(halves - F.coalesce("_before", F.lit(0))).alias("halves"),
-    ).withColumn("day", F.floor(F.col("second") / SECONDS_PER_DAY))
-    days = seconds.groupBy("movieId", "day").agg(F.sum("users").alias("_users"), F.sum("halves").alias("_halves"))
-    earlier_days = Window.partitionBy("movieId").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    carried = days.select(
-        "movieId", "day", F.coalesce(F.sum("_users").over(earlier_days), F.lit(0)).alias("_users"),
-        F.coalesce(F.sum("_halves").over(earlier_days), F.lit(0)).alias("_halves"),
+    busy = history.groupBy("movieId").agg(F.count("*").alias("_n")).where(F.col("_n") > busy_rows)
+    day = F.floor(F.col("second") / SECONDS_PER_DAY)
+    sliced = changes.join(F.broadcast(busy), "movieId", "left").withColumn("slice", F.when(F.col("_n").isNotNull(), day).otherwise(0))
+    days = sliced.where(F.col("_n").isNotNull()).groupBy("movieId", "slice").agg(
+        F.sum("users").alias("_users"), F.sum("halves").alias("_halves")
     )
-    earlier = Window.partitionBy("movieId", "day").orderBy("second").rowsBetween(Window.unboundedPreceding, -1)
-    totals = seconds.select(
-        "movieId", "day", "second", F.coalesce(F.sum("users").over(earlier), F.lit(0)).alias("users"),
-        F.coalesce(F.sum("halves").over(earlier), F.lit(0)).alias("halves"),
-    ).join(carried, ["movieId", "day"]).select(
-        "movieId", "second", (F.col("users") + F.col("_users")).alias("earlier_count"),
-        (F.col("halves") + F.col("_halves")).alias("_halves"),
+    earlier_days = Window.partitionBy("movieId").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = days.select(
+        "movieId", "slice", F.sum("_users").over(earlier_days).alias("_users"), F.sum("_halves").over(earlier_days).alias("_halves")
     )
-    mean = F.when(F.col("earlier_count") > 0, F.col("_halves") / 2 / F.col("earlier_count"))
-    return events.join(totals, ["movieId", "second"]).select(
-        "userId", "movieId", "rating", F.timestamp_seconds("second").alias("rated_at"), "earlier_count", mean.alias("earlier_avg")
+    earlier = Window.partitionBy("movieId", "slice").orderBy("second").rangeBetween(Window.unboundedPreceding, -1)
+    summed = sliced.withColumn("_in_users", F.sum("users").over(earlier)).withColumn("_in_halves", F.sum("halves").over(earlier))
+    total = lambda own, carry: F.coalesce(own, F.lit(0)) + F.coalesce(carry, F.lit(0))
+    totals = summed.where(F.col("users") > 0).join(carried, ["movieId", "slice"], "left").select(
+        "userId", "movieId", "rating", F.timestamp_seconds("second").alias("rated_at"),
+        total("_in_users", "_users").alias("earlier_count"), total("_in_halves", "_halves").alias("_stars"),
     )
+    mean = F.when(F.col("earlier_count") > 0, F.col("_stars") / 2 / F.col("earlier_count"))
+    return totals.withColumn("earlier_avg", mean).drop("_stars")
 
 
 # --------------------------------------------------------------------- jobs

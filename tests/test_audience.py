@@ -152,3 +152,20 @@ def test_avid_users_do_not_pair_the_whole_catalog(spark, monkeypatch):
     rows = audience.similar_movies(liked_frame(spark, liked), avid=4).collect()
     assert sorted((r["movieId"], r["similar_movieId"], r["common_fans"]) for r in rows) == [(1, 2, 5), (2, 1, 5)]
     assert sum(p.count() for p in paired) == 1
+
+
+@pytest.mark.parametrize("busy_rows", [0, 40, 10**6])
+def test_rating_context_is_the_same_however_movies_are_split(spark, busy_rows):
+    # made-up ratings over some days, with re-ratings and equal seconds
+    chance = random.Random(5)
+    given = {(chance.randrange(12), chance.randrange(3), chance.randrange(40) * 10_000): chance.randint(1, 10) / 2 for _ in range(150)}
+    given |= {(20 + u, 0, 5): 3.0 for u in range(10)}
+    ratings = spark.createDataFrame([(u, m, r, t) for (u, m, t), r in given.items()], "userId long, movieId long, rating float, timestamp long")
+    out = history.rating_context(history.rating_periods(history.rating_moments(ratings)), busy_rows)
+    rows = {(r["userId"], r["movieId"], r["rated_at"]): (r["earlier_count"], r["earlier_avg"]) for r in out.collect()}
+    assert len(rows) == len(given)
+    for user, movie, second in given:
+        latest = {u: r for (u, m, t), r in sorted(given.items(), key=lambda g: g[0][2]) if m == movie and t < second}
+        count, mean = rows[user, movie, at(second)]
+        assert count == len(latest)
+        assert mean == (pytest.approx(sum(latest.values()) / count) if latest else None)

@@ -90,6 +90,11 @@ def test_genre_stream_keeps_movies_in_a_shuffle(spark, tmp_path, monkeypatch):
     assert counts.count() > 0 and plans and "Broadcast" not in plans[0]
 
 
+def test_rating_periods_shuffle_ratings_once(spark):
+    periods = history.rating_periods(history.rating_moments(Layers.of(spark, SRC).valid_ratings))
+    assert len(re.findall(r"^\(\d+\) Exchange", formatted(periods), re.M)) == 1
+
+
 def test_sessions_shuffle_the_events_of_most_users_once(spark):
     events = Layers.of(spark, SRC).valid_ratings.select("userId", "movieId", "timestamp", F.lit(1).alias("_weight"))
     text = formatted(_sessions_by_key(events, "userId", "movieId", "timestamp", 1800))
