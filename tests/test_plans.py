@@ -99,3 +99,7 @@ def test_sessions_shuffle_the_events_of_most_users_once(spark):
     events = Layers.of(spark, SRC).valid_ratings.select("userId", "movieId", "timestamp", F.lit(1).alias("_weight"))
     text = formatted(_sessions_by_key(events, "userId", "movieId", "timestamp", 1800))
     assert len(re.findall(r"^\(\d+\) Exchange", text, re.M)) == 1
+
+
+def test_genre_profiles_keep_movies_in_a_shuffle(spark):
+    assert "Broadcast" not in formatted(marts.run_user_genre_profile(spark, SRC))
