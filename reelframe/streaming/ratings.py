@@ -271,7 +271,7 @@ def rating_bursts(events: DataFrame, pause: int = BURST_PAUSE, min_movies: int =
     """Runs of one user's ratings without a pause longer than ``pause`` seconds
     that cover at least ``min_movies`` movies.
 
-    ``events`` has one row per user, movie and second with its number ``n``.
+    ``events`` has rows of a user, movie and second with their number ``n``.
     """
     runs = summarise_sessions(events, "userId", "movieId", "timestamp", pause, F.col("n"))
     return runs.where(F.col("items") >= min_movies).select(
@@ -295,12 +295,11 @@ def stream_rating_bursts(
     burst_schema = "userId bigint, burst_start timestamp, burst_end timestamp, events bigint, movies bigint"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        added = batch.groupBy("userId", "movieId", "timestamp").agg(F.count("*").alias("n"))
-        _batch_writer(lake, events)(added, batch_id)
+        # as they come: counting repeats here would hold most of a file in memory
+        _batch_writer(lake, events)(batch.withColumn("n", F.lit(1).cast("long")), batch_id)
         log = _read_log(lake, events, event_schema).where(F.col("batch_id") <= batch_id)
         users = log.where(F.col("batch_id") == batch_id).select("userId").distinct()
-        known = log.join(users, "userId", "left_semi").groupBy("userId", "movieId", "timestamp").agg(F.sum("n").alias("n"))
-        _batch_writer(lake, bursts)(rating_bursts(known), batch_id)
+        _batch_writer(lake, bursts)(rating_bursts(log.join(users, "userId", "left_semi")), batch_id)
 
     valid = read_ratings_stream(spark, source_dir, files_per_batch).where(is_valid_rating_row())
     _drain(valid.select("userId", "movieId", "timestamp"), lake, "rating_bursts", apply)

@@ -118,3 +118,14 @@ def test_late_row_joins_two_bursts(spark, tmp_path):
     spark.createDataFrame(late, schema).coalesce(1).write.mode("append").parquet(str(folder / "ratings.parquet"))
     rows = streaming.stream_rating_bursts(spark, str(folder), lake).collect()
     assert [(r["userId"], r["events"], r["movies"]) for r in rows] == [(1, 11, 11)]
+
+
+def test_burst_events_are_kept_as_they_come(spark, tmp_path):
+    # made-up ratings: one is repeated
+    rows = [(1, m, 4.0, m) for m in range(5)] + [(1, 0, 4.0, 0)]
+    folder, lake = tmp_path / "source", Lake(spark, str(tmp_path / "lake"))
+    ratings = spark.createDataFrame(rows, "userId long, movieId long, rating float, timestamp long")
+    ratings.coalesce(1).write.parquet(str(folder / "ratings.parquet"))
+    bursts = streaming.stream_rating_bursts(spark, str(folder), lake).collect()
+    assert [(r["events"], r["movies"]) for r in bursts] == [(6, 5)]
+    assert lake.read("stream/rating_events").count() == 6
