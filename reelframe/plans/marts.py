@@ -89,7 +89,7 @@ def user_genre_profile(silver_ratings: DataFrame, bridge: DataFrame) -> DataFram
     """
     tokens = bridge.groupBy("movieId").agg(F.collect_list("genre").alias("_genres"))
     tokens = tokens.where(F.size("_genres") > 0).withColumn(
-        "_genres", F.array_append("_genres", F.lit(None).cast("string"))
+        "_genres", F.array_append("_genres", F.lit(None).cast(bridge.schema["genre"].dataType))
     )
     facts = salted_join(
         silver_ratings.select("userId", "movieId", "rating"), tokens, "movieId", ["userId"]

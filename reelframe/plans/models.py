@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelframe.operators.joins import salted_join
@@ -184,32 +184,53 @@ def taste_clusters(
     clusters in at most ``max_iterations`` rounds.
     """
     from pyspark.ml.clustering import KMeans
-    from pyspark.ml.functions import array_to_vector
-
-    from reelframe.plans.marts import user_genre_profile
 
-    shares = user_genre_profile(silver_epoch, bridge).groupBy("userId").agg(
-        F.map_from_entries(F.collect_list(F.struct("genre", "share"))).alias("_shares")
-    )
-    genres = bridge.agg(F.array_sort(F.collect_set("genre")).alias("_genres"))
-    share_of = lambda genre: F.coalesce(F.try_element_at("_shares", genre), F.lit(0.0)).cast("double")
-    # one more element, the same for all, keeps vectors valid without any genre
-    profile = F.concat(F.array(F.lit(0.0)), F.transform("_genres", share_of))
     # k-means reads the vectors once per iteration: materialise them once
-    vectors = materialize(
-        silver_epoch.select("userId").distinct().join(shares, "userId", "left").crossJoin(F.broadcast(genres))
-        .select("userId", array_to_vector(profile).alias("features")),
-        "taste-vectors",
-    )
+    vectors = materialize(taste_vectors(silver_epoch, bridge), "taste-vectors")
     if vectors.isEmpty():
         return vectors.select("userId", F.lit(0).alias("cluster"))
     # the block solver fails on fewer distinct users than clusters
     model = KMeans(
-        k=k, seed=seed, maxIter=max_iterations, solver="row", featuresCol="features", predictionCol="cluster"
+        k=k, seed=seed, maxIter=max_iterations, solver="row", featuresCol="shares", predictionCol="cluster"
     ).fit(vectors)
     return model.transform(vectors).select("userId", F.col("cluster").cast("int"))
 
 
+def taste_vectors(silver_epoch: DataFrame, bridge: DataFrame) -> DataFrame:
+    """(userId, shares) of every user with a rating: a 0, then the share of the
+    user's ratings in each genre token, in the tokens' order.
+
+    Tokens are counted by their place in that order. A user's vector is put
+    together from the few genres they rated and the gaps between these, not by
+    looking up every genre. The leading 0 keeps vectors valid without any genre.
+    """
+    from pyspark.ml.functions import array_to_vector
+
+    from reelframe.plans.marts import user_genre_profile
+
+    genres = bridge.agg(F.array_sort(F.collect_set("genre")).alias("_genres"))
+    places = genres.select(F.posexplode("_genres").alias("_at", "genre"))
+    placed = bridge.join(F.broadcast(places), "genre").select("movieId", (F.col("_at") + 1).alias("genre"))
+    rated = user_genre_profile(silver_epoch, placed).groupBy("userId").agg(
+        F.sort_array(F.collect_list(F.struct("genre", "share"))).alias("_rated")
+    )
+    users = silver_epoch.select("userId").distinct().join(rated, "userId", "left").select(
+        "userId", F.coalesce("_rated", F.array().cast(rated.schema["_rated"].dataType)).alias("_rated")
+    )
+
+    def zeros(after: Column, before: Column) -> Column:
+        return F.array_repeat(F.lit(0.0), before - after - 1)
+
+    def place(i: Column) -> Column:
+        return F.coalesce(F.get("_rated", i)["genre"], F.lit(-1))
+
+    filled = F.flatten(F.transform("_rated", lambda r, i: F.concat(zeros(place(i - 1), r["genre"]), F.array(r["share"]))))
+    rest = zeros(place(F.size("_rated") - 1), F.size("_genres") + 1)
+    return users.crossJoin(F.broadcast(genres)).select(
+        "userId", array_to_vector(F.concat(filled, rest)).alias("shares")
+    )
+
+
 # --------------------------------------------------------------------- jobs
 def run_rating_prediction(spark: SparkSession, source_dir: str) -> DataFrame:
     """Predictions for ratings from 2023 on, learned from earlier ratings."""

@@ -293,3 +293,19 @@ def test_sessions_of_busy_keys_equal_those_of_others(spark, busy_rows):
     together = summarise_sessions(rows, "user", "item", "second", gap=400)
     split = summarise_sessions(rows, "user", "item", "second", gap=400, busy_rows=busy_rows)
     assert sorted(map(tuple, split.collect())) == sorted(map(tuple, together.collect()))
+
+
+def test_taste_vectors_hold_every_share_at_its_genres_place(spark):
+    ratings = spark.createDataFrame(
+        [(1, 10, 4.0, 0), (1, 11, 3.0, 0), (2, 12, 5.0, 0), (3, 13, 1.0, 0), (4, 99, 2.0, 0)],
+        "userId long, movieId long, rating float, timestamp long",
+    )
+    tokens = [(10, "Drama"), (10, "War"), (11, "Drama"), (11, "Drama"), (12, ""), (12, "Comedy"), (14, "Noir")]
+    bridge = spark.createDataFrame(tokens, "movieId long, genre string")
+    found = {r["userId"]: r["shares"].toArray().tolist() for r in models.taste_vectors(ratings, bridge).collect()}
+    # after the leading 0: "", Comedy, Drama, Noir, War
+    assert found == {
+        1: [0, 0, 0, 1.5, 0, 0.5], 2: [0, 1, 1, 0, 0, 0], 3: [0, 0, 0, 0, 0, 0], 4: [0, 0, 0, 0, 0, 0],
+    }
+    without_genres = models.taste_vectors(ratings, bridge.where("false")).collect()
+    assert [r["shares"].toArray().tolist() for r in without_genres] == [[0]] * 4
