@@ -86,6 +86,9 @@ def user_genre_profile(silver_ratings: DataFrame, bridge: DataFrame) -> DataFram
     least one genre token. Each rating meets its movie's whole token list once,
     in a join salted by user, so that a movie with a tenth of all ratings is
     spread over many tasks. A null token per list counts the ratings themselves.
+
+    The lists are taken apart after the one shuffle by user: a task before it
+    sees about one rating of each user, so summing there would only shuffle more.
     """
     tokens = bridge.groupBy("movieId").agg(F.collect_list("genre").alias("_genres"))
     tokens = tokens.where(F.size("_genres") > 0).withColumn(
@@ -95,7 +98,8 @@ def user_genre_profile(silver_ratings: DataFrame, bridge: DataFrame) -> DataFram
         silver_ratings.select("userId", "movieId", "rating"), tokens, "movieId", ["userId"]
     )
     counts = (
-        facts.select("userId", "rating", F.explode("_genres").alias("genre"))
+        facts.select("userId", "rating", "_genres").repartition("userId")
+        .select("userId", "rating", F.explode("_genres").alias("genre"))
         .groupBy("userId", "genre")
         .agg(F.count(F.lit(1)).alias("rating_count"), F.avg("rating").alias("avg_rating"))
     )

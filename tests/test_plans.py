@@ -103,3 +103,10 @@ def test_sessions_shuffle_the_events_of_most_users_once(spark):
 
 def test_genre_profiles_keep_movies_in_a_shuffle(spark):
     assert "Broadcast" not in formatted(marts.run_user_genre_profile(spark, SRC))
+
+
+def test_genre_profiles_shuffle_ratings_by_user_once(spark):
+    text = formatted(marts.run_user_genre_profile(spark, SRC))
+    keys = re.findall(r"hashpartitioning\(([^)]*)\)", text)
+    assert not any("genre" in k for k in keys)
+    assert sum(k.startswith("userId") and "movieId" not in k for k in keys) == 1
